@@ -66,7 +66,7 @@ def form_encode(c: ColumnOrName) -> Column:
 def popularity_from_text(c: ColumnOrName) -> Column:
     """Popularity exported as text: one to three decimal digits after trimming white space
     at both ends give that number; anything else gives null."""
-    digits = F.regexp_extract(_col(c), r"^(?U)\s*([0-9]{1,3})\s*$", 1)
+    digits = F.regexp_extract(_col(c), r"(?U)^\s*([0-9]{1,3})\s*$", 1)
     return F.when(digits != "", digits.cast("int"))
 
 
