@@ -32,11 +32,20 @@ def unnest_items(responses: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _one_per_position(df: DataFrame) -> DataFrame:
+def _one_per_position(df: DataFrame, landing_day: bool = False) -> DataFrame:
+    """Collapse copies of a response. With ``landing_day``, each row keeps the first UTC
+    landing date among the copies (copies carry identical content)."""
+    if landing_day:
+        keys = [c for c in df.columns if c != "landing_day"]
+        return df.groupBy(*keys).agg(F.min("landing_day").alias("landing_day"))
     return df.dropDuplicates(["response_id", "position"])
 
 
-def artist_hits(responses: DataFrame) -> DataFrame:
+def _day(landing_day: bool) -> list[F.Column]:
+    return [F.to_date("landed_at").alias("landing_day")] if landing_day else []
+
+
+def artist_hits(responses: DataFrame, landing_day: bool = False) -> DataFrame:
     """Artist rows: name, id, href, popularity (null when absent) and genres joined by ', '."""
     item = F.col("item")
     return _one_per_position(
@@ -48,11 +57,13 @@ def artist_hits(responses: DataFrame) -> DataFrame:
             text_or_empty(item.getField("href")).alias("href"),
             item.getField("popularity").alias("popularity"),
             list_to_text(item.getField("genres")).alias("genres"),
-        )
+            *_day(landing_day),
+        ),
+        landing_day,
     )
 
 
-def album_hits(responses: DataFrame, url_provider: str = "web") -> DataFrame:
+def album_hits(responses: DataFrame, url_provider: str = "web", landing_day: bool = False) -> DataFrame:
     """Album rows: title, the first credited artist's name, release date as given, web URL."""
     item = F.col("item")
     return _one_per_position(
@@ -65,11 +76,13 @@ def album_hits(responses: DataFrame, url_provider: str = "web") -> DataFrame:
             ),
             text_or_empty(item.getField("release_date")).alias("release_date"),
             url_value(item.getField("external_urls"), url_provider).alias("album_url"),
-        )
+            *_day(landing_day),
+        ),
+        landing_day,
     )
 
 
-def playlist_hits(responses: DataFrame, url_provider: str = "web") -> DataFrame:
+def playlist_hits(responses: DataFrame, url_provider: str = "web", landing_day: bool = False) -> DataFrame:
     """Playlist rows: title, owner display name, track count (0 when absent), web URL."""
     item = F.col("item")
     return _one_per_position(
@@ -80,7 +93,9 @@ def playlist_hits(responses: DataFrame, url_provider: str = "web") -> DataFrame:
             text_or_empty(item.getField("owner").getField("display_name")).alias("owner_name"),
             F.coalesce(item.getField("tracks").getField("total"), F.lit(0)).alias("total_track"),
             url_value(item.getField("external_urls"), url_provider).alias("playlist_url"),
-        )
+            *_day(landing_day),
+        ),
+        landing_day,
     )
 
 
@@ -101,13 +116,14 @@ def track_columns(item: F.Column, url_provider: str = "web") -> list[F.Column]:
     ]
 
 
-def track_hits(responses: DataFrame, url_provider: str = "web") -> DataFrame:
+def track_hits(responses: DataFrame, url_provider: str = "web", landing_day: bool = False) -> DataFrame:
     """Track rows: all credited names in order, album fields, joined markets, duration,
     popularity (numbers 0 when absent), preview and web URLs."""
     return _one_per_position(
         unnest_items(responses, "track").select(
-            "response_id", "position", *track_columns(F.col("item"), url_provider)
-        )
+            "response_id", "position", *track_columns(F.col("item"), url_provider), *_day(landing_day)
+        ),
+        landing_day,
     )
 
 
