@@ -94,21 +94,18 @@ def parse_list_cell(c: ColumnOrName) -> Column:
     return F.when(looks_like_list, F.from_json(c, "array<string>", _LIST_CELL_OPTIONS))
 
 
-def _fold(text: str | None) -> str | None:
-    if text is None:
-        return None
-    folded = unicodedata.normalize("NFD", text.strip().casefold())
-    return "".join(ch for ch in folded if not unicodedata.category(ch).startswith("M"))
-
-
-@pandas_udf(StringType())
-def _loose_key(texts: pd.Series) -> pd.Series:
-    return texts.map(_fold, na_action="ignore")
-
-
 def loose_match_key(c: ColumnOrName) -> Column:
     """Matching key that ignores case, accents and surrounding white space: trimmed at both
     ends, fully case-folded, canonically decomposed, with combining marks removed. Inner
-    white space is kept. Runs as an Arrow-batched pandas UDF; Spark has no built-in
-    Unicode normalization."""
-    return _loose_key(_col(c))
+    white space is kept. Runs as an Arrow-batched pandas UDF (Spark has no built-in Unicode
+    normalization); the function is defined here so it ships to executors by value."""
+
+    def fold(text: str) -> str:
+        decomposed = unicodedata.normalize("NFD", text.strip().casefold())
+        return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
+
+    @pandas_udf(StringType())
+    def loose_key(texts: pd.Series) -> pd.Series:
+        return texts.map(fold, na_action="ignore")
+
+    return loose_key(_col(c))

@@ -127,9 +127,10 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def malformed_bodies(responses: DataFrame) -> DataFrame:
+def malformed_bodies(responses: DataFrame, collapse: bool = True) -> DataFrame:
     """Quarantine: ``(response_id, body)`` of each 200 response whose body is present but
-    does not parse as JSON with an object under ``<kind>s``. Copies collapse to one."""
+    does not parse as JSON with an object under ``<kind>s``. Copies collapse to one unless
+    ``collapse`` is False (for streams that removed copies already)."""
     page = F.coalesce(
         *[
             F.when(F.col("kind") == k, F.from_json("body", _OUTLINE_SCHEMA, _PARSE_OPTIONS)
@@ -137,9 +138,9 @@ def malformed_bodies(responses: DataFrame) -> DataFrame:
             for k in KINDS
         ]
     )
-    return (
+    out = (
         responses.filter((F.col("http_status") == 200) & F.col("body").isNotNull())
         .filter(page.isNull())
         .select("response_id", "body")
-        .dropDuplicates(["response_id"])
     )
+    return out.dropDuplicates(["response_id"]) if collapse else out
