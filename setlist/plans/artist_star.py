@@ -363,3 +363,137 @@ def changed_artists(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "artist_members"),
         read_table(spark, folder, "artist_facts"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the queries above return (tables registered as views).
+
+STAGE_CTE = r"""stage AS (
+    SELECT export_batch, row_no, artist_name, id AS artist_id,
+           CAST(regexp_extract(popularity, '^\s*([0-9]{1,3})\s*$', 1) AS INTEGER) AS popularity, genres
+    FROM artist_exports
+    WHERE coalesce(artist_name, '') <> '' AND coalesce(id, '') <> '' AND coalesce(genres, '') <> ''
+      AND regexp_matches(coalesce(popularity, ''), '^\s*[0-9]{1,3}\s*$')
+)"""
+
+BUILD_CTES = f"""{STAGE_CTE},
+built_genres AS (
+    SELECT CAST(row_number() OVER (ORDER BY genres) AS BIGINT) AS genre_id, genres
+    FROM (SELECT DISTINCT genres FROM stage)
+),
+built_facts AS (
+    SELECT DISTINCT s.artist_id, s.popularity, g.genre_id FROM stage s JOIN built_genres g USING (genres)
+)"""
+
+ARTIST_STAR_BUILD_SQL = f"WITH {BUILD_CTES}\nSELECT * FROM built_facts"
+
+ARTIST_STAR_REFRESH_SQL = f"""WITH {BUILD_CTES}
+SELECT 'stage' AS table_name, count(*) AS row_count FROM stage
+UNION ALL SELECT 'dim_artist', count(DISTINCT artist_id) FROM stage
+UNION ALL SELECT 'dim_genre', count(*) FROM built_genres
+UNION ALL SELECT 'registry_artist', count(DISTINCT artist_id) FROM stage
+UNION ALL SELECT 'registry_genre', count(*) FROM built_genres
+UNION ALL SELECT 'fact', count(*) FROM built_facts"""
+
+ENSURE_STAR_TABLES_SQL = """SELECT 'stage' AS table_name, false AS existed, CAST(0 AS BIGINT) AS row_count
+UNION ALL SELECT 'dim_artist', true, count(*) FROM artist_members
+UNION ALL SELECT 'dim_genre', true, count(*) FROM genre_members
+UNION ALL SELECT 'registry_artist', false, 0
+UNION ALL SELECT 'registry_genre', false, 0
+UNION ALL SELECT 'fact', true, count(*) FROM artist_facts"""
+
+ARTIST_STAGE_LOAD_SQL = r"""SELECT export_batch, row_no, artist_name, id AS artist_id,
+       CAST(nullif(regexp_extract(popularity, '^\s*([0-9]{1,3})\s*$', 1), '') AS INTEGER) AS popularity,
+       genres,
+       CASE WHEN popularity IS NOT NULL AND NOT regexp_matches(popularity, '^\s*$')
+                 AND NOT regexp_matches(popularity, '^\s*[0-9]{1,3}\s*$') THEN 'popularity'
+            WHEN length(artist_name) > 255 OR length(id) > 255 OR length(genres) > 255 THEN 'too_long'
+       END AS reject_reason
+FROM artist_exports"""
+
+STORED_KEYS_CTES = f"""{STAGE_CTE},
+stored_artists AS (SELECT DISTINCT artist_id FROM artist_members WHERE artist_id IS NOT NULL),
+new_genre_strings AS (
+    SELECT genres, min(export_batch) AS first_batch FROM stage
+    WHERE genres NOT IN (SELECT genres FROM genre_members WHERE genres IS NOT NULL)
+    GROUP BY genres
+)"""
+
+ARTIST_DIMENSION_LOAD_SQL = f"""WITH {STORED_KEYS_CTES}
+SELECT artist_id, max(artist_name) AS artist_name FROM stage
+WHERE artist_id NOT IN (SELECT artist_id FROM stored_artists)
+GROUP BY artist_id"""
+
+NEW_GENRES_SELECT = """SELECT CAST((SELECT coalesce(max(genre_id), 0) FROM genre_members)
+            + row_number() OVER (ORDER BY genres) AS BIGINT) AS genre_id, genres
+FROM new_genre_strings"""
+
+GENRE_DIMENSION_LOAD_SQL = f"WITH {STORED_KEYS_CTES}\n{NEW_GENRES_SELECT}"
+
+ARTIST_FACT_LOAD_SQL = f"""WITH {STORED_KEYS_CTES},
+new_genres AS ({NEW_GENRES_SELECT}),
+genre_keys AS (
+    SELECT genres, min(genre_id) AS genre_id
+    FROM (SELECT genre_id, genres FROM genre_members UNION ALL SELECT genre_id, genres FROM new_genres)
+    GROUP BY genres
+)
+SELECT DISTINCT s.artist_id, s.popularity, k.genre_id
+FROM stage s JOIN genre_keys k USING (genres)
+WHERE s.artist_id NOT IN (SELECT artist_id FROM artist_facts)"""
+
+REGISTRY_DELTA_SQL = f"""WITH {STORED_KEYS_CTES}
+SELECT artist_id, min(export_batch) AS export_batch FROM stage
+WHERE artist_id NOT IN (SELECT artist_id FROM stored_artists)
+GROUP BY artist_id"""
+
+DIMENSION_DELETE_SQL = f"""WITH {STAGE_CTE}
+SELECT artist_id, artist_name, loaded_at FROM artist_members
+WHERE artist_id NOT IN (SELECT artist_id FROM stage)"""
+
+LATEST_CTES = f"""{STAGE_CTE},
+last_batch AS (SELECT artist_id, max(export_batch) AS export_batch FROM stage GROUP BY artist_id),
+latest_rows AS (SELECT s.* FROM stage s JOIN last_batch l USING (artist_id, export_batch))"""
+
+DIMENSION_UPSERT_SQL = f"""WITH {LATEST_CTES},
+incoming AS (SELECT artist_id, max(artist_name) AS artist_name FROM latest_rows GROUP BY artist_id)
+SELECT artist_id, artist_name FROM artist_members WHERE artist_id NOT IN (SELECT artist_id FROM incoming)
+UNION ALL SELECT artist_id, artist_name FROM incoming"""
+
+CHANGED_ARTISTS_SQL = f"""WITH {LATEST_CTES},
+latest AS (
+    SELECT artist_id, max(artist_name) AS new_name, max(popularity) AS new_popularity
+    FROM latest_rows GROUP BY artist_id
+),
+names AS (SELECT artist_id, max(artist_name) AS stored_name FROM artist_members GROUP BY artist_id),
+pops AS (SELECT artist_id, max(popularity) AS stored_popularity FROM artist_facts GROUP BY artist_id)
+SELECT l.artist_id, n.stored_name, l.new_name, p.stored_popularity, l.new_popularity
+FROM latest l JOIN names n USING (artist_id) LEFT JOIN pops p USING (artist_id)
+WHERE l.new_name IS DISTINCT FROM n.stored_name OR l.new_popularity IS DISTINCT FROM p.stored_popularity"""
+
+# Batches applied in ascending order: a new genre string is keyed at the first batch that
+# carries it, in order of (batch, string), after the stored maximum.
+INCREMENT_CTES = f"""{STORED_KEYS_CTES},
+new_genres AS (
+    SELECT CAST((SELECT coalesce(max(genre_id), 0) FROM genre_members)
+                + row_number() OVER (ORDER BY first_batch, genres) AS BIGINT) AS genre_id, genres
+    FROM new_genre_strings
+),
+genre_keys AS (
+    SELECT genres, min(genre_id) AS genre_id
+    FROM (SELECT genre_id, genres FROM genre_members UNION ALL SELECT genre_id, genres FROM new_genres)
+    GROUP BY genres
+)"""
+
+ARTIST_STAR_INCREMENT_SQL = f"""WITH {INCREMENT_CTES},
+first_batch AS (SELECT artist_id, min(export_batch) AS export_batch FROM stage GROUP BY artist_id),
+first_rows AS (SELECT s.* FROM stage s JOIN first_batch f USING (artist_id, export_batch))
+SELECT DISTINCT r.artist_id, r.popularity, k.genre_id, r.export_batch
+FROM first_rows r JOIN genre_keys k USING (genres)
+WHERE r.artist_id NOT IN (SELECT artist_id FROM artist_facts)"""
+
+ARTIST_STAR_REPLACE_SQL = f"""WITH {INCREMENT_CTES},
+last_batch AS (SELECT artist_id, max(export_batch) AS export_batch FROM stage GROUP BY artist_id),
+last_rows AS (SELECT s.* FROM stage s JOIN last_batch l USING (artist_id, export_batch))
+SELECT artist_id, popularity, genre_id FROM artist_facts WHERE artist_id NOT IN (SELECT artist_id FROM stage)
+UNION ALL
+SELECT DISTINCT r.artist_id, r.popularity, k.genre_id FROM last_rows r JOIN genre_keys k USING (genres)"""

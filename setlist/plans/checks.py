@@ -69,3 +69,89 @@ def next_page_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests.next_page_requests(
         read_table(spark, folder, "search_requests"), read_table(spark, folder, "search_responses")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the queries above return (tables registered as views).
+
+
+def _unique_sql(table: str, column: str) -> str:
+    return f"""SELECT '{table}', 'unique', '{column}', CAST(coalesce(sum(n), 0) AS BIGINT) FROM (
+    SELECT count(*) AS n FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1)"""
+
+
+def _count_sql(table: str, rule: str, column: str, condition: str) -> str:
+    return f"SELECT '{table}', '{rule}', '{column}', CAST(count(*) AS BIGINT) FROM {table} WHERE {condition}"
+
+
+CONSTRAINT_CHECK_SQL = "\nUNION ALL\n".join(
+    [_unique_sql(t, c) for t, cols in STAR_UNIQUE.items() for c in cols]
+    + [_count_sql(t, "not_null", c, f"{c} IS NULL") for t, cols in STAR_NOT_NULL.items() for c in cols]
+    + [_count_sql(t, "max_length", c, f"length({c}) > 255") for t, cols in STAR_MAX_LENGTH.items() for c in cols]
+)
+
+FOREIGN_KEY_CHECK_SQL = """SELECT 'artist_id' AS column_name, artist_id AS orphan_key, count(*) AS orphan_rows
+FROM artist_facts
+WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM artist_members WHERE artist_id IS NOT NULL)
+GROUP BY artist_id
+UNION ALL
+SELECT 'genre_id', CAST(genre_id AS VARCHAR), count(*)
+FROM artist_facts
+WHERE genre_id IS NOT NULL AND genre_id NOT IN (SELECT genre_id FROM genre_members WHERE genre_id IS NOT NULL)
+GROUP BY genre_id"""
+
+
+def _profile_sql(entity: str, columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"""SELECT '{entity}', '{c}', count(*), count(*) FILTER (WHERE coalesce({c}, '') = ''),
+       count(*) FILTER (WHERE length({c}) > 255) FROM {entity[:-1]}_hits"""
+        for c in columns
+    )
+
+
+CATALOG_QUALITY_REPORT_SQL = f"""WITH {extract.HITS_CTES}
+""" + "\nUNION ALL\n".join(
+    [
+        _profile_sql("artists", ["artist_name", "id", "href", "genres"]),
+        _profile_sql("albums", ["album_name", "artist_name", "release_date", "album_url"]),
+        _profile_sql("playlists", ["playlist_name", "owner_name", "playlist_url"]),
+        _profile_sql(
+            "tracks",
+            ["track_name", "album_name", "available_markets", "release_date", "preview_url", "track_url"],
+        ),
+    ]
+)
+
+REQUEST_URLS_SQL = """SELECT request_id,
+       'https://api.example-music.test/v1/search?q='
+       || replace(replace(replace(url_encode(query_text), '%20', '+'), '%2A', '*'), '~', '%7E')
+       || '&type=' || kind || '&offset=' || CAST(page_offset AS VARCHAR) || '&limit=' || CAST(page_limit AS VARCHAR)
+       || CASE WHEN market IS NULL THEN '' ELSE '&market=' || market END AS url
+FROM search_requests"""
+
+REQUEST_OUTCOMES_SQL = f"""WITH {extract.RESPONSE_STATES_CTE},
+per_request AS (
+    SELECT request_id,
+           count(*) AS attempts,
+           arg_max(response_id, (fetched_at, response_id)) FILTER (WHERE state = 'ok') AS answer_id,
+           arg_max(http_status, (fetched_at, response_id)) AS last_status
+    FROM states GROUP BY request_id
+)
+SELECT q.request_id, CAST(coalesce(p.attempts, 0) AS INTEGER) AS attempts, p.answer_id, p.last_status,
+       p.answer_id IS NOT NULL AS answered
+FROM search_requests q LEFT JOIN per_request p ON q.request_id = p.request_id"""
+
+NEXT_PAGE_REQUESTS_SQL = f"""WITH {extract.RESPONSE_STATES_CTE},
+followups AS (
+    SELECT DISTINCT q.query_text, q.kind, q.market, q.page_offset + q.page_limit AS page_offset, q.page_limit
+    FROM search_requests q
+    JOIN (SELECT DISTINCT request_id FROM states
+          WHERE state = 'ok' AND json_extract_string(page, '$.next') IS NOT NULL) s
+      ON q.request_id = s.request_id
+)
+SELECT * FROM followups f
+WHERE NOT EXISTS (
+    SELECT 1 FROM search_requests q
+    WHERE q.query_text = f.query_text AND q.kind = f.kind AND q.market IS NOT DISTINCT FROM f.market
+      AND q.page_offset = f.page_offset AND q.page_limit = f.page_limit
+)"""
