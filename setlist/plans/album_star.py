@@ -23,6 +23,8 @@ from setlist.operators import clean, joins, quality
 from setlist.operators.flatten import album_hits, artist_hits
 from setlist.operators.keys import dense_keys, max_key
 from setlist.plans import catalog_jobs
+from setlist.plans.catalog import CLEAN_CTES
+from setlist.plans.extract import HITS_CTES
 from setlist.session import materialize, work_folder
 from setlist.sources.store import ParquetStore
 from setlist.sources.tables import read_table
@@ -233,3 +235,72 @@ def album_star_increment(spark: SparkSession, folder: str, root: str | None = No
     staged = extract_by_first_day(read_table(spark, folder, "search_responses"))
     load_album_stage(store, staged)
     return store.read("fact").select(*FACT_COLUMNS, "landing_day")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the queries above return (tables registered as views).
+
+
+EXTRACT_CTES = f"""{CLEAN_CTES},
+extract AS (
+    SELECT a.*, b.* FROM clean_artists a JOIN clean_albums b ON a.artist_name = b.album_artist_name
+),
+accepted AS (SELECT * FROM extract WHERE regexp_full_match(album_release_year, '[0-9]{{4}}'))"""
+
+ALBUM_STAR_LOAD_SQL = f"""WITH {EXTRACT_CTES}
+SELECT 'stage' AS table_name, count(*) AS row_count FROM extract
+UNION ALL SELECT 'rejects', count(*) FROM extract WHERE NOT regexp_full_match(album_release_year, '[0-9]{{4}}')
+UNION ALL SELECT 'dim_artist', count(DISTINCT artist_id) FROM accepted
+UNION ALL SELECT 'dim_genre', count(DISTINCT genres) FROM accepted
+UNION ALL SELECT 'dim_album', count(DISTINCT album_name) FROM accepted
+UNION ALL SELECT 'fact', count(*) FROM (
+    SELECT DISTINCT artist_id, artist_popularity, genres, album_name, album_release_year FROM accepted)"""
+
+ALBUM_DIMENSION_LOAD_SQL = f"""WITH {EXTRACT_CTES}
+SELECT CAST(row_number() OVER (ORDER BY album_name) AS BIGINT) AS album_id, album_name
+FROM (SELECT DISTINCT album_name FROM extract)"""
+
+ALBUM_FACT_LOAD_SQL = f"""WITH {EXTRACT_CTES},
+genre_keys AS (SELECT genres, row_number() OVER (ORDER BY genres) AS genre_id FROM (SELECT DISTINCT genres FROM accepted)),
+album_keys AS (SELECT album_name, row_number() OVER (ORDER BY album_name) AS album_id
+               FROM (SELECT DISTINCT album_name FROM accepted))
+SELECT DISTINCT artist_id, artist_popularity AS popularity, CAST(genre_id AS BIGINT) AS genre_id,
+       CAST(album_id AS BIGINT) AS album_id, CAST(album_release_year AS INTEGER) AS release_year
+FROM accepted JOIN genre_keys USING (genres) JOIN album_keys USING (album_name)"""
+
+# Each extract row counts from the later of the first landing days of its artist row and its
+# album row; keys continue in order of (first day, natural key).
+ALBUM_STAR_INCREMENT_SQL = f"""WITH {HITS_CTES},
+artists_by_day AS (
+    SELECT artist_name, id AS artist_id, popularity AS artist_popularity, genres, min(landing_day) AS day
+    FROM artist_hits
+    WHERE coalesce(artist_name, '') <> '' AND coalesce(id, '') <> '' AND coalesce(genres, '') <> ''
+      AND popularity IS NOT NULL
+    GROUP BY ALL
+),
+albums_by_day AS (
+    SELECT album_name, artist_name AS album_artist_name, substr(release_date, 1, 4) AS album_release_year,
+           min(landing_day) AS day
+    FROM album_hits
+    WHERE coalesce(album_name, '') <> '' AND coalesce(artist_name, '') <> '' AND coalesce(release_date, '') <> ''
+    GROUP BY ALL
+),
+accepted AS (
+    SELECT a.artist_id, a.artist_popularity, a.genres, b.album_name, b.album_release_year,
+           greatest(a.day, b.day) AS day
+    FROM artists_by_day a JOIN albums_by_day b ON a.artist_name = b.album_artist_name
+    WHERE regexp_full_match(b.album_release_year, '[0-9]{{4}}')
+),
+genre_keys AS (
+    SELECT genres, row_number() OVER (ORDER BY first_day, genres) AS genre_id
+    FROM (SELECT genres, min(day) AS first_day FROM accepted GROUP BY genres)
+),
+album_keys AS (
+    SELECT album_name, row_number() OVER (ORDER BY first_day, album_name) AS album_id
+    FROM (SELECT album_name, min(day) AS first_day FROM accepted GROUP BY album_name)
+)
+SELECT artist_id, artist_popularity AS popularity, CAST(genre_id AS BIGINT) AS genre_id,
+       CAST(album_id AS BIGINT) AS album_id, CAST(album_release_year AS INTEGER) AS release_year,
+       min(day) AS landing_day
+FROM accepted JOIN genre_keys USING (genres) JOIN album_keys USING (album_name)
+GROUP BY ALL"""

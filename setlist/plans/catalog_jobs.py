@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from setlist import schemas
 from setlist.operators import clean, flatten, joins
 from setlist.plans import catalog
+from setlist.plans.catalog import ARTIST_ALBUM_EXTRACT_SQL, CLEAN_CTES, WIDE_CATALOG_SQL
+from setlist.plans.extract import HITS_CTES, STATES_CTES
 from setlist.session import work_folder
 from setlist.sources import csv
 from setlist.sources.responses import malformed_bodies
@@ -136,3 +138,31 @@ def entity_csv_roundtrip(spark: SparkSession, folder: str, root: str | None = No
     hits = flatten.artist_hits(read_table(spark, folder, "search_responses"))
     csv.write_entity_csv(hits, f"{out}/artists", columns)
     return csv.read_csv_text(spark, f"{out}/artists", columns)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the jobs above report (tables registered as views).
+
+CATALOG_EXTRACT_SQL = f"""WITH {HITS_CTES},
+{STATES_CTES}
+SELECT 'artists' AS entity, count(*) AS rows FROM artist_hits
+UNION ALL SELECT 'albums', count(*) FROM album_hits
+UNION ALL SELECT 'playlists', count(*) FROM playlist_hits
+UNION ALL SELECT 'tracks', count(*) FROM track_hits
+UNION ALL SELECT 'shows', count(*) FROM states WHERE kind = 'show' AND state = 'ok'
+UNION ALL SELECT 'episodes', count(*) FROM states WHERE kind = 'episode' AND state = 'ok'
+UNION ALL SELECT 'quarantine', count(*) FROM states WHERE state = 'malformed'"""
+
+CATALOG_CLEAN_SQL = f"""WITH {CLEAN_CTES}
+SELECT 'artists' AS entity, count(*) AS rows FROM clean_artists
+UNION ALL SELECT 'albums', count(*) FROM clean_albums
+UNION ALL SELECT 'playlists', count(*) FROM clean_playlists
+UNION ALL SELECT 'tracks', count(*) FROM clean_tracks"""
+
+WIDE_CATALOG_WRITE_SQL = WIDE_CATALOG_SQL
+ARTIST_ALBUM_EXTRACT_WRITE_SQL = ARTIST_ALBUM_EXTRACT_SQL
+
+ENTITY_CSV_ROUNDTRIP_SQL = f"""WITH {HITS_CTES}
+SELECT CAST(response_id AS VARCHAR), CAST(position AS VARCHAR), nullif(artist_name, ''), nullif(id, ''),
+       nullif(href, ''), CAST(popularity AS VARCHAR), nullif(genres, '')
+FROM artist_hits"""

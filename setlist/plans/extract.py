@@ -176,8 +176,7 @@ SHOW_SUMMARY_SQL = _summary_sql("show")
 EPISODE_SUMMARY_SQL = _summary_sql("episode")
 
 # Classification of every response; the page is the object under <kind>s when present.
-RESPONSE_STATES_CTE = f"""{RESPONSES_ONCE_CTE},
-outlined AS (
+STATES_CTES = """outlined AS (
     SELECT response_id, request_id, kind, http_status, fetched_at, query_text,
            CASE WHEN http_status = 200 AND body IS NOT NULL AND json_valid(body)
                 THEN json_extract(body, '$.' || kind || 's') END AS page,
@@ -193,6 +192,8 @@ states AS (
     FROM outlined
 )"""
 
+RESPONSE_STATES_CTE = f"{RESPONSES_ONCE_CTE},\n{STATES_CTES}"
+
 RESPONSE_PARSE_SQL = f"""WITH {RESPONSE_STATES_CTE}
 SELECT response_id, request_id, kind, http_status, state,
        CASE WHEN state = 'ok' THEN CAST(json_extract(page, '$.total') AS INTEGER) END AS total,

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from setlist.operators.flatten import track_hits
+from setlist.plans.extract import HITS_CTES
 from setlist.session import materialize, work_folder
 from setlist.sources.store import ParquetStore
 from setlist.sources.tables import read_table
@@ -92,3 +93,11 @@ def late_response_increment(
     if not store.exists("tracks"):
         return spark.createDataFrame([], "response_id bigint, position int, track_name string, landing_day date")
     return store.read("tracks").select("response_id", "position", "track_name", "landing_day")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the query above returns (tables registered as views): every
+# track row once, on the first day its response landed.
+
+LATE_RESPONSE_INCREMENT_SQL = f"""WITH {HITS_CTES}
+SELECT response_id, position, track_name, landing_day FROM track_hits"""
