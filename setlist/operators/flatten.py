@@ -19,26 +19,33 @@ from setlist.functions import (
     text_or_empty,
     url_value,
 )
-from setlist.sources.responses import page_outlines, usable_pages
+from setlist.sources.responses import kind_pages, page_outlines, rows_where
 
 
 def unnest_items(responses: DataFrame, kind: str) -> DataFrame:
     """One row per non-null item of each usable response of ``kind``:
-    ``response_id, landed_at, position, item``. Result order is kept as data."""
+    ``response_id, landed_at, position, item``. Result order is kept as data.
+
+    The outer form of ``posexplode`` keeps Catalyst from inferring a filter on the parsed
+    list below the projection (which would parse each body twice); unusable pages and empty
+    lists yield a null item, removed with the null items above the generator."""
     return (
-        usable_pages(responses, kind)
-        .select("response_id", "landed_at", F.posexplode("page.items").alias("position", "item"))
+        kind_pages(responses, kind)
+        .select("response_id", "landed_at", F.posexplode_outer("page.items").alias("position", "item"))
         .filter(F.col("item").isNotNull())
     )
 
 
 def _one_per_position(df: DataFrame, landing_day: bool = False) -> DataFrame:
-    """Collapse copies of a response. With ``landing_day``, each row keeps the first UTC
-    landing date among the copies (copies carry identical content)."""
+    """Collapse copies of a response. Copies of a response id carry identical content, so
+    whole rows are compared: a hash aggregate with no aggregate buffer, partially applied
+    before the shuffle (``dropDuplicates`` on a key would keep ``first`` of each string
+    column, which needs a sort-based aggregate). With ``landing_day``, each row keeps the
+    first UTC landing date among the copies."""
     if landing_day:
         keys = [c for c in df.columns if c != "landing_day"]
         return df.groupBy(*keys).agg(F.min("landing_day").alias("landing_day"))
-    return df.dropDuplicates(["response_id", "position"])
+    return df.distinct()
 
 
 def _day(landing_day: bool) -> list[F.Column]:
@@ -154,8 +161,7 @@ def response_items(responses: DataFrame) -> DataFrame:
     ``response_id, kind, position, item_id`` ('' for an item without id)."""
     return _one_per_position(
         page_outlines(responses)
-        .filter(F.col("state") == "ok")
-        .select("response_id", "kind", F.posexplode("item_ids").alias("position", "item_id"))
+        .select("response_id", "kind", F.posexplode_outer("item_ids").alias("position", "item_id"))
         .filter(F.col("item_id").isNotNull())
     )
 
@@ -164,18 +170,16 @@ def page_summary(responses: DataFrame, kind: str) -> DataFrame:
     """One row per usable response of ``kind``, without unnesting: ``response_id,
     item_count`` (0 when items are absent), ``null_items`` and the server's ``total``."""
     items = F.col("page.items")
-    return (
-        usable_pages(responses, kind)
-        .select(
-            "response_id",
+    return rows_where(
+        kind_pages(responses, kind),
+        F.col("page").isNotNull(),
+        [
+            F.col("response_id"),
             F.coalesce(F.size(items), F.lit(0)).cast("int").alias("item_count"),
-            F.coalesce(F.size(F.filter(items, lambda x: x.isNull())), F.lit(0))
-            .cast("int")
-            .alias("null_items"),
+            F.coalesce(F.size(F.filter(items, lambda x: x.isNull())), F.lit(0)).cast("int").alias("null_items"),
             F.col("page.total").alias("total"),
-        )
-        .dropDuplicates(["response_id"])
-    )
+        ],
+    ).distinct()
 
 
 def show_summary(responses: DataFrame) -> DataFrame:

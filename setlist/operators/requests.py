@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setlist.functions import form_encode
-from setlist.sources.responses import page_outlines
+from setlist.sources.responses import page_outlines, rows_where
 
 DEFAULT_SEARCH_BASE = "https://api.example-music.test/v1/search"
 
@@ -50,7 +50,7 @@ def request_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     last) and ``answered``. Requests without any response are kept."""
     outlines = page_outlines(responses).select(
         "response_id", "request_id", "http_status", "fetched_at", "state"
-    ).dropDuplicates(["response_id"])
+    ).distinct()
     latest = F.struct("fetched_at", "response_id", "http_status")
     per_request = outlines.groupBy("request_id").agg(
         F.count(F.lit(1)).cast("int").alias("attempts"),
@@ -75,12 +75,11 @@ def request_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
 def next_page_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Follow-up requests for usable responses that announce a further page, unless the
     request log already asks for that page (a null market equals a null market)."""
-    announced = (
-        page_outlines(responses)
-        .filter((F.col("state") == "ok") & F.col("next").isNotNull())
-        .select("request_id")
-        .distinct()
-    )
+    announced = rows_where(
+        page_outlines(responses),
+        (F.col("state") == "ok") & F.col("next").isNotNull(),
+        [F.col("request_id")],
+    ).distinct()
     asked = requests.select("query_text", "kind", "market", "page_offset", "page_limit")
     followups = (
         requests.join(announced, "request_id", "inner")

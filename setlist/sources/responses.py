@@ -5,7 +5,8 @@ object under ``<kind>s``. Parsing is a narrow, per-row ``from_json`` with a decl
 schema, so it runs inside whole-stage code generation next to the scan, and only the
 declared fields are converted. Copies of a response (the same ``response_id`` landed twice)
 are collapsed *after* extraction, so the shuffle that removes them carries the extracted
-columns rather than the raw bodies.
+columns rather than the raw bodies. Copies carry identical content, so whole extracted rows
+are compared.
 """
 
 from __future__ import annotations
@@ -31,32 +32,45 @@ def parse_body(body: Column, kinds: tuple[str, ...] = KINDS) -> Column:
     return F.from_json(body, body_schema(kinds), _PARSE_OPTIONS)
 
 
-def usable_pages(responses: DataFrame, kind: str) -> DataFrame:
-    """Usable responses of one kind, with their result page parsed as ``page``.
-
-    The kind and status filters are pushed to the Parquet scan; the body is parsed with the
-    schema of that kind only. Copies of a response are not yet collapsed.
-    """
+def kind_pages(responses: DataFrame, kind: str) -> DataFrame:
+    """Responses of one kind with status 200 and a body, with ``page`` parsed with the schema
+    of that kind (null when the body is not usable). The kind and status filters are pushed
+    to the Parquet scan. Copies of a response are not yet collapsed."""
     if kind not in ITEM_SCHEMAS:
         raise ValueError(f"unknown kind {kind!r}; expected one of {KINDS}")
     page = parse_body(F.col("body"), (kind,)).getField(kind + "s")
-    return (
-        responses.filter(
-            (F.col("kind") == kind) & (F.col("http_status") == 200) & F.col("body").isNotNull()
-        )
-        .select(
-            "response_id",
-            "request_id",
-            "query_text",
-            "kind",
-            "fetched_at",
-            "landed_at",
-            page.alias("page"),
-        )
-        .filter(F.col("page").isNotNull())
+    return responses.filter(
+        (F.col("kind") == kind) & (F.col("http_status") == 200) & F.col("body").isNotNull()
+    ).select(
+        "response_id",
+        "request_id",
+        "query_text",
+        "kind",
+        "fetched_at",
+        "landed_at",
+        page.alias("page"),
     )
 
 
+def rows_where(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
+    """``columns`` of the rows where ``keep`` holds, parsing each body once.
+
+    Catalyst pushes a filter on a column computed from a parsed body below the projection
+    that computes it and inlines the parse into the filter, so every body would be parsed
+    once for the filter and again for the projection. An outer generator is a barrier to
+    that pushdown: the selected values are wrapped in a one-element array (null when
+    ``keep`` fails), unnested, and the marker filtered above the generator.
+    """
+    wrapped = F.when(keep, F.array(F.struct(F.lit(True).alias("_keep"), *columns)))
+    return df.select(F.inline_outer(wrapped)).filter(F.col("_keep")).drop("_keep")
+
+
+def usable_pages(responses: DataFrame, kind: str) -> DataFrame:
+    """Usable responses of one kind, with their result page parsed as ``page``."""
+    pages = kind_pages(responses, kind)
+    return rows_where(pages, F.col("page").isNotNull(), [F.col(c) for c in pages.columns])
+
+
 def _by_kind(outline: Column, field: str) -> Column:
     """The field of the page stored under the row's own kind."""
     return F.coalesce(
@@ -72,8 +86,8 @@ def page_outlines(responses: DataFrame) -> DataFrame:
     ids in order, '' for an item without id, null for a null item). Outline fields are null
     unless the state is 'ok'.
     """
-    outline = F.from_json(F.col("body"), _OUTLINE_SCHEMA, _PARSE_OPTIONS)
-    parsed = responses.select(
+    usable_body = (F.col("http_status") == 200) & F.col("body").isNotNull()
+    outlined = responses.select(
         "response_id",
         "request_id",
         "query_text",
@@ -82,12 +96,12 @@ def page_outlines(responses: DataFrame) -> DataFrame:
         "fetched_at",
         "landed_at",
         F.col("body").isNull().alias("_no_body"),
-        F.when(
-            (F.col("http_status") == 200) & F.col("body").isNotNull(),
-            F.coalesce(
-                *[F.when(F.col("kind") == k, outline.getField(k + "s")) for k in KINDS]
-            ),
-        ).alias("_page"),
+        F.when(usable_body, F.from_json(F.col("body"), _OUTLINE_SCHEMA, _PARSE_OPTIONS)).alias("_outline"),
+    )
+    outline = F.col("_outline")
+    parsed = outlined.select(
+        *[c for c in outlined.columns if c != "_outline"],
+        F.coalesce(*[F.when(F.col("kind") == k, outline.getField(k + "s")) for k in KINDS]).alias("_page"),
     )
     page = F.col("_page")
     ok = page.isNotNull()
@@ -123,7 +137,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return (
         page_outlines(responses)
         .select("response_id", "request_id", "kind", "http_status", "state", "total", "item_count")
-        .dropDuplicates(["response_id"])
+        .distinct()
     )
 
 
@@ -143,4 +157,4 @@ def malformed_bodies(responses: DataFrame, collapse: bool = True) -> DataFrame:
         .filter(page.isNull())
         .select("response_id", "body")
     )
-    return out.dropDuplicates(["response_id"]) if collapse else out
+    return out.distinct() if collapse else out

@@ -1,10 +1,13 @@
 """Continuous artist star load: export files applied as they arrive, insert-only.
 
-Export files are read as a file stream; a file carries whole export batches, so a
-micro-batch never holds part of a batch. Each micro-batch is applied with the incremental
-loader, which skips batches already logged in the store and computes every delta against
-the table it appends to. A micro-batch replayed after a restart therefore adds nothing,
-and one stopped between writes completes on the replay.
+Export files are read as a file stream in arrival order. A batch may be spread over
+several files, so arriving rows are first appended to a pending table in the store, and a
+batch is applied only once a row of a later batch has arrived (exports are written in batch
+order), or when the caller declares the landing complete. Each micro-batch then applies
+every complete pending batch with the incremental loader, which skips batches already
+logged and computes every delta against the table it appends to. A micro-batch replayed
+after a restart therefore adds nothing, and one stopped between writes completes on the
+replay; the stream's checkpoint records which files were taken.
 """
 
 from __future__ import annotations
@@ -18,6 +21,24 @@ from setlist.plans.artist_star import load_export_batches
 from setlist.schemas import ARTIST_EXPORTS
 from setlist.sources.store import ParquetStore
 
+PENDING = "pending_exports"
+
+
+def apply_arrived(store: ParquetStore, arrived: DataFrame | None, complete: bool = False) -> None:
+    """Add ``arrived`` export rows to the pending table and apply every pending batch that
+    is complete: all but the latest one, or all of them when ``complete``."""
+    store.create(PENDING, ARTIST_EXPORTS)
+    if arrived is not None:
+        store.append(PENDING, arrived.select(*ARTIST_EXPORTS.fieldNames()))
+    pending = store.read(PENDING)
+    latest = pending.agg(F.max("export_batch")).first()[0]
+    if latest is None:
+        return
+    ready = pending if complete else pending.filter(F.col("export_batch") < latest)
+    load_export_batches(store, stage_exports(ready), on_change="ignore")
+    keep = pending.filter(F.lit(False)) if complete else pending.filter(F.col("export_batch") >= latest)
+    store.replace(PENDING, keep)
+
 
 def start_star_stream(
     store: ParquetStore,
@@ -26,14 +47,14 @@ def start_star_stream(
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    spark = store.spark
-    reader = spark.readStream.schema(ARTIST_EXPORTS)
+    """Start applying the export files under ``landing`` as they arrive."""
+    reader = store.spark.readStream.schema(ARTIST_EXPORTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     source = reader.parquet(landing)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        load_export_batches(store, stage_exports(batch), on_change="ignore")
+        apply_arrived(store, batch)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (
@@ -44,10 +65,18 @@ def start_star_stream(
     )
 
 
-def run_star_stream(store: ParquetStore, landing: str, checkpoint: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Apply every export file under ``landing`` and return the facts appended by batches."""
+def run_star_stream(
+    store: ParquetStore,
+    landing: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = 1,
+    landing_complete: bool = True,
+) -> DataFrame:
+    """Apply every export file under ``landing``; with ``landing_complete`` the last batch
+    is applied too. Returns the facts appended by batches."""
     start_star_stream(store, landing, checkpoint, max_files_per_trigger).awaitTermination()
+    if landing_complete:
+        apply_arrived(store, None, complete=True)
     return store.read("fact").filter(F.col("export_batch").isNotNull()).select(
         "artist_id", "popularity", "genre_id", "export_batch"
     )
-

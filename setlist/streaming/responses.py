@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from setlist.operators.flatten import track_columns
 from setlist.schemas import SEARCH_RESPONSES
-from setlist.sources.responses import malformed_bodies, usable_pages
+from setlist.sources.responses import kind_pages, malformed_bodies
 
 
 def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,8 +41,8 @@ def stream_tracks(responses: DataFrame, dedupe_delay: str = "21 days") -> DataFr
     """Track rows of each usable track response, once per response id."""
     once = once_per_response(responses, dedupe_delay)
     return (
-        usable_pages(once, "track")
-        .select("response_id", F.posexplode("page.items").alias("position", "item"))
+        kind_pages(once, "track")
+        .select("response_id", F.posexplode_outer("page.items").alias("position", "item"))
         .filter(F.col("item").isNotNull())
         .select("response_id", "position", *track_columns(F.col("item")))
     )
