@@ -108,7 +108,6 @@ def ensure_tables(store: ParquetStore, schemas: dict[str, T.StructType]) -> Data
     """Create each missing table empty with its schema; existing tables are left as they
     are. Returns ``(table_name, existed, row_count)`` after the run."""
     existed = {name: store.create(name, schema) for name, schema in schemas.items()}
-    spark = store.spark
     parts = [
         store.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.lit(existed[name]).alias("existed"), "row_count"
@@ -118,7 +117,7 @@ def ensure_tables(store: ParquetStore, schemas: dict[str, T.StructType]) -> Data
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out if parts else spark.createDataFrame([], "table_name string, existed boolean, row_count bigint")
+    return out
 
 
 # ---------------------------------------------------------------- incremental loads

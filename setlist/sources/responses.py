@@ -71,13 +71,6 @@ def usable_pages(responses: DataFrame, kind: str) -> DataFrame:
     return rows_where(pages, F.col("page").isNotNull(), [F.col(c) for c in pages.columns])
 
 
-def _by_kind(outline: Column, field: str) -> Column:
-    """The field of the page stored under the row's own kind."""
-    return F.coalesce(
-        *[F.when(F.col("kind") == k, outline.getField(k + "s").getField(field)) for k in KINDS]
-    )
-
-
 def page_outlines(responses: DataFrame) -> DataFrame:
     """One row per response copy with its classification and page outline.
 

@@ -1,6 +1,3 @@
-import random
-
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from setlist.operators import star
 from setlist.operators.flatten import track_hits
 from setlist.plans import artist_star
