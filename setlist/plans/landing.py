@@ -59,15 +59,19 @@ def extract_landed_tracks(
     if through_day is not None:
         window = window.filter(day <= F.lit(through_day))
     processed = store.read_or_empty("processed", PROCESSED).select("response_id")
-    taken = materialize(window.join(processed, "response_id", "left_anti"))
-    last = taken.agg(F.max(F.to_date("landed_at"))).first()[0]
+    # The ids this run takes, with their first landing day in the window: small, and fixed
+    # on shared storage before the processed table is rewritten. Bodies are not copied.
+    taken = materialize(
+        window.groupBy("response_id")
+        .agg(F.min(day).alias("landing_day"))
+        .join(processed, "response_id", "left_anti")
+    )
+    last = taken.agg(F.max("landing_day")).first()[0]
     if last is None:
         return done
-    _write_days(track_hits(taken, landing_day=True), store.path("tracks"))
-    _write_days(
-        taken.groupBy("response_id").agg(F.min(F.to_date("landed_at")).alias("landing_day")),
-        store.path("processed"),
-    )
+    tracks = track_hits(window, landing_day=True).join(taken.select("response_id"), "response_id", "left_semi")
+    _write_days(tracks, store.path("tracks"))
+    _write_days(taken, store.path("processed"))
     end = through_day if through_day is not None and through_day > last else last
     store.spark.createDataFrame([(end,)], PROGRESS).write.mode("overwrite").parquet(store.path("progress"))
     return end
