@@ -151,3 +151,15 @@ def malformed_bodies(responses: DataFrame, collapse: bool = True) -> DataFrame:
         .select("response_id", "body")
     )
     return out.distinct() if collapse else out
+
+
+def read_response_files(spark, path: str, kinds: tuple[str, ...] = KINDS) -> DataFrame:
+    """Response bodies landed as JSON files (one body per line) under ``path``, parsed with
+    the declared schema of ``kinds``; a line that does not parse keeps its text in
+    ``_corrupt_record`` and has null pages, ready for quarantine."""
+    return (
+        spark.read.schema(body_schema(kinds))
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+        .json(path)
+    )

@@ -63,3 +63,22 @@ def test_days_at_once_equal_days_one_by_one(spark, scratch):
     days = sorted((r["album_id"], str(r["landing_day"])) for r in together.read("fact").collect())
     # "Live" keeps its key when another artist's album of that title arrives later
     assert days == [(1, "2026-01-02"), (2, "2026-01-02"), (2, "2026-01-04"), (3, "2026-01-04")]
+
+
+def test_stopped_run_completes_on_rerun(spark, scratch):
+    df = catalog_responses(spark)
+    extract = joins.artist_album_extract(
+        clean.clean_artists(flatten.artist_hits(df)), clean.clean_albums(flatten.album_hits(df))
+    ).withColumn("landing_day", F.lit(None).cast("date"))
+    stopped = ParquetStore(spark, f"{scratch}/stopped")
+    for name, schema in album_star.ALBUM_STAR_TABLES.items():
+        stopped.create(name, schema)
+    # a run that wrote the genre members and stopped
+    album_star._append_new_keys(stopped, "dim_genre", extract, "genres", "genre_id")
+    album_star.load_album_stage(stopped, extract)
+    complete = ParquetStore(spark, f"{scratch}/complete")
+    album_star.load_album_stage(complete, extract)
+    for name in ("dim_artist", "dim_genre", "dim_album", "fact"):
+        assert sorted(map(tuple, stopped.read(name).drop("landing_day").collect())) == sorted(
+            map(tuple, complete.read(name).drop("landing_day").collect())
+        ), name

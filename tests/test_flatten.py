@@ -119,3 +119,13 @@ def test_catalog_fixture_flattens(spark):
     assert flatten.album_hits(df).count() == len(ALBUMS)
     assert flatten.playlist_hits(df).count() == len(PLAYLISTS)
     assert flatten.track_hits(df).count() == len(TRACKS)
+
+
+def test_response_files_are_parsed_with_a_corrupt_record_column(spark, tmp_path):
+    lines = [page("artist", [{"name": "A", "id": "a"}]), '{"artists": {"items": [', page("track", [])]
+    (tmp_path / "landed.json").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    from setlist.sources.responses import read_response_files
+
+    df = read_response_files(spark, str(tmp_path), ("artist", "track")).cache()
+    got = sorted((r["artists"] is not None, r["tracks"] is not None, r["_corrupt_record"] is not None) for r in df.collect())
+    assert got == [(False, False, True), (False, True, False), (True, False, False)]
