@@ -57,15 +57,22 @@ def check_constraints(
         counts = tables[table].agg(
             *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_{i}") for i, (_, _, cond) in enumerate(checks)]
         )
-        for i, (rule, c, _) in enumerate(checks):
-            parts.append(
-                counts.select(
-                    F.lit(table).alias("table_name"),
+        # one aggregation pass per table, unpivoted to one row per rule and column
+        rows = F.array(
+            *[
+                F.struct(
                     F.lit(rule).alias("rule"),
                     F.lit(c).alias("column_name"),
                     F.col(f"_{i}").cast("long").alias("violations"),
                 )
+                for i, (rule, c, _) in enumerate(checks)
+            ]
+        )
+        parts.append(
+            counts.select(F.lit(table).alias("table_name"), F.inline(rows)).select(
+                "table_name", "rule", "column_name", "violations"
             )
+        )
     return _union(parts)
 
 
@@ -105,14 +112,18 @@ def text_profile(entities: dict[str, DataFrame], limit: int = 255) -> DataFrame:
             aggs.append(F.count_if(F.coalesce(F.col(c), F.lit("")) == "").alias(f"_e{i}"))
             aggs.append(F.count_if(F.coalesce(F.length(c) > limit, F.lit(False))).alias(f"_l{i}"))
         counts = df.agg(*aggs)
-        for i, c in enumerate(columns):
-            parts.append(
-                counts.select(
-                    F.lit(entity).alias("entity"),
+        rows = F.array(
+            *[
+                F.struct(
                     F.lit(c).alias("column_name"),
-                    F.col("_total").cast("long").alias("total_rows"),
                     F.col(f"_e{i}").cast("long").alias("empty_rows"),
                     F.col(f"_l{i}").cast("long").alias("too_long"),
                 )
-            )
+                for i, c in enumerate(columns)
+            ]
+        )
+        parts.append(
+            counts.select(F.lit(entity).alias("entity"), F.col("_total").cast("long").alias("total_rows"), F.inline(rows))
+            .select("entity", "column_name", "total_rows", "empty_rows", "too_long")
+        )
     return _union(parts)

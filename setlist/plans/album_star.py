@@ -98,7 +98,7 @@ def load_album_stage(store: ParquetStore, stage: DataFrame) -> DataFrame:
             logged, stage["landing_day"].eqNullSafe(logged["landing_day"]), "left_anti"
         )
     )
-    store.replace("stage", pending)
+    store.overwrite("stage", pending)
     store.append(
         "rejects",
         pending.filter(~_year_ok()).select(

@@ -88,10 +88,17 @@ def table_counts(store: ParquetStore, names: list[str]) -> DataFrame:
 
 
 def refresh_star(stage: DataFrame, store: ParquetStore) -> DataFrame:
-    """Rebuild the star and overwrite its six tables; returns the written row counts."""
+    """Rebuild the star and overwrite its six tables; returns the written row counts.
+
+    Registries and the fact are derived from the dimensions as written, so every key in
+    them has its member; no table is computed from the table it replaces."""
     tables = build_star(stage)
-    for name in WRITE_ORDER:
-        store.replace(name, tables[name])
+    store.overwrite("stage", tables["stage"])
+    store.overwrite("dim_artist", tables["dim_artist"])
+    store.overwrite("dim_genre", tables["dim_genre"])
+    store.overwrite("registry_artist", store.read("dim_artist").select("artist_id").distinct())
+    store.overwrite("registry_genre", store.read("dim_genre").select("genre_id").distinct().orderBy("genre_id"))
+    store.overwrite("fact", star.artist_facts(stage, store.read("dim_genre")))
     return table_counts(store, WRITE_ORDER)
 
 
@@ -99,8 +106,9 @@ def write_star_parquet(stage: DataFrame, store: ParquetStore) -> DataFrame:
     """Store ``dim_artist``, ``dim_genre`` and ``fact`` as Parquet, replacing earlier copies,
     and return the fact read back from its written table."""
     tables = build_star(stage)
-    for name in ["dim_artist", "dim_genre", "fact"]:
-        store.replace(name, tables[name])
+    store.overwrite("dim_artist", tables["dim_artist"])
+    store.overwrite("dim_genre", tables["dim_genre"])
+    store.overwrite("fact", star.artist_facts(stage, store.read("dim_genre")))
     return store.read("fact")
 
 
@@ -131,12 +139,12 @@ def seed_store(
 ) -> None:
     """Write a stored star (as left by earlier loads) into ``store`` as its starting state."""
     no_batch = F.lit(None).cast("int").alias("export_batch")
-    store.replace("dim_genre", genre_members.select("genre_id", "genres", "loaded_at", no_batch))
-    store.replace("dim_artist", artist_members.select("artist_id", "artist_name", "loaded_at", no_batch))
-    store.replace(
+    store.overwrite("dim_genre", genre_members.select("genre_id", "genres", "loaded_at", no_batch))
+    store.overwrite("dim_artist", artist_members.select("artist_id", "artist_name", "loaded_at", no_batch))
+    store.overwrite(
         "fact", artist_facts.select("artist_id", "popularity", "genre_id", "loaded_at", no_batch)
     )
-    store.replace("registry_artist", artist_members.select("artist_id", no_batch).distinct())
+    store.overwrite("registry_artist", artist_members.select("artist_id", no_batch).distinct())
     store.create("batch_log", INCREMENTAL_TABLES["batch_log"])
 
 
@@ -275,9 +283,9 @@ def ensure_star_tables(spark: SparkSession, folder: str, root: str | None = None
     """Create the star tables missing from a store holding the stored dimensions and fact."""
     store = ParquetStore(spark, root or work_folder(spark, "artist-star-ensure"))
     if not store.exists("dim_genre"):
-        store.replace("dim_genre", read_table(spark, folder, "genre_members"))
-        store.replace("dim_artist", read_table(spark, folder, "artist_members"))
-        store.replace("fact", read_table(spark, folder, "artist_facts"))
+        store.overwrite("dim_genre", read_table(spark, folder, "genre_members"))
+        store.overwrite("dim_artist", read_table(spark, folder, "artist_members"))
+        store.overwrite("fact", read_table(spark, folder, "artist_facts"))
     return ensure_tables(store, ARTIST_STAR_TABLES)
 
 
@@ -301,9 +309,9 @@ def artist_stage_load(spark: SparkSession, folder: str, root: str | None = None)
     """Bulk-load the exports into a typed stage and a rejects table; every row with its
     ``reject_reason`` (null when accepted), read back from the two written tables."""
     store = ParquetStore(spark, root or work_folder(spark, "artist-stage"))
-    typed = materialize(star.typed_stage(exports(spark, folder)))
-    store.replace("stage", typed.filter(F.col("reject_reason").isNull()))
-    store.replace("rejects", typed.filter(F.col("reject_reason").isNotNull()))
+    typed = star.typed_stage(exports(spark, folder))
+    store.overwrite("stage", typed.filter(F.col("reject_reason").isNull()))
+    store.overwrite("rejects", typed.filter(F.col("reject_reason").isNotNull()))
     return store.read("stage").unionByName(store.read("rejects"))
 
 
@@ -339,7 +347,7 @@ def dimension_delete(spark: SparkSession, folder: str, root: str | None = None)
     """Stored members minus those whose id the staged exports carry, written as a complete
     new copy of the dimension before it replaces the stored one."""
     store = ParquetStore(spark, root or work_folder(spark, "artist-dim-delete"))
-    store.replace("dim_artist", read_table(spark, folder, "artist_members"))
+    store.overwrite("dim_artist", read_table(spark, folder, "artist_members"))
     keys = staged_exports(spark, folder).select("artist_id")
     store.replace("dim_artist", star.delete_members(store.read("dim_artist"), keys))
     return store.read("dim_artist").select("artist_id", "artist_name", "loaded_at")
@@ -349,7 +357,7 @@ def dimension_upsert(spark: SparkSession, folder: str, root: str | None = None)
     """Type 1 update of the stored artist members by the latest staged version of each
     artist, written as a complete new copy before it replaces the stored dimension."""
     store = ParquetStore(spark, root or work_folder(spark, "artist-dim-upsert"))
-    store.replace("dim_artist", read_table(spark, folder, "artist_members").select("artist_id", "artist_name"))
+    store.overwrite("dim_artist", read_table(spark, folder, "artist_members").select("artist_id", "artist_name"))
     incoming = star.incoming_members(staged_exports(spark, folder))
     store.replace("dim_artist", star.upsert_members(store.read("dim_artist"), incoming))
     return store.read("dim_artist")

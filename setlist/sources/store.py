@@ -38,6 +38,10 @@ class ParquetStore:
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
+    def overwrite(self, name: str, df: DataFrame) -> None:
+        """Replace the table with ``df``, which must not read the table itself."""
+        df.write.mode("overwrite").parquet(self.path(name))
+
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace the table with ``df``, which may read the table itself: the new content
         is checkpointed completely before the old files are removed."""
