@@ -237,7 +237,7 @@ def album_star_increment(spark: SparkSession, folder: str, root: str | None = No
     return store.read("fact").select(*FACT_COLUMNS, "landing_day")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 # DuckDB SQL stating what the queries above return (tables registered as views).
 
 

@@ -372,7 +372,7 @@ def changed_artists(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 # DuckDB SQL stating what the queries above return (tables registered as views).
 
 STAGE_CTE = r"""stage AS (

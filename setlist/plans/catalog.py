@@ -59,7 +59,7 @@ def wide_catalog(spark: SparkSession, folder: str, track_match: str = "credited"
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 # DuckDB SQL stating what the queries above return (tables registered as views).
 
 CLEAN_CTES = f"""{HITS_CTES},

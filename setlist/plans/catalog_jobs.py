@@ -140,7 +140,7 @@ def entity_csv_roundtrip(spark: SparkSession, folder: str, root: str | None = No
     return csv.read_csv_text(spark, f"{out}/artists", columns)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 # DuckDB SQL stating what the jobs above report (tables registered as views).
 
 CATALOG_EXTRACT_SQL = f"""WITH {HITS_CTES},

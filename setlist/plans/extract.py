@@ -58,7 +58,7 @@ def response_states(spark: SparkSession, folder: str) -> DataFrame:
     return classify_responses(responses(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 # DuckDB SQL stating what the queries above return, over the landed tables registered as
 # views under their names. Tests compare each query with its statement.
 

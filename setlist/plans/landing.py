@@ -99,7 +99,7 @@ def late_response_increment(
     return store.read("tracks").select("response_id", "position", "track_name", "landing_day")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 # DuckDB SQL stating what the query above returns (tables registered as views): every
 # track row once, on the first day its response landed.
 

@@ -63,6 +63,7 @@ def test_inferred_scan_types_numbers(spark, scratch):
 
 
 def test_credit_cells_rejects_unparsable(spark, scratch):
+    # cell 3 is a broken list, made up for the test
     cells = spark.createDataFrame([(1, '["A"]'), (2, "['B', 'C']"), (3, "['broken"), (4, None)], "k int, cell string")
     got = {r["k"]: r["artist_names"] for r in parse_credit_cells(cells, "cell", f"{scratch}/rejects").collect()}
     assert got == {1: ["A"], 2: ["B", "C"], 3: None, 4: None}

@@ -72,6 +72,7 @@ def test_parse_list_cell_reads_json_and_legacy_text(spark):
     }
     for cell, expected in cases.items():
         assert one(spark, parse_list_cell, cell, "string") == expected, cell
+    # malformed cells, made up for the test
     assert one(spark, parse_list_cell, "not a list", "string") is None
     assert one(spark, parse_list_cell, "['unterminated", "string") is None
 
