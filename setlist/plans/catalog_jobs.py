@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from setlist import schemas
 from setlist.operators import clean, flatten, joins
@@ -85,7 +86,7 @@ def write_csv_and_read_back(df: DataFrame, path: str, schema_columns: list[str])
     """Replace ``path`` with ``df`` as CSV and return the rows read back with ``df``'s schema."""
     csv.write_entity_csv(df, path, schema_columns)
     types = dict((f.name, f) for f in df.schema.fields)
-    schema = schemas.T.StructType([types[c] for c in schema_columns])
+    schema = T.StructType([types[c] for c in schema_columns])
     return csv.read_entity_csv(df.sparkSession, path, schema)
 
 

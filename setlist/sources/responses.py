@@ -11,7 +11,7 @@ are compared.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,7 +153,7 @@ def malformed_bodies(responses: DataFrame, collapse: bool = True) -> DataFrame:
     return out.distinct() if collapse else out
 
 
-def read_response_files(spark, path: str, kinds: tuple[str, ...] = KINDS) -> DataFrame:
+def read_response_files(spark: SparkSession, path: str, kinds: tuple[str, ...] = KINDS) -> DataFrame:
     """Response bodies landed as JSON files (one body per line) under ``path``, parsed with
     the declared schema of ``kinds``; a line that does not parse keeps its text in
     ``_corrupt_record`` and has null pages, ready for quarantine."""
