@@ -27,10 +27,13 @@ def dense_keys(
 ) -> DataFrame:
     """Attach ``key`` = base + 1, 2, ... in ascending order of ``order`` (code-point order
     for text). ``df`` must hold distinct rows; ties in ``order`` get distinct keys in an
-    unspecified order."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    unspecified order.
+
+    Without ``partitions`` the range partitioning is sized by AQE, which may merge
+    neighbouring ranges; merged partitions stay contiguous and in order, so the offsets hold.
+    """
+    ranged_rows = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = materialize(ranged_rows.sortWithinPartitions(*order))
     indexed = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),

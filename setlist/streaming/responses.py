@@ -6,6 +6,11 @@ with ``dropDuplicatesWithinWatermark`` on ``response_id``: the state keeps each
 Rows are flattened without further state and appended by the file sink, whose commit log
 together with the checkpoint makes a restart neither lose nor repeat rows. Malformed
 bodies are quarantined by a second query over the same source.
+
+The dedupe state holds every response id of the last ``dedupe_delay`` of landings; at large
+volumes run the session with the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``) so that state lives on local disk rather
+than in executor memory.
 """
 
 from __future__ import annotations
