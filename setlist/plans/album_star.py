@@ -166,6 +166,15 @@ def album_star_checks(store: ParquetStore) -> DataFrame:
     )
 
 
+def require_integrity(store: ParquetStore) -> None:
+    """Write the album star checks to the store's ``checks`` table and fail the load when a
+    dimension key repeats or a fact key has no member."""
+    store.overwrite("checks", album_star_checks(store))
+    failed = store.read("checks").filter(F.col("violations") > 0).collect()
+    if failed:
+        raise ValueError(f"album star integrity violated: {[tuple(r) for r in failed]}")
+
+
 def extract_by_first_day(responses: DataFrame) -> DataFrame:
     """Artist-album extract rows with the landing day on which each first appears."""
     artists = clean.clean_artists(artist_hits(responses, landing_day=True), day="landing_day")
@@ -191,6 +200,7 @@ def album_star_load(spark: SparkSession, folder: str, root: str | None = None) -
     stage = _extract_stage(spark, folder, root).withColumn("landing_day", F.lit(None).cast("date"))
     store = ParquetStore(spark, f"{root}/store")
     load_album_stage(store, stage)
+    require_integrity(store)
     names = ["stage", "rejects", "dim_artist", "dim_genre", "dim_album", "fact"]
     parts = [
         store.read(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
@@ -234,6 +244,7 @@ def album_star_increment(spark: SparkSession, folder: str, root: str | None = No
     store = ParquetStore(spark, root or work_folder(spark, "album-star-increment"))
     staged = extract_by_first_day(read_table(spark, folder, "search_responses"))
     load_album_stage(store, staged)
+    require_integrity(store)
     return store.read("fact").select(*FACT_COLUMNS, "landing_day")
 
 

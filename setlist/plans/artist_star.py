@@ -315,27 +315,43 @@ def artist_stage_load(spark: SparkSession, folder: str, root: str | None = None)
     return store.read("stage").unionByName(store.read("rejects"))
 
 
-def artist_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Artist members to add: staged ids not yet stored, one member each."""
-    return star.new_artist_members(
-        staged_exports(spark, folder), read_table(spark, folder, "artist_members")
+def _with_load_columns(df: DataFrame) -> DataFrame:
+    return df.withColumns(
+        {"loaded_at": F.localtimestamp(), "export_batch": F.lit(None).cast("int")}
     )
 
 
-def genre_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Genre members to add, keyed after the stored maximum."""
-    stored = read_table(spark, folder, "genre_members")
-    return star.new_genre_members(staged_exports(spark, folder), stored, max_key(stored, "genre_id"))
+def artist_dimension_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Artist members to add (staged ids not yet stored, one member each), appended to a
+    store seeded with the stored star; returns the appended members."""
+    store = seeded_store(spark, folder, root)
+    new = materialize(star.new_artist_members(staged_exports(spark, folder), store.read("dim_artist")))
+    store.append("dim_artist", _with_load_columns(new).select(*INCREMENTAL_TABLES["dim_artist"].fieldNames()))
+    return new
+
 
+def genre_dimension_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Genre members to add, keyed after the stored maximum, appended to a store seeded with
+    the stored star; returns the appended members."""
+    store = seeded_store(spark, folder, root)
+    stored = store.read("dim_genre")
+    new = materialize(star.new_genre_members(staged_exports(spark, folder), stored, max_key(stored, "genre_id")))
+    store.append("dim_genre", _with_load_columns(new).select(*INCREMENTAL_TABLES["dim_genre"].fieldNames()))
+    return new
 
-def artist_fact_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows to add for staged artists without stored facts, genres looked up among
-    stored and new members, the whole exports taken as one batch."""
+
+def artist_fact_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Fact rows to add for staged artists without stored facts, the whole exports taken as
+    one batch: new genre members are appended first, then the facts, with genres looked up
+    among stored and new members. Returns the appended facts."""
+    store = seeded_store(spark, folder, root)
     stage = staged_exports(spark, folder)
-    stored = read_table(spark, folder, "genre_members")
-    new = star.new_genre_members(stage, stored, max_key(stored, "genre_id"))
-    keys = stored.select("genre_id", "genres").unionByName(new)
-    return star.new_artist_facts(stage, keys, read_table(spark, folder, "artist_facts"))
+    stored = store.read("dim_genre")
+    new_genres = materialize(star.new_genre_members(stage, stored, max_key(stored, "genre_id")))
+    store.append("dim_genre", _with_load_columns(new_genres).select(*INCREMENTAL_TABLES["dim_genre"].fieldNames()))
+    facts = materialize(star.new_artist_facts(stage, store.read("dim_genre"), store.read("fact")))
+    store.append("fact", _with_load_columns(facts).select(*INCREMENTAL_TABLES["fact"].fieldNames()))
+    return facts
 
 
 def registry_delta(spark: SparkSession, folder: str) -> DataFrame:

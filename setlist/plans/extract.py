@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from setlist.operators import flatten
-from setlist.sources.responses import classify_responses
+from setlist.session import work_folder
+from setlist.sources.responses import classify_responses, malformed_bodies
 from setlist.sources.tables import read_table
 
 
@@ -53,9 +54,13 @@ def track_credit_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return flatten.track_credit_bridge(responses(spark, folder))
 
 
-def response_states(spark: SparkSession, folder: str) -> DataFrame:
-    """Classification of every landed response as ok, error, empty or malformed."""
-    return classify_responses(responses(spark, folder))
+def response_states(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Classification of every landed response as ok, error, empty or malformed; malformed
+    200 bodies are written to a quarantine table (``response_id, body``) under ``root``."""
+    landed = responses(spark, folder)
+    quarantine = f"{root or work_folder(spark, 'response-parse')}/quarantine"
+    malformed_bodies(landed).write.mode("overwrite").parquet(quarantine)
+    return classify_responses(landed)
 
 
 # ---------------------------------------------------------------- results stated in SQL
