@@ -120,7 +120,7 @@ def load_album_stage(store: ParquetStore, stage: DataFrame) -> DataFrame:
         .groupBy("artist_id")
         .agg(F.max("artist_name").alias("artist_name"), F.min("landing_day").alias("landing_day"))
     )
-    store.append("dim_artist", materialize(new_artists))
+    store.append("dim_artist", new_artists)
 
     facts = (
         accepted.join(key_lookup(store.read("dim_genre"), "genres", "genre_id"), "genres")
@@ -138,7 +138,7 @@ def load_album_stage(store: ParquetStore, stage: DataFrame) -> DataFrame:
     )
     stored = store.read("fact").select(*FACT_COLUMNS)
     condition = [facts[c].eqNullSafe(stored[c]) for c in FACT_COLUMNS]
-    store.append("fact", materialize(facts.join(stored, condition, "left_anti")))
+    store.append("fact", facts.join(stored, condition, "left_anti"))
     store.append("day_log", pending.select("landing_day").distinct())
     return pending
 

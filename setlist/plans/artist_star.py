@@ -213,17 +213,17 @@ def load_export_batches(store: ParquetStore, stage: DataFrame, on_change: str =
         members = store.read("dim_artist").select("artist_id").distinct()
         first_rows = star.first_batch_rows(pending)
         new_members = _members_with_batch(first_rows.join(members, "artist_id", "left_anti"))
+        # A delta that is only appended needs no checkpoint: the appended files appear at
+        # job commit, after every task of the same job has read the table.
         store.append(
             "dim_artist",
-            materialize(new_members).select(
-                "artist_id", "artist_name", F.localtimestamp().alias("loaded_at"), "export_batch"
-            ),
+            new_members.select("artist_id", "artist_name", F.localtimestamp().alias("loaded_at"), "export_batch"),
         )
         with_facts = store.read("fact").select("artist_id").distinct()
         facts = _facts_with_batch(
             first_rows.join(with_facts, "artist_id", "left_anti"), store.read("dim_genre")
         )
-        store.append("fact", materialize(facts))
+        store.append("fact", facts)
     else:
         last_rows = star.latest_batch_rows(pending)
         incoming = _members_with_batch(last_rows).select(
@@ -236,7 +236,7 @@ def load_export_batches(store: ParquetStore, stage: DataFrame, on_change: str =
         store.replace("fact", kept_facts.unionByName(facts))
 
     delta = star.registry_delta(pending, store.read("registry_artist"))
-    store.append("registry_artist", materialize(delta))
+    store.append("registry_artist", delta)
     store.append(
         "batch_log",
         pending.select("export_batch").distinct().select(
