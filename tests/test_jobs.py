@@ -32,3 +32,12 @@ def test_dimension_and_fact_loads_append_their_deltas(spark, data_root, scratch)
     store = ParquetStore(spark, f"{scratch}/f")
     assert store.read("fact").count() == stored["artist_facts"] + facts
     assert store.read("dim_genre").count() == stored["genre_members"] + genres
+
+
+def test_ensure_star_tables_twice_changes_nothing(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    first = {r["table_name"]: (r["existed"], r["row_count"]) for r in artist_star.ensure_star_tables(spark, folder, scratch).collect()}
+    second = {r["table_name"]: (r["existed"], r["row_count"]) for r in artist_star.ensure_star_tables(spark, folder, scratch).collect()}
+    assert {t for t, (existed, _) in first.items() if not existed} == {"stage", "registry_artist", "registry_genre"}
+    assert all(existed for existed, _ in second.values())
+    assert {t: n for t, (_, n) in second.items()} == {t: n for t, (_, n) in first.items()}
