@@ -41,3 +41,22 @@ def test_ensure_star_tables_twice_changes_nothing(spark, data_root, scratch):
     assert {t for t, (existed, _) in first.items() if not existed} == {"stage", "registry_artist", "registry_genre"}
     assert all(existed for existed, _ in second.values())
     assert {t: n for t, (_, n) in second.items()} == {t: n for t, (_, n) in first.items()}
+
+
+def test_refresh_rerun_writes_identical_tables(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    store = ParquetStore(spark, scratch)
+    artist_star.artist_star_refresh(spark, folder, scratch).collect()
+    first = {n: sorted(map(tuple, store.read(n).collect()), key=str) for n in artist_star.WRITE_ORDER}
+    artist_star.artist_star_refresh(spark, folder, scratch).collect()
+    assert {n: sorted(map(tuple, store.read(n).collect()), key=str) for n in artist_star.WRITE_ORDER} == first
+
+
+def test_extract_rerun_replaces_outputs_with_same_rows(spark, data_root, scratch):
+    from setlist.plans import catalog_jobs
+
+    folder = os.path.join(data_root, "odd")
+    first = sorted(map(tuple, catalog_jobs.catalog_extract(spark, folder, scratch).collect()))
+    tracks = sorted(map(str, catalog_jobs.read_entity_files(spark, scratch, "tracks").collect()))
+    assert sorted(map(tuple, catalog_jobs.catalog_extract(spark, folder, scratch).collect())) == first
+    assert sorted(map(str, catalog_jobs.read_entity_files(spark, scratch, "tracks").collect())) == tracks
