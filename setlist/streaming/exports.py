@@ -31,9 +31,9 @@ def apply_arrived(store: ParquetStore, arrived: DataFrame | None, complete: bool
     if arrived is not None:
         store.append(PENDING, arrived.select(*ARTIST_EXPORTS.fieldNames()))
     pending = store.read(PENDING)
-    latest = pending.agg(F.max("export_batch")).first()[0]
-    if latest is None:
-        return
+    earliest, latest = pending.agg(F.min("export_batch"), F.max("export_batch")).first()
+    if latest is None or (earliest == latest and not complete):
+        return  # nothing pending, or only the latest batch, which may still grow
     ready = pending if complete else pending.filter(F.col("export_batch") < latest)
     load_export_batches(store, stage_exports(ready), on_change="ignore")
     keep = pending.filter(F.lit(False)) if complete else pending.filter(F.col("export_batch") >= latest)
