@@ -55,3 +55,30 @@ def test_star_stream_applies_whole_batches_once(spark, scratch):
     assert streamed == expected
     # restarting the stream over the same files adds nothing
     assert sorted(map(tuple, run_star_stream(store, landing, f"{scratch}/ckpt").collect())) == expected
+
+
+def test_a_batch_split_over_arrivals_is_applied_as_one_unit(spark, scratch):
+    from setlist.streaming.exports import apply_arrived
+
+    def empty_store(root):
+        store = ParquetStore(spark, root)
+        artist_star.seed_store(
+            store,
+            spark.createDataFrame([], "genre_id bigint, genres string, loaded_at timestamp_ntz"),
+            spark.createDataFrame([], "artist_id string, artist_name string, loaded_at timestamp_ntz"),
+            spark.createDataFrame([], "artist_id string, popularity int, genre_id bigint, loaded_at timestamp_ntz"),
+        )
+        return store
+
+    split = empty_store(f"{scratch}/split")
+    apply_arrived(split, exports(spark, BATCH_1[:2]))
+    apply_arrived(split, exports(spark, BATCH_1[2:] + BATCH_2[:1]))
+    apply_arrived(split, exports(spark, BATCH_2[1:]))
+    apply_arrived(split, None, complete=True)
+    whole = empty_store(f"{scratch}/whole")
+    artist_star.load_export_batches(whole, star.stage_exports(exports(spark, BATCH_1 + BATCH_2)))
+    for name in ("dim_genre", "dim_artist", "fact"):
+        drop = ["loaded_at"]
+        assert sorted(map(tuple, split.read(name).drop(*drop).collect()), key=str) == sorted(
+            map(tuple, whole.read(name).drop(*drop).collect()), key=str
+        ), name
