@@ -1,6 +1,8 @@
 import gzip
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from setlist.sources import csv
@@ -68,3 +70,15 @@ def test_credit_cells_rejects_unparsable(spark, scratch):
     got = {r["k"]: r["artist_names"] for r in parse_credit_cells(cells, "cell", f"{scratch}/rejects").collect()}
     assert got == {1: ["A"], 2: ["B", "C"], 3: None, 4: None}
     assert [r["k"] for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [3]
+
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(st.lists(st.tuples(st.one_of(st.none(), st.text(alphabet=' ,"\'\n\r\tabé\\はर', max_size=8)),
+                          st.one_of(st.none(), st.text(alphabet='x ,"', max_size=4))), min_size=1, max_size=12))
+def test_csv_round_trip_of_random_text(spark, scratch, rows):
+    df = spark.createDataFrame(rows, "a string, b string")
+    path = f"{scratch}/{abs(hash(tuple(rows)))}"
+    csv.write_entity_csv(df, path, ["a", "b"])
+    back = sorted((tuple(r) for r in csv.read_csv_text(spark, path, ["a", "b"]).collect()), key=str)
+    assert back == sorted(((a or None, b or None) for a, b in rows), key=str)
