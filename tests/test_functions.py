@@ -1,3 +1,5 @@
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from setlist.functions import (
@@ -85,3 +87,29 @@ def test_loose_match_key_ignores_case_accents_and_outer_space(spark):
     assert keys[0] == keys[1] == keys[2] == "echo park"
     assert keys[3] != keys[0]
     assert keys[4] == "strasse"
+
+
+def legacy_text(names):
+    """The legacy list form: names in single quotes, or double quotes when a name holds a
+    single quote and no double quote; backslash and the enclosing quote escaped."""
+
+    def quoted(name):
+        body = name.replace("\\", "\\\\")
+        if "'" in name and '"' not in name:
+            return '"' + body.replace('"', '\\"') + '"'
+        return "'" + body.replace("'", "\\'") + "'"
+
+    return "[" + ", ".join(quoted(n) for n in names) + "]"
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.text(alphabet="a B'\"\\,é[]は", max_size=6), max_size=4), min_size=1, max_size=10))
+def test_list_cells_parse_back_in_both_forms(spark, lists):
+    import json
+
+    rows = [(i, json.dumps(names, ensure_ascii=False), legacy_text(names)) for i, names in enumerate(lists)]
+    df = spark.createDataFrame(rows, "k int, as_json string, legacy string")
+    got = df.select("k", parse_list_cell("as_json").alias("j"), parse_list_cell("legacy").alias("l")).collect()
+    for r in got:
+        assert r["j"] == lists[r["k"]]
+        assert r["l"] == lists[r["k"]]
