@@ -1,5 +1,8 @@
 import collections
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from setlist.operators import clean, flatten, joins
 from tests.fixtures import catalog_responses, page, responses, playlist
 
@@ -85,3 +88,30 @@ def test_left_join_by_key_keeps_unmatched_and_null_keys(spark):
     right = spark.createDataFrame([("k", "x"), ("k", "y"), (None, "n")], "rk string, b string")
     got = sorted((tuple(r) for r in joins.left_join_by_key(left, right, "k", "rk").collect()), key=str)
     assert got == sorted([("k", 1, "k", "x"), ("k", 1, "k", "y"), (None, 2, None, None), ("z", 3, None, None)], key=str)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.sampled_from(["Écho Park", "echo park", " ECHO PARK ", "Echo  Park", "Straße", "STRASSE", "はやか", "Nova"]),
+             min_size=1, max_size=6),
+    st.lists(st.sampled_from(["echo park", "Echo Park Mix", "strasse", "ＮＯＶＡ", "nova", "はやか ", "Ecĥo Park"]),
+             min_size=1, max_size=6),
+)
+def test_loose_match_equals_brute_force(spark, names, titles):
+    import unicodedata
+
+    def fold(text):
+        decomposed = unicodedata.normalize("NFD", text.strip().casefold())
+        return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M"))
+
+    artists = spark.createDataFrame(
+        [(n, f"a{i}", 1, "g") for i, n in enumerate(names)], "artist_name string, artist_id string, artist_popularity int, genres string"
+    )
+    playlists = spark.createDataFrame(
+        [(t, f"u{i}", 3) for i, t in enumerate(titles)], "playlist_name string, owner_name string, playlist_tracks int"
+    )
+    got = sorted((r["artist_id"], r["owner_name"]) for r in joins.playlist_artist_loose_match(artists, playlists).collect())
+    want = sorted(
+        (f"a{i}", f"u{j}") for i, n in enumerate(names) for j, t in enumerate(titles) if fold(n) == fold(t)
+    )
+    assert got == want
