@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlist.llm import toxicity
+from setlist.llm import mixing, quality, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -32,3 +32,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"),
     )
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected quality grade of every document and its chance of being good; ``keep`` selects."""
+    documents = read(spark, folder, "documents")
+    graded = quality.grade(documents, quality.learn(documents, read(spark, folder, "labels")))
+    return graded.withColumn("keep", F.col("tail_probability") >= 0.5)
+
+
+def source_weights(sources: list[str | None]) -> list[float]:
+    """Weights 5, 2, 1, repeating, for the sources in order."""
+    return [(5.0, 2.0, 1.0)[k % 3] for k in range(len(sources))]
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the mix takes, and into which shards."""
+    placed = mixing.place(read(spark, folder, "documents"), source_weights)
+    return (
+        placed.groupBy("doc_id", "source", "size", "source_size", "target")
+        .agg(F.count("copy").alias("copies"), F.array_sort(F.collect_list("shard")).alias("shards"))
+        .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "shards")
+    )

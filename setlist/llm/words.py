@@ -137,12 +137,13 @@ def count_words(column: pa.Array) -> np.ndarray:
     return np.diff(np.searchsorted(np.concatenate(starts), offsets)) if starts else np.zeros(len(offsets) - 1, np.int64)
 
 
-def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with at most ``most_bytes`` of text each (one row at least),
-    which bounds the memory that work on the words needs."""
+def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 8 << 20, most_rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with at most ``most_bytes`` of text each (one row at least) and
+    at most ``most_rows`` rows, which bounds the memory that work on the words needs."""
     _, offsets = text_bytes(batch.column(text))
     start = 0
     while start < batch.num_rows:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most_bytes, "right")) - 1)
+        end = min(end, start + most_rows, batch.num_rows)
         yield batch.slice(start, end - start)
         start = end
