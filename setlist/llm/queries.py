@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlist.llm import mixing, quality, toxicity
+from setlist.llm import decontaminate, mixing, quality, topk_search, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -54,3 +54,17 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("copy").alias("copies"), F.array_sort(F.collect_list("shard")).alias("shards"))
         .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "shards")
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products of every fiftieth embedding with all others, components scaled
+    by 256 and rounded down. Vectors with null or non-finite components take no part."""
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read(spark, folder, "embeddings").where(finite).select(F.col("vec_id").alias("id"), scaled.alias("vector"))
+    return topk_search.search(vectors, vectors.where(F.col("id") % 50 == 0), k=5)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, with their edits and place."""
+    return decontaminate.find_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
