@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlist.llm import decontaminate, mixing, quality, topk_search, toxicity
+from setlist.llm import chat, decontaminate, line_dedup, mixing, quality, topk_search, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -68,3 +68,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, with their edits and place."""
     return decontaminate.find_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation rendered from the view of each of its speakers."""
+    return chat.rotate(read(spark, folder, "conversations"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the numbers of the lines that repeat an earlier line."""
+    documents = read(spark, folder, "documents")
+    lines = line_dedup.repeated_lines(documents).groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("removed_lines"))
+    none = F.array().cast("array<int>")
+    return documents.select("doc_id").join(lines, "doc_id", "left").withColumn("removed_lines", F.coalesce("removed_lines", none))
