@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlist.llm import chat, decontaminate, line_dedup, mixing, quality, topk_search, toxicity
+from setlist.llm import chat, decontaminate, line_dedup, mixing, ngram_join, quality, topk_search, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -81,3 +81,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = line_dedup.repeated_lines(documents).groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("removed_lines"))
     none = F.array().cast("array<int>")
     return documents.select("doc_id").join(lines, "doc_id", "left").withColumn("removed_lines", F.coalesce("removed_lines", none))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of near duplicates of every document: five-word shingles, similarity 0.8 or more."""
+    return ngram_join.near_duplicates(read(spark, folder, "documents"))
