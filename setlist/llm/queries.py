@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlist.llm import chat, decontaminate, line_dedup, mixing, ngram_join, quality, topk_search, toxicity
+from setlist.llm import chat, decontaminate, line_dedup, lm_scoring, mixing, ngram_join, quality, topk_search, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -86,3 +86,14 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near duplicates of every document: five-word shingles, similarity 0.8 or more."""
     return ngram_join.near_duplicates(read(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learned from all but the held-out tenth."""
+    documents = read(spark, folder, "documents")
+    learned = ~held_out("doc_id", 10)
+    model = lm_scoring.learn(documents.where(learned))
+    return lm_scoring.score(documents, model, learned).select(
+        "doc_id", held_out("doc_id", 10).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
