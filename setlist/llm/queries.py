@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlist.llm import chat, decontaminate, line_dedup, lm_scoring, mixing, ngram_join, quality, topk_search, toxicity
+from setlist.llm import chat, decontaminate, line_dedup, lm_scoring, mixing, ngram_join, quality, topk_search, toxicity, warc
+from setlist.session import work_folder
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -97,3 +98,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out("doc_id", 10).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives, found again through the capture index and read back."""
+    pages, archive = read(spark, folder, "pages"), work_folder(spark, "warc")
+    warc.write(pages, archive)
+    records = warc.read(warc.find(spark, archive, warc.key_of(pages)), archive, payloads=False).drop("payload")
+    stored = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("stored_bytes"))
+    return records.join(stored, "refers_to", "left").select(
+        "page_id", F.coalesce("payload_bytes", "stored_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+    )
