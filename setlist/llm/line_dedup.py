@@ -17,24 +17,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from setlist.session import work_folder
 
 _BUCKETS = 1 << 16
-_LIGHT = 32  # lists up to this length are compared pair by pair
+_LONG = 256  # lists beyond this length are handled in two steps
+_MOST_SENT = 500_000  # documents whose line numbers may be broadcast
+
+
+def _words(text: Column) -> Column:
+    """Lower-case words, with empty ones between double spaces."""
+    return F.split(F.replace(F.replace(F.lower(text), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), " ")
 
 
 def _hashed_words(line: Column) -> Column:
     """Distinct words of a line as 64-bit hashes."""
-    return F.array_distinct(F.transform(F.filter(F.split(F.lower(line), "[ \\t\\r]"), lambda w: w != ""), lambda w: F.xxhash64(w)))
+    return F.array_distinct(F.transform(F.array_remove(_words(line), ""), lambda w: F.xxhash64(w)))
 
 
-def _rarity(documents: DataFrame) -> list[int]:
+def _rarity(texts: DataFrame) -> list[int]:
     """The place of each hash bucket when buckets are ordered by their number of words, counted over
     all texts. Its size is fixed, whatever the vocabulary."""
-    words = documents.select(F.explode(F.split(F.lower("text"), "[ \\t\\r\\n]")).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(_BUCKETS)).alias("bucket")).count().collect()
+    words = texts.select(F.explode(_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(_BUCKETS - 1).alias("bucket")).count().collect()
     places = [0] * _BUCKETS
     for place, row in enumerate(sorted(counts, key=lambda r: (r["count"], r["bucket"]))):
         places[row["bucket"]] = place
@@ -59,44 +64,36 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, least_words: in
     places = F.split(F.lit(",".join(map(str, _rarity(texts)))), ",").cast("array<int>")  # folds into one constant
 
     def by_rarity(word: Column) -> Column:
-        place = F.get(places, F.pmod(word, F.lit(_BUCKETS)).cast("int")).cast("long")
-        return F.shiftleft(place, 47).bitwiseOR(F.shiftrightunsigned(word, 17))
+        """The bucket's place, then the rest of the hash: sorts by rarity and still names the word."""
+        place = F.get(places, F.xxhash64(word).bitwiseAND(_BUCKETS - 1).cast("int")).cast("long")
+        return F.shiftleft(place, 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 32))
 
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "body"))
-    sets = lines.select("doc_id", "line", _hashed_words(F.col("body")).alias("words")).where(F.size("words") >= least_words)
+    sets = lines.select("doc_id", "line", F.sort_array(F.array_distinct(F.transform(F.array_remove(_words(F.col("body")), ""), by_rarity))).alias("words"))
     prefix = F.size("words") - F.ceil(F.size("words") * threshold - 1e-9).cast("int") + 1
-    starts = sets.select(
-        "doc_id", "line", F.size("words").alias("size"),
-        F.posexplode(F.slice(F.sort_array(F.transform("words", by_rarity)), F.lit(1), prefix)).alias("at", "word"),
-    )
-    in_list = Window.partitionBy("word")
-    place = F.struct("doc_id", "line", "size", "at")
-    (
-        starts.withColumn("lines", F.count(F.lit(1)).over(in_list)).withColumn("first", F.min(place).over(in_list))
-        .where("lines > 1").write.parquet(f"{folder}/lists")
-    )
+    starts = sets.where(F.size("words") >= least_words).select("doc_id", "line", F.size("words").alias("size"), F.posexplode(F.slice("words", F.lit(1), prefix)).alias("at", "word"))
+    starts.write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
 
-    def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        a, b = earlier.alias("a"), later.alias("b")
+    lists.groupBy("word").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > _LONG).write.parquet(f"{folder}/long")
+    long_words = spark.read.parquet(f"{folder}/long").select("word")
+
+    def candidates(later: DataFrame) -> DataFrame:
+        b, a = later.alias("b"), lists.alias("a")
         return b.join(a, (F.col("a.word") == F.col("b.word")) & _may_match("a", "b", threshold)).select(*_pair("a", "b"))
 
-    light, heavy = lists.where(F.col("lines") <= _LIGHT), lists.where(F.col("lines") > _LIGHT)
-    with_first = heavy.select("doc_id", "line", "size", "at", F.col("first").alias("a")).alias("b").where(_may_match("a", "b", threshold)).select(*_pair("a", "b"))
-    found = _verified(texts, candidates(light, light).unionByName(with_first).distinct(), threshold, f"{folder}/pairs")
-    found.write.parquet(f"{folder}/found")
+    crowded = lists.join(long_words, "word")
+    first = crowded.groupBy("word").agg(F.min(F.struct("doc_id", "line", "size", "at")).alias("a"))
+    with_first = crowded.alias("b").join(first, "word").where(_may_match("a", "b", threshold)).select(*_pair("a", "b"))
+    found = candidates(lists.join(long_words, "word", "left_anti")).unionByName(with_first)
+    _verified(texts, found, threshold, f"{folder}/pairs").write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
-    open_lines = heavy.where("(doc_id, line) != (first.doc_id, first.line)").join(found, _same_line(heavy, found), "left_anti")
-    more = _verified(texts, candidates(open_lines, heavy).distinct(), threshold, f"{folder}/more")
-    return found.unionByName(more).distinct()
-
-
-def _same_line(left: DataFrame, right: DataFrame) -> Column:
-    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["line"] == right["line"])
+    open_lines = crowded.join(found, crowded["doc_id"].eqNullSafe(found["doc_id"]) & (crowded["line"] == found["line"]), "left_anti")
+    return found.unionByName(_verified(texts, candidates(open_lines), threshold, f"{folder}/more")).distinct()
 
 
 def _pair(a: str, b: str) -> list[Column]:
-    return [F.col(f"{side}.{name}").alias(f"{side[0]}_{name}") for side in (a, b) for name in ("doc_id", "line")]
+    return [F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in (a, b) for name in ("doc_id", "line")]
 
 
 def _may_match(a: str, b: str, threshold: float) -> Column:
@@ -105,20 +102,21 @@ def _may_match(a: str, b: str, threshold: float) -> Column:
     doc_a, doc_b = F.coalesce(F.col(f"{a}.doc_id"), F.lit(-(1 << 63))), F.coalesce(F.col(f"{b}.doc_id"), F.lit(-(1 << 63)))
     earlier = (doc_a < doc_b) | ((doc_a == doc_b) & (F.col(f"{a}.line") < F.col(f"{b}.line")))
     left = F.least(size_a - F.col(f"{a}.at"), size_b - F.col(f"{b}.at"))
-    return earlier & (F.least(size_a, size_b) >= F.greatest(size_a, size_b) * threshold - 1e-9) & (left >= _needed(threshold, size_a, size_b))
+    return (left * (1 + threshold) >= (size_a + size_b) * threshold - 1e-6) & earlier
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, threshold: float, path: str) -> DataFrame:
-    """The later lines of the pairs that match. Pairs are stored first, so that Spark knows how many
-    there are when it plans the join with the texts."""
-    pairs.write.parquet(path)
+    """The later lines of the pairs that match. Pairs are stored first; their number then decides
+    whether the wanted line numbers go to the texts or both are shuffled."""
+    pairs.distinct().write.parquet(path)
     pairs = texts.sparkSession.read.parquet(path)
     wanted = pairs.select(F.col("a_doc_id").alias("id"), F.col("a_line").alias("n")).unionByName(pairs.select(F.col("b_doc_id").alias("id"), F.col("b_line").alias("n")))
     wanted = wanted.groupBy("id").agg(F.collect_set("n").alias("numbers"))
+    if pairs.count() <= _MOST_SENT:
+        wanted = F.broadcast(wanted)
     sets = (
         texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
-        .select("id", "numbers", F.split("text", "\n").alias("lines"))
-        .select("id", F.explode("numbers").alias("n"), "lines")
+        .select("id", F.explode("numbers").alias("n"), F.split("text", "\n").alias("lines"))
         .select("id", "n", _hashed_words(F.get("lines", F.col("n"))).alias("words"))
     )
     a, b = sets.alias("a"), sets.alias("b")
