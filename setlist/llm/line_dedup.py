@@ -3,14 +3,14 @@
 A line counts as the set of its lower-case words. Two lines match when the Jaccard similarity of their
 sets reaches a threshold, and of matching lines only the first (by document, then by place) stays.
 
-Words are ordered by rarity. Matching sets then share a word among their first few, the *prefix*, so
-only lines with a common prefix word are compared; the length filter drops pairs of too different
+Words are ordered by rarity. Matching sets then share two words among their first few, the *prefix*,
+so only lines with two common prefix words are compared; the length filter drops pairs of too different
 size, the positional filter those whose remaining words cannot reach the needed overlap. What is left
 is verified on the full sets. Only DataFrame functions are used.
 
-A word that starts many lists is handled in two steps, so that a line with thousands of variants does
-not produce all pairs: each line is first compared with the earliest line of its list, and only lines
-without a match by then are compared with the others.
+A word that very many lines share is handled in two steps, so that a line with thousands of variants
+does not produce all pairs: there one common word is enough, each line is first compared with the
+earliest line of the word's list, and only lines without a match by then with the others.
 """
 
 from __future__ import annotations
@@ -69,40 +69,70 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, least_words: in
         return F.shiftleft(place, 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 32))
 
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "body"))
-    sets = lines.select("doc_id", "line", F.sort_array(F.array_distinct(F.transform(F.array_remove(_words(F.col("body")), ""), by_rarity))).alias("words"))
-    prefix = F.size("words") - F.ceil(F.size("words") * threshold - 1e-9).cast("int") + 1
-    starts = sets.where(F.size("words") >= least_words).select("doc_id", "line", F.size("words").alias("size"), F.posexplode(F.slice("words", F.lit(1), prefix)).alias("at", "word"))
-    starts.write.parquet(f"{folder}/lists")
+    words = F.sort_array(F.array_distinct(F.transform(F.array_remove(_words(F.col("body")), ""), by_rarity)))
+    sets = lines.select("doc_id", "line", F.explode(F.array(words)).alias("words"))  # a generator, so the filter below computes nothing again
+    prefix = F.size("words") - F.ceil(F.size("words") * threshold - 1e-9).cast("int") + 2
+    starts = sets.where(F.size("words") >= least_words).select(
+        "doc_id", "line", F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b")).alias("set"),
+        F.size("words").alias("size"), F.slice("words", F.lit(1), prefix).alias("prefix"),
+    )
+    starts.write.parquet(f"{folder}/starts")
+    starts = spark.read.parquet(f"{folder}/starts")
+
+    # Lines with equal sets: all but the first go at once, so only different sets are compared.
+    first = starts.groupBy("set").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    is_first = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.line") == F.col("line"))
+    copies = starts.select("set", "doc_id", "line").join(first, "set").where(~is_first).select("doc_id", "line")
+    copies.write.parquet(f"{folder}/copies")
+    copies = spark.read.parquet(f"{folder}/copies")
+    starts.join(first, "set").where(is_first).select("doc_id", "line", "size", F.posexplode("prefix").alias("at", "word")).write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
 
     lists.groupBy("word").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > _LONG).write.parquet(f"{folder}/long")
     long_words = spark.read.parquet(f"{folder}/long").select("word")
 
-    def candidates(later: DataFrame) -> DataFrame:
-        b, a = later.alias("b"), lists.alias("a")
-        return b.join(a, (F.col("a.word") == F.col("b.word")) & _may_match("a", "b", threshold)).select(*_pair("a", "b"))
+    # Of a matching pair the smaller set shares a word within a still shorter prefix (Xiao et al. 2008).
+    index = lists.where(F.col("at") <= 1 + F.col("size") - F.ceil(F.col("size") * (2 * threshold / (1 + threshold)) - 1e-9))
+
+    def candidates(probes: DataFrame, index: DataFrame) -> DataFrame:
+        b, a = probes.alias("b"), index.alias("a")
+        smaller = (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & _earlier("a", "b"))
+        near = b.join(a, (F.col("a.word") == F.col("b.word")) & _may_match("a", "b", threshold) & smaller)
+        ordered = F.when(_earlier("a", "b"), F.struct(*_pair("a", "b"))).otherwise(F.struct(*[c.alias(n) for c, n in zip(_pair("b", "a"), _PAIR)]))
+        return near.select(ordered.alias("pair")).select("pair.*").groupBy(_PAIR).count().where("count > 1").drop("count")
 
     crowded = lists.join(long_words, "word")
     first = crowded.groupBy("word").agg(F.min(F.struct("doc_id", "line", "size", "at")).alias("a"))
-    with_first = crowded.alias("b").join(first, "word").where(_may_match("a", "b", threshold)).select(*_pair("a", "b"))
-    found = candidates(lists.join(long_words, "word", "left_anti")).unionByName(with_first)
+    with_first = crowded.alias("b").join(first, "word").where(_may_match("a", "b", threshold) & _earlier("a", "b")).select(*_pair("a", "b"))
+    found = candidates(lists.join(long_words, "word", "left_anti"), index).unionByName(with_first)
     _verified(texts, found, threshold, f"{folder}/pairs").write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     open_lines = crowded.join(found, crowded["doc_id"].eqNullSafe(found["doc_id"]) & (crowded["line"] == found["line"]), "left_anti")
-    return found.unionByName(_verified(texts, candidates(open_lines), threshold, f"{folder}/more")).distinct()
+    return copies.unionByName(found).unionByName(_verified(texts, _among_open(open_lines, crowded, threshold), threshold, f"{folder}/more")).distinct()
+
+
+_PAIR = ["a_doc_id", "a_line", "b_doc_id", "b_line"]
 
 
 def _pair(a: str, b: str) -> list[Column]:
-    return [F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in (a, b) for name in ("doc_id", "line")]
+    return [F.col(f"{side}.{name}").alias(column) for (side, name), column in zip([(a, "doc_id"), (a, "line"), (b, "doc_id"), (b, "line")], _PAIR)]
 
 
-def _may_match(a: str, b: str, threshold: float) -> Column:
-    """``a`` is earlier than ``b`` and passes the length and the positional filter."""
-    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+def _earlier(a: str, b: str) -> Column:
     doc_a, doc_b = F.coalesce(F.col(f"{a}.doc_id"), F.lit(-(1 << 63))), F.coalesce(F.col(f"{b}.doc_id"), F.lit(-(1 << 63)))
-    earlier = (doc_a < doc_b) | ((doc_a == doc_b) & (F.col(f"{a}.line") < F.col(f"{b}.line")))
-    left = F.least(size_a - F.col(f"{a}.at"), size_b - F.col(f"{b}.at"))
-    return (left * (1 + threshold) >= (size_a + size_b) * threshold - 1e-6) & earlier
+    return (doc_a < doc_b) | ((doc_a == doc_b) & (F.col(f"{a}.line") < F.col(f"{b}.line")))
+
+
+def _may_match(a: str, b: str, threshold: float) -> Column:
+    """The length and positional filters, for the first or second common word: enough can follow."""
+    left = F.least(F.col(f"{a}.size") - F.col(f"{a}.at"), F.col(f"{b}.size") - F.col(f"{b}.at"))
+    return (left + 1) * (1 + threshold) >= (F.col(f"{a}.size") + F.col(f"{b}.size")) * threshold - 1e-6
+
+
+def _among_open(open_lines: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a line of a long list that has no match yet and an earlier line of that list."""
+    b, a = open_lines.alias("b"), crowded.alias("a")
+    return b.join(a, (F.col("a.word") == F.col("b.word")) & _may_match("a", "b", threshold) & _earlier("a", "b")).select(*_pair("a", "b"))
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, threshold: float, path: str) -> DataFrame:
