@@ -3,14 +3,15 @@
 A line counts as the set of its lower-case words. Two lines match when the Jaccard similarity of their
 sets reaches a threshold, and of matching lines only the first (by document, then by place) stays.
 
-Words are ordered by rarity. Matching sets then share two words among their first few, the *prefix*,
-so only lines with two common prefix words are compared; the length filter drops pairs of too different
-size, the positional filter those whose remaining words cannot reach the needed overlap. What is left
-is verified on the full sets. Only DataFrame functions are used.
+Words are ordered by rarity. Matching sets then share a word among their first few, the *prefix*, so
+only lines with a common prefix word are compared; the length filter drops pairs of too different
+size, the positional filter those whose remaining words cannot reach the needed overlap, and a bitmap
+of 64 word parities most others. What is left is verified on the full sets. Only DataFrame functions
+are used.
 
 A word that very many lines share is handled in two steps, so that a line with thousands of variants
-does not produce all pairs: there one common word is enough, each line is first compared with the
-earliest line of the word's list, and only lines without a match by then with the others.
+does not produce all pairs: each line is first compared with the earliest line of the word's list, and
+only lines without a match by then with the others.
 """
 
 from __future__ import annotations
@@ -46,6 +47,12 @@ def _rarity(texts: DataFrame) -> list[int]:
     return places
 
 
+def _parities(words: Column) -> Column:
+    """64 bits; each tells whether the number of words with that hash is odd."""
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+
+
 def _needed(threshold: float, a: Column, b: Column) -> Column:
     """Common words that sets of ``a`` and ``b`` words need."""
     return F.ceil((a + b) * (threshold / (1 + threshold)) - 1e-9)
@@ -71,10 +78,10 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, least_words: in
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "body"))
     words = F.sort_array(F.array_distinct(F.transform(F.array_remove(_words(F.col("body")), ""), by_rarity)))
     sets = lines.select("doc_id", "line", F.explode(F.array(words)).alias("words"))  # a generator, so the filter below computes nothing again
-    prefix = F.size("words") - F.ceil(F.size("words") * threshold - 1e-9).cast("int") + 2
+    prefix = F.size("words") - F.ceil(F.size("words") * threshold - 1e-9).cast("int") + 1
     starts = sets.where(F.size("words") >= least_words).select(
         "doc_id", "line", F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b")).alias("set"),
-        F.size("words").alias("size"), F.slice("words", F.lit(1), prefix).alias("prefix"),
+        F.size("words").alias("size"), _parities(F.col("words")).alias("bits"), F.slice("words", F.lit(1), prefix).alias("prefix"),
     )
     starts.write.parquet(f"{folder}/starts")
     starts = spark.read.parquet(f"{folder}/starts")
@@ -85,24 +92,24 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, least_words: in
     copies = starts.select("set", "doc_id", "line").join(first, "set").where(~is_first).select("doc_id", "line")
     copies.write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
-    starts.join(first, "set").where(is_first).select("doc_id", "line", "size", F.posexplode("prefix").alias("at", "word")).write.parquet(f"{folder}/lists")
+    starts.join(first, "set").where(is_first).select("doc_id", "line", "size", "bits", F.posexplode("prefix").alias("at", "word")).write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
 
     lists.groupBy("word").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > _LONG).write.parquet(f"{folder}/long")
     long_words = spark.read.parquet(f"{folder}/long").select("word")
 
     # Of a matching pair the smaller set shares a word within a still shorter prefix (Xiao et al. 2008).
-    index = lists.where(F.col("at") <= 1 + F.col("size") - F.ceil(F.col("size") * (2 * threshold / (1 + threshold)) - 1e-9))
+    index = lists.where(F.col("at") <= F.col("size") - F.ceil(F.col("size") * (2 * threshold / (1 + threshold)) - 1e-9))
 
     def candidates(probes: DataFrame, index: DataFrame) -> DataFrame:
         b, a = probes.alias("b"), index.alias("a")
         smaller = (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & _earlier("a", "b"))
         near = b.join(a, (F.col("a.word") == F.col("b.word")) & _may_match("a", "b", threshold) & smaller)
         ordered = F.when(_earlier("a", "b"), F.struct(*_pair("a", "b"))).otherwise(F.struct(*[c.alias(n) for c, n in zip(_pair("b", "a"), _PAIR)]))
-        return near.select(ordered.alias("pair")).select("pair.*").groupBy(_PAIR).count().where("count > 1").drop("count")
+        return near.select(ordered.alias("pair")).select("pair.*")
 
     crowded = lists.join(long_words, "word")
-    first = crowded.groupBy("word").agg(F.min(F.struct("doc_id", "line", "size", "at")).alias("a"))
+    first = crowded.groupBy("word").agg(F.min(F.struct("doc_id", "line", "size", "bits", "at")).alias("a"))
     with_first = crowded.alias("b").join(first, "word").where(_may_match("a", "b", threshold) & _earlier("a", "b")).select(*_pair("a", "b"))
     found = candidates(lists.join(long_words, "word", "left_anti"), index).unionByName(with_first)
     _verified(texts, found, threshold, f"{folder}/pairs").write.parquet(f"{folder}/found")
@@ -124,9 +131,12 @@ def _earlier(a: str, b: str) -> Column:
 
 
 def _may_match(a: str, b: str, threshold: float) -> Column:
-    """The length and positional filters, for the first or second common word: enough can follow."""
+    """The length, positional and bitmap filters. Enough words can follow the common one on both sides,
+    and the parity bits that differ, each of which takes a word that only one set has, are few."""
     left = F.least(F.col(f"{a}.size") - F.col(f"{a}.at"), F.col(f"{b}.size") - F.col(f"{b}.at"))
-    return (left + 1) * (1 + threshold) >= (F.col(f"{a}.size") + F.col(f"{b}.size")) * threshold - 1e-6
+    both = F.col(f"{a}.size") + F.col(f"{b}.size")
+    apart = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
+    return (apart * (1 + threshold) <= both * (1 - threshold) + 1e-6) & (left * (1 + threshold) >= both * threshold - 1e-6)
 
 
 def _among_open(open_lines: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
@@ -135,19 +145,24 @@ def _among_open(open_lines: DataFrame, crowded: DataFrame, threshold: float) ->
     return b.join(a, (F.col("a.word") == F.col("b.word")) & _may_match("a", "b", threshold) & _earlier("a", "b")).select(*_pair("a", "b"))
 
 
+def _lines_at(numbers: str) -> Column:
+    """The text's lines with these numbers."""
+    return F.filter(F.split("text", "\n"), lambda _, n: F.array_contains(numbers, n))
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, threshold: float, path: str) -> DataFrame:
     """The later lines of the pairs that match. Pairs are stored first; their number then decides
     whether the wanted line numbers go to the texts or both are shuffled."""
     pairs.distinct().write.parquet(path)
     pairs = texts.sparkSession.read.parquet(path)
     wanted = pairs.select(F.col("a_doc_id").alias("id"), F.col("a_line").alias("n")).unionByName(pairs.select(F.col("b_doc_id").alias("id"), F.col("b_line").alias("n")))
-    wanted = wanted.groupBy("id").agg(F.collect_set("n").alias("numbers"))
+    wanted = wanted.groupBy("id").agg(F.sort_array(F.collect_set("n")).alias("numbers"))
     if pairs.count() <= _MOST_SENT:
         wanted = F.broadcast(wanted)
     sets = (
         texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
-        .select("id", F.explode("numbers").alias("n"), F.split("text", "\n").alias("lines"))
-        .select("id", "n", _hashed_words(F.get("lines", F.col("n"))).alias("words"))
+        .select("id", F.explode(F.arrays_zip("numbers", _lines_at("numbers").alias("body"))).alias("line"))
+        .select("id", F.col("line.numbers").alias("n"), _hashed_words(F.col("line.body")).alias("words"))
     )
     a, b = sets.alias("a"), sets.alias("b")
     common = F.size(F.array_intersect("a.words", "b.words"))
