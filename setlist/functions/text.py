@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
@@ -80,6 +81,15 @@ _LIST_CELL_OPTIONS = {
 }
 
 
+def from_json_whole(c: ColumnOrName, schema: T.DataType, options: dict[str, str] | None = None) -> Column:
+    """``from_json`` of a text that must hold exactly one JSON value; null if anything follows it.
+
+    ``from_json`` stops after the first value. Read as the only element of an array, a value with
+    text, or another value, behind it does not parse. The text is parsed once."""
+    values = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), T.ArrayType(schema), options or {})
+    return F.get(F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
+
+
 def list_cell_text(c: ColumnOrName) -> Column:
     """Render a list of strings as one CSV cell: a JSON array."""
     return F.to_json(_col(c))
@@ -91,7 +101,7 @@ def parse_list_cell(c: ColumnOrName) -> Column:
     c = _col(c)
     trimmed = F.trim(c)
     looks_like_list = trimmed.startswith("[") & trimmed.endswith("]")
-    return F.when(looks_like_list, F.from_json(c, "array<string>", _LIST_CELL_OPTIONS))
+    return F.when(looks_like_list, from_json_whole(c, T.ArrayType(T.StringType()), _LIST_CELL_OPTIONS))
 
 
 def loose_match_key(c: ColumnOrName) -> Column:

@@ -80,7 +80,7 @@ def next_page_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
         (F.col("state") == "ok") & F.col("next").isNotNull(),
         [F.col("request_id")],
     ).distinct()
-    asked = requests.select("query_text", "kind", "market", "page_offset", "page_limit")
+    asked = requests.select("query_text", "kind", "market", "page_offset", "page_limit").distinct()
     followups = (
         requests.join(announced, "request_id", "inner")
         .select(

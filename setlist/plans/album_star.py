@@ -56,7 +56,6 @@ ALBUM_STAR_TABLES: dict[str, T.StructType] = {
     "fact": _schema(
         ("artist_id", _S), ("popularity", _I), ("genre_id", _L), ("album_id", _L), ("release_year", _I)
     ),
-    "day_log": T.StructType([DAY]),
 }
 FACT_COLUMNS = ["artist_id", "popularity", "genre_id", "album_id", "release_year"]
 
@@ -86,25 +85,22 @@ def key_lookup(dim: DataFrame, natural: str, key: str) -> DataFrame:
 
 
 def load_album_stage(store: ParquetStore, stage: DataFrame) -> DataFrame:
-    """Apply extract rows (seven columns plus ``landing_day``) whose day is not logged yet.
+    """Apply extract rows (seven columns plus ``landing_day``); returns them as staged.
 
-    Returns the stage rows applied. Tables are created when missing and never emptied.
+    The stage is replaced by these rows. Dimensions, fact and rejects only get what they lack, so a
+    rerun changes nothing and a further batch adds exactly its new members, facts and rejects.
+    Tables are created when missing and never emptied.
     """
     for name, schema in ALBUM_STAR_TABLES.items():
         store.create(name, schema)
-    logged = store.read("day_log")
-    pending = materialize(
-        stage.select(*EXTRACT_COLUMNS, "landing_day").join(
-            logged, stage["landing_day"].eqNullSafe(logged["landing_day"]), "left_anti"
-        )
-    )
+    pending = materialize(stage.select(*EXTRACT_COLUMNS, "landing_day"))
     store.overwrite("stage", pending)
-    store.append(
-        "rejects",
-        pending.filter(~_year_ok()).select(
-            *EXTRACT_COLUMNS, F.lit("release_year").alias("reject_reason"), "landing_day"
-        ),
+    rejected = pending.filter(~_year_ok()).select(
+        *EXTRACT_COLUMNS, F.lit("release_year").alias("reject_reason"), "landing_day"
     )
+    known_rejects = store.read("rejects").select(*EXTRACT_COLUMNS, "landing_day").distinct()
+    repeated = [rejected[c].eqNullSafe(known_rejects[c]) for c in known_rejects.columns]
+    store.append("rejects", rejected.join(known_rejects, repeated, "left_anti"))
     accepted = pending.filter(_year_ok())
 
     _append_new_keys(store, "dim_genre", accepted, "genres", "genre_id")
@@ -139,7 +135,6 @@ def load_album_stage(store: ParquetStore, stage: DataFrame) -> DataFrame:
     stored = store.read("fact").select(*FACT_COLUMNS)
     condition = [facts[c].eqNullSafe(stored[c]) for c in FACT_COLUMNS]
     store.append("fact", facts.join(stored, condition, "left_anti"))
-    store.append("day_log", pending.select("landing_day").distinct())
     return pending
 
 

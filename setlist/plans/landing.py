@@ -29,7 +29,11 @@ from setlist.sources.tables import read_table
 
 PROGRESS = T.StructType([T.StructField("last_day", T.DateType(), True)])
 PROCESSED = T.StructType(
-    [T.StructField("response_id", T.LongType(), True), T.StructField("landing_day", T.DateType(), True)]
+    [
+        T.StructField("response_id", T.LongType(), True),
+        T.StructField("landing_day", T.DateType(), True),
+        T.StructField("run", T.IntegerType(), True),
+    ]
 )
 
 
@@ -37,7 +41,7 @@ def _write_days(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("landing_day")
+        .partitionBy("landing_day", "run")
         .parquet(path)
     )
 
@@ -49,16 +53,22 @@ def last_completed_day(store: ParquetStore) -> dt.date | None:
 def extract_landed_tracks(
     store: ParquetStore, responses: DataFrame, through_day: dt.date | None = None
 ) -> dt.date | None:
-    """Process every landing day after the last completed one, up to ``through_day``
-    (all landed days when None). Returns the new last completed day."""
+    """Process every landing day from the last processed one on, up to ``through_day`` (all landed
+    days when None). Returns the new last processed day.
+
+    More responses may land on a day that a run has already seen, so that day is read again and the
+    processed ids decide what is new. Each run writes partitions of its own; a run that stopped
+    before recording its ids is repeated under the same number and replaces what it had written."""
     done = last_completed_day(store)
     day = F.to_date("landed_at")
     window = responses
     if done is not None:
-        window = window.filter(day > F.lit(done))
+        window = window.filter(day >= F.lit(done))
     if through_day is not None:
         window = window.filter(day <= F.lit(through_day))
-    processed = store.read_or_empty("processed", PROCESSED).select("response_id")
+    earlier = store.read_or_empty("processed", PROCESSED)
+    run = F.lit((earlier.agg(F.max("run")).first()[0] or 0) + 1)
+    processed = earlier.select("response_id")
     # The ids this run takes, with their first landing day in the window: small, and fixed
     # on shared storage before the processed table is rewritten. Bodies are not copied.
     taken = materialize(
@@ -70,8 +80,8 @@ def extract_landed_tracks(
     if last is None:
         return done
     tracks = track_hits(window, landing_day=True).join(taken.select("response_id"), "response_id", "left_semi")
-    _write_days(tracks, store.path("tracks"))
-    _write_days(taken, store.path("processed"))
+    _write_days(tracks.withColumn("run", run), store.path("tracks"))
+    _write_days(taken.withColumn("run", run), store.path("processed"))
     end = through_day if through_day is not None and through_day > last else last
     store.spark.createDataFrame([(end,)], PROGRESS).write.mode("overwrite").parquet(store.path("progress"))
     return end

@@ -15,21 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from setlist.functions.text import from_json_whole
 from setlist.schemas import CORRUPT_COLUMN, ITEM_SCHEMAS, KINDS, body_schema, page_schema
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
-
 # Items reduced to their id: enough to count items, find null ones and list ids, for every kind.
 _ID_ITEM = T.StructType([T.StructField("id", T.StringType(), True)])
-_OUTLINE_SCHEMA = T.StructType(
-    [T.StructField(kind + "s", page_schema(_ID_ITEM), True) for kind in KINDS]
-    + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
-)
+_OUTLINE_SCHEMA = T.StructType([T.StructField(kind + "s", page_schema(_ID_ITEM), True) for kind in KINDS])
 
 
 def parse_body(body: Column, kinds: tuple[str, ...] = KINDS) -> Column:
-    """``from_json`` of a body against the declared schema of the given kinds."""
-    return F.from_json(body, body_schema(kinds), _PARSE_OPTIONS)
+    """A body parsed against the declared schema of the given kinds; null unless it is one JSON value."""
+    declared = [field for field in body_schema(kinds) if field.name != CORRUPT_COLUMN]
+    return from_json_whole(body, T.StructType(declared))
 
 
 def kind_pages(responses: DataFrame, kind: str) -> DataFrame:
@@ -89,7 +86,7 @@ def page_outlines(responses: DataFrame) -> DataFrame:
         "fetched_at",
         "landed_at",
         F.col("body").isNull().alias("_no_body"),
-        F.when(usable_body, F.from_json(F.col("body"), _OUTLINE_SCHEMA, _PARSE_OPTIONS)).alias("_outline"),
+        F.when(usable_body, from_json_whole("body", _OUTLINE_SCHEMA)).alias("_outline"),
     )
     outline = F.col("_outline")
     parsed = outlined.select(
@@ -140,7 +137,7 @@ def malformed_bodies(responses: DataFrame, collapse: bool = True) -> DataFrame:
     ``collapse`` is False (for streams that removed copies already)."""
     page = F.coalesce(
         *[
-            F.when(F.col("kind") == k, F.from_json("body", _OUTLINE_SCHEMA, _PARSE_OPTIONS)
+            F.when(F.col("kind") == k, from_json_whole("body", _OUTLINE_SCHEMA)
                    .getField(k + "s"))
             for k in KINDS
         ]

@@ -1,13 +1,11 @@
-"""Continuous artist star load: export files applied as they arrive, insert-only.
+"""Artist star load from export files that arrive as a stream, insert-only.
 
-Export files are read as a file stream in arrival order. A batch may be spread over
-several files, so arriving rows are first appended to a pending table in the store, and a
-batch is applied only once a row of a later batch has arrived (exports are written in batch
-order), or when the caller declares the landing complete. Each micro-batch then applies
-every complete pending batch with the incremental loader, which skips batches already
-logged and computes every delta against the table it appends to. A micro-batch replayed
-after a restart therefore adds nothing, and one stopped between writes completes on the
-replay; the stream's checkpoint records which files were taken.
+A batch may be spread over files that arrive in any order, so the stream only collects: each
+micro-batch appends its rows to a pending table. Batches are applied once the caller declares the
+landing complete, as ``run_star_stream`` does after it has taken every file: then all pending
+batches go through the incremental loader in ascending order, whatever the files and micro-batch
+boundaries were. Rows of a batch that an earlier landing already loaded are kept in a table of
+their own, ``late_exports``. A replayed micro-batch adds copies, which the loader collapses.
 """
 
 from __future__ import annotations
@@ -19,25 +17,29 @@ from pyspark.sql.streaming import StreamingQuery
 from setlist.operators.star import stage_exports
 from setlist.plans.artist_star import load_export_batches
 from setlist.schemas import ARTIST_EXPORTS
+from setlist.session import materialize
 from setlist.sources.store import ParquetStore
 
 PENDING = "pending_exports"
+LATE = "late_exports"
 
 
 def apply_arrived(store: ParquetStore, arrived: DataFrame | None, complete: bool = False) -> None:
-    """Add ``arrived`` export rows to the pending table and apply every pending batch that
-    is complete: all but the latest one, or all of them when ``complete``."""
+    """Add ``arrived`` export rows to the pending table. With ``complete``, apply all pending batches
+    and set rows of batches loaded before aside."""
+    columns = ARTIST_EXPORTS.fieldNames()
     store.create(PENDING, ARTIST_EXPORTS)
     if arrived is not None:
-        store.append(PENDING, arrived.select(*ARTIST_EXPORTS.fieldNames()))
+        store.append(PENDING, arrived.select(*columns))
+    if not complete:
+        return
     pending = store.read(PENDING)
-    earliest, latest = pending.agg(F.min("export_batch"), F.max("export_batch")).first()
-    if latest is None or (earliest == latest and not complete):
-        return  # nothing pending, or only the latest batch, which may still grow
-    ready = pending if complete else pending.filter(F.col("export_batch") < latest)
-    load_export_batches(store, stage_exports(ready), on_change="ignore")
-    keep = pending.filter(F.lit(False)) if complete else pending.filter(F.col("export_batch") >= latest)
-    store.replace(PENDING, keep)
+    loaded = store.read("batch_log").select("export_batch").distinct()
+    late = materialize(pending.join(loaded, "export_batch", "left_semi").select(*columns))
+    load_export_batches(store, stage_exports(pending), on_change="ignore")
+    store.create(LATE, ARTIST_EXPORTS)
+    store.append(LATE, late)
+    store.overwrite(PENDING, store.spark.createDataFrame([], ARTIST_EXPORTS))
 
 
 def start_star_stream(
@@ -47,7 +49,8 @@ def start_star_stream(
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start applying the export files under ``landing`` as they arrive."""
+    """Start collecting the export files under ``landing`` as they arrive; ``apply_arrived`` with
+    ``complete`` applies what has been collected."""
     reader = store.spark.readStream.schema(ARTIST_EXPORTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -72,8 +75,8 @@ def run_star_stream(
     max_files_per_trigger: int | None = 1,
     landing_complete: bool = True,
 ) -> DataFrame:
-    """Apply every export file under ``landing``; with ``landing_complete`` the last batch
-    is applied too. Returns the facts appended by batches."""
+    """Take every export file under ``landing`` and, with ``landing_complete``, apply all batches.
+    Returns the facts appended by batches."""
     start_star_stream(store, landing, checkpoint, max_files_per_trigger).awaitTermination()
     if landing_complete:
         apply_arrived(store, None, complete=True)

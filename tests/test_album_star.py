@@ -24,6 +24,24 @@ def test_album_star_load_and_rerun(spark, scratch):
     assert all(v == 0 for v in checks.values())
 
 
+def test_reruns_keep_the_stage_and_further_batches_are_added(spark, scratch):
+    day = F.lit(None).cast("date")
+    extract = joins.artist_album_extract(
+        clean.clean_artists(flatten.artist_hits(catalog_responses(spark))), clean.clean_albums(flatten.album_hits(catalog_responses(spark)))
+    ).withColumn("landing_day", day)
+    store = ParquetStore(spark, scratch)
+    album_star.load_album_stage(store, extract)
+    staged = store.read("stage").count()
+    album_star.load_album_stage(store, extract)
+    assert store.read("stage").count() == staged == extract.count() > 0
+    further = responses(spark, [(1, "artist", 200, page("artist", [artist("New One", "n1", 7, ["jazz"])])), (2, "album", 200, page("album", [album("First", "New One", "2021")]))])
+    second = joins.artist_album_extract(clean.clean_artists(flatten.artist_hits(further)), clean.clean_albums(flatten.album_hits(further)))
+    before = counts(store)
+    album_star.load_album_stage(store, second.withColumn("landing_day", day))
+    assert counts(store) == {name: n + 1 for name, n in before.items()}
+    assert [r["album_name"] for r in store.read("stage").collect()] == ["First"]
+
+
 def test_non_four_digit_years_are_rejected(spark, scratch):
     df = responses(
         spark,

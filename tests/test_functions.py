@@ -1,6 +1,7 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from setlist.functions import (
     filled,
@@ -13,6 +14,7 @@ from setlist.functions import (
     popularity_from_text,
     release_year,
 )
+from setlist.functions.text import from_json_whole
 
 
 def one(spark, expr, value, ddl):
@@ -113,3 +115,13 @@ def test_list_cells_parse_back_in_both_forms(spark, lists):
     for r in got:
         assert r["j"] == lists[r["k"]]
         assert r["l"] == lists[r["k"]]
+
+
+def test_a_json_text_must_hold_one_value(spark):
+    # Deliberately broken texts, made up for the test.
+    texts = ['{"a": 1}', '{"a": 1} trailing', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": ', '{"a": "x", "b": "y"}', ""]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    parsed = [r["v"] for r in df.orderBy("k").select(from_json_whole("t", T.StructType().add("a", T.IntegerType()).add("b", T.StringType())).alias("v")).collect()]
+    assert [None if v is None else tuple(v) for v in parsed] == [(1, None), None, None, None, None, (None, "y"), None]
+    cells = spark.createDataFrame([("['A'] and ['B']",), ("['A', 'B']",)], "c string").select(parse_list_cell("c")).collect()
+    assert [r[0] for r in cells] == [None, ["A", "B"]]

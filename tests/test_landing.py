@@ -42,3 +42,14 @@ def test_runs_resume_without_loss_or_repeats(spark, scratch):
     assert sorted(r[:2] for r in rows(store)) == sorted(
         (r["response_id"], r["position"]) for r in track_hits(df).collect()
     )
+
+
+def test_more_rows_of_a_day_already_run_are_taken(spark, scratch):
+    df = landed(spark)
+    store = ParquetStore(spark, scratch)
+    noon = df.filter("response_id = 1")
+    landing.extract_landed_tracks(store, noon)
+    evening = responses(spark, [(1, "track", 200, page("track", [TRACKS[0]]), 0), (9, "track", 200, page("track", [TRACKS[1]]), 0)])
+    landing.extract_landed_tracks(store, evening)
+    landing.extract_landed_tracks(store, evening)
+    assert rows(store) == [(1, 0, "2026-01-01"), (9, 0, "2026-01-01")]

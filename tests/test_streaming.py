@@ -82,3 +82,21 @@ def test_a_batch_split_over_arrivals_is_applied_as_one_unit(spark, scratch):
         assert sorted(map(tuple, split.read(name).drop(*drop).collect()), key=str) == sorted(
             map(tuple, whole.read(name).drop(*drop).collect()), key=str
         ), name
+
+
+def test_star_stream_does_not_depend_on_the_files(spark, scratch):
+    def loaded(name, files, per_trigger):
+        store = ParquetStore(spark, f"{scratch}/{name}")
+        artist_star.seed_store(
+            store,
+            spark.createDataFrame([], "genre_id bigint, genres string, loaded_at timestamp_ntz"),
+            spark.createDataFrame([], "artist_id string, artist_name string, loaded_at timestamp_ntz"),
+            spark.createDataFrame([], "artist_id string, popularity int, genre_id bigint, loaded_at timestamp_ntz"),
+        )
+        for rows in files:
+            exports(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}-landing")
+        return sorted(map(tuple, run_star_stream(store, f"{scratch}/{name}-landing", f"{scratch}/{name}-ckpt", per_trigger).collect()), key=str)
+
+    everything = BATCH_1 + BATCH_2
+    whole = loaded("whole", [everything], 1)
+    assert whole == loaded("single", [[row] for row in reversed(everything)], 2)
