@@ -3,8 +3,8 @@
 A line counts as the set of its lower-case words. Two lines match when the Jaccard similarity of their
 sets reaches a threshold, and of matching lines only the first (by document, then by place) stays.
 
-Words are ordered by rarity. Matching sets then share two words among their first few, the *prefix*,
-so only lines with two common prefix words are compared; the length filter drops pairs of too different
+Words are ordered by rarity. Matching sets then share two words or more among their first few, the
+*prefix*, so only lines with enough common prefix words are compared; the length filter drops pairs of too different
 size, the positional filter those whose remaining words cannot reach the needed overlap, and a bitmap
 of 64 word parities most others. What is left is verified on the full sets. Only DataFrame functions
 are used.
@@ -47,6 +47,12 @@ def _rarity(texts: DataFrame) -> list[int]:
     return places
 
 
+def _shared(size: Column) -> Column:
+    """Prefix words that matching sets have in common at least, given the smaller size: two, and more
+    for long lines, whose prefixes are made longer by as many."""
+    return F.lit(2) + F.floor(size / 40).cast("int")
+
+
 def _parities(words: Column) -> Column:
     """64 bits; each tells whether the number of words with that hash is odd."""
     bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
@@ -78,7 +84,7 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, least_words: in
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "body"))
     words = F.sort_array(F.array_distinct(F.transform(F.array_remove(_words(F.col("body")), ""), by_rarity)))
     sets = lines.select("doc_id", "line", F.explode(F.array(words)).alias("words"))  # a generator, so the filter below computes nothing again
-    prefix = F.size("words") - F.ceil(F.size("words") * threshold - 1e-9).cast("int") + 2
+    prefix = F.size("words") - F.ceil(F.size("words") * threshold - 1e-9).cast("int") + _shared(F.size("words"))
     starts = sets.where(F.size("words") >= least_words).select(
         "doc_id", "line", F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b")).alias("set"),
         F.size("words").alias("size"), _parities(F.col("words")).alias("bits"), F.slice("words", F.lit(1), prefix).alias("prefix"),
@@ -99,14 +105,14 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, least_words: in
     long_words = spark.read.parquet(f"{folder}/long").select("word")
 
     # Of a matching pair the smaller set shares a word within a still shorter prefix (Xiao et al. 2008).
-    index = lists.where(F.col("at") <= 1 + F.col("size") - F.ceil(F.col("size") * (2 * threshold / (1 + threshold)) - 1e-9))
+    index = lists.where(F.col("at") < _shared(F.col("size")) + F.col("size") - F.ceil(F.col("size") * (2 * threshold / (1 + threshold)) - 1e-9))
 
     def candidates(probes: DataFrame, index: DataFrame) -> DataFrame:
         b, a = probes.alias("b"), index.alias("a")
         smaller = (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & _earlier("a", "b"))
         near = b.join(a, (F.col("a.word") == F.col("b.word")) & _may_match("a", "b", threshold) & smaller)
         ordered = F.when(_earlier("a", "b"), F.struct(*_pair("a", "b"))).otherwise(F.struct(*[c.alias(n) for c, n in zip(_pair("b", "a"), _PAIR)]))
-        return near.select(ordered.alias("pair")).select("pair.*").groupBy(_PAIR).count().where("count > 1").drop("count")
+        return near.select(ordered.alias("pair"), _shared(F.col("a.size")).alias("shared")).select("pair.*", "shared").groupBy(*_PAIR, "shared").count().where("count >= shared").drop("count", "shared")
 
     crowded = lists.join(long_words, "word")
     first = crowded.groupBy("word").agg(F.min(F.struct("doc_id", "line", "size", "bits", "at")).alias("a"))
@@ -131,12 +137,13 @@ def _earlier(a: str, b: str) -> Column:
 
 
 def _may_match(a: str, b: str, threshold: float) -> Column:
-    """The length, positional and bitmap filters. Enough words can follow the first or second common
-    one on both sides, and the parity bits that differ, each of which takes a word that only one set has, are few."""
+    """The length, positional and bitmap filters. Enough words can follow the last common prefix word
+    that counts, on both sides, and the parity bits that differ, each of which takes a word that only one set has, are few."""
     left = F.least(F.col(f"{a}.size") - F.col(f"{a}.at"), F.col(f"{b}.size") - F.col(f"{b}.at"))
+    shared = _shared(F.least(F.col(f"{a}.size"), F.col(f"{b}.size")))
     both = F.col(f"{a}.size") + F.col(f"{b}.size")
     apart = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
-    return (apart * (1 + threshold) <= both * (1 - threshold) + 1e-6) & ((left + 1) * (1 + threshold) >= both * threshold - 1e-6)
+    return (apart * (1 + threshold) <= both * (1 - threshold) + 1e-6) & ((left + shared - 1) * (1 + threshold) >= both * threshold - 1e-6)
 
 
 def _among_open(open_lines: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
