@@ -87,7 +87,7 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, least_words: in
     prefix = F.size("words") - F.ceil(F.size("words") * threshold - 1e-9).cast("int") + _shared(F.size("words"))
     starts = sets.where(F.size("words") >= least_words).select(
         "doc_id", "line", F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b")).alias("set"),
-        F.size("words").alias("size"), _parities(F.col("words")).alias("bits"), F.slice("words", F.lit(1), prefix).alias("prefix"),
+        F.size("words").alias("size"), _parities(F.col("words")).alias("bits"), F.transform(F.slice("words", F.lit(1), prefix), lambda word: F.hash(word)).alias("prefix"),
     )
     starts.write.parquet(f"{folder}/starts")
     starts = spark.read.parquet(f"{folder}/starts")
