@@ -118,10 +118,10 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, least_words: in
     first = crowded.groupBy("word").agg(F.min(F.struct("doc_id", "line", "size", "bits", "at")).alias("a"))
     with_first = crowded.alias("b").join(first, "word").where(_may_match("a", "b", threshold) & _earlier("a", "b")).select(*_pair("a", "b"))
     found = candidates(lists.join(long_words, "word", "left_anti"), index).unionByName(with_first)
-    _verified(texts, found, threshold, f"{folder}/pairs").write.parquet(f"{folder}/found")
+    _matched(texts, found, threshold, f"{folder}/near").write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     open_lines = crowded.join(found, crowded["doc_id"].eqNullSafe(found["doc_id"]) & (crowded["line"] == found["line"]), "left_anti")
-    return copies.unionByName(found).unionByName(_verified(texts, _among_open(open_lines, crowded, threshold), threshold, f"{folder}/more")).distinct()
+    return copies.unionByName(found).unionByName(_matched(texts, _among_open(open_lines, crowded, threshold), threshold, f"{folder}/more")).distinct()
 
 
 _PAIR = ["a_doc_id", "a_line", "b_doc_id", "b_line"]
@@ -157,14 +157,25 @@ def _lines_at(numbers: str) -> Column:
     return F.filter(F.split("text", "\n"), lambda _, n: F.array_contains(numbers, n))
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, threshold: float, path: str) -> DataFrame:
-    """The later lines of the pairs that match. Pairs are stored first; their number then decides
-    whether the wanted line numbers go to the texts or both are shuffled."""
-    pairs.distinct().write.parquet(path)
-    pairs = texts.sparkSession.read.parquet(path)
+def _matched(texts: DataFrame, pairs: DataFrame, threshold: float, path: str) -> DataFrame:
+    """The later lines that match an earlier one. One match settles a line, so each is first compared
+    with its earliest candidate, and with the others only if that fails."""
+    spark = texts.sparkSession
+    pairs.distinct().write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    earliest = pairs.groupBy("b_doc_id", "b_line").agg(F.min(F.struct("a_doc_id", "a_line")).alias("a"))
+    _verified(texts, earliest.select("a.*", "b_doc_id", "b_line"), threshold).write.parquet(f"{path}/settled")
+    settled = spark.read.parquet(f"{path}/settled")
+    same = F.col("b_doc_id").eqNullSafe(F.col("doc_id")) & (F.col("b_line") == F.col("line"))
+    return settled.unionByName(_verified(texts, pairs.join(settled, same, "left_anti"), threshold))
+
+
+def _verified(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """The later lines of the pairs that match. The number of documents they lie in decides whether
+    the wanted line numbers are sent to the texts or both are shuffled."""
     wanted = pairs.select(F.col("a_doc_id").alias("id"), F.col("a_line").alias("n")).unionByName(pairs.select(F.col("b_doc_id").alias("id"), F.col("b_line").alias("n")))
     wanted = wanted.groupBy("id").agg(F.sort_array(F.collect_set("n")).alias("numbers"))
-    if pairs.count() <= _MOST_SENT:
+    if wanted.count() <= _MOST_SENT:
         wanted = F.broadcast(wanted)
     sets = (
         texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
