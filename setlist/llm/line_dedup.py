@@ -3,65 +3,185 @@
 A line counts as the set of its lower-case words. Two lines match when the Jaccard similarity of their
 sets reaches a threshold, and of matching lines only the first (by document, then by place) stays.
 
-Words are ordered by rarity. Matching sets then share two words or more among their first few, the
-*prefix*, so only lines with enough common prefix words are compared; the length filter drops pairs of too different
-size, the positional filter those whose remaining words cannot reach the needed overlap, and a bitmap
-of 64 word parities most others. What is left is verified on the full sets. Only DataFrame functions
-are used.
-
-A word that very many lines share is handled in two steps, so that a line with thousands of variants
-does not produce all pairs: one such word is enough there, each line is first compared with the earliest line of the word's list, and
-only lines without a match by then with the others.
+1. **Rarity.** Word hashes are counted over all texts in a table of fixed size, which orders the words.
+   The order only decides how many pairs are looked at, so shared places in the table do no harm.
+2. **Prefixes.** Matching sets share a word among their few rarest, the *prefix*. Lines with equal sets
+   are settled at once; the prefix words of the others go to lists, one for each word.
+3. **Candidates.** Within a list, the length filter drops pairs of too different size, the positional
+   filter those whose remaining words cannot reach the needed overlap, and a bitmap of 64 word parities
+   most others. One match settles a line, so each first meets the earliest candidates of each list only.
+4. **Verification** compares the words of both lines. Lines without a match that had further candidates
+   then meet all of them.
+
+The lists of very common words could outgrow a task. Their lines meet the first line of the list, and
+those still without a match are joined with the whole list by Spark, which splits it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from setlist.llm.words import mix, slices, word_hashes
 from setlist.session import work_folder
 
-_BUCKETS = 1 << 16
-_LONG = 256  # lists beyond this length are handled in two steps
+_PART = 1 << 16  # places of the rarity table that are summed together
+_PARTS = 64
+_COMMON = 20_000  # words counted more often have lists that Spark joins
+_LIST_WORDS = 400_000  # prefix words that one task compares, on average
+_BLOCK = 256  # earlier lines of a list that are looked at in one go
+_TRIED = 2  # candidates of each list that a line meets first
 _MOST_SENT = 500_000  # documents whose line numbers may be broadcast
-
-
-def _words(text: Column) -> Column:
-    """Lower-case words, with empty ones between double spaces."""
-    return F.split(F.replace(F.replace(F.lower(text), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), " ")
-
-
-def _hashed_words(line: Column) -> Column:
-    """Distinct words of a line as 64-bit hashes."""
-    return F.array_distinct(F.transform(F.array_remove(_words(line), ""), lambda w: F.xxhash64(w)))
-
-
-def _rarity(texts: DataFrame) -> list[int]:
-    """The place of each hash bucket when buckets are ordered by their number of words, counted over
-    all texts. Its size is fixed, whatever the vocabulary."""
-    words = texts.select(F.explode(_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(_BUCKETS - 1).alias("bucket")).count().collect()
-    places = [0] * _BUCKETS
-    for place, row in enumerate(sorted(counts, key=lambda r: (r["count"], r["bucket"]))):
-        places[row["bucket"]] = place
-    return places
-
-
-def _shared(size: Column) -> Column:
-    """Prefix words that matching sets have in common at least, given the smaller size: two, and more
-    for long lines, whose prefixes are made longer by as many."""
-    return F.lit(2) + F.floor(size / 40).cast("int")
-
-
-def _parities(words: Column) -> Column:
-    """64 bits; each tells whether the number of words with that hash is odd."""
-    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
-
-
-def _needed(threshold: float, a: Column, b: Column) -> Column:
-    """Common words that sets of ``a`` and ``b`` words need."""
-    return F.ceil((a + b) * (threshold / (1 + threshold)) - 1e-9)
+_NO_ID = -(1 << 63)  # stands for a null doc_id, which comes first
+
+_PAIR = "a_doc_id long, a_line int, b_doc_id long, b_line int"
+
+
+def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All lines in lower case, the row of each and its number in the text."""
+    parts = pc.split_pattern(pc.utf8_lower(texts), "\n")
+    rows = pc.list_parent_indices(parts).to_numpy()
+    return parts.flatten(), rows, np.arange(len(rows)) - np.searchsorted(rows, rows)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of a task's texts by place in the rarity table."""
+    counts = np.zeros(_PARTS * _PART, np.int64)
+    for batch in batches:
+        for some in slices(batch, "text"):
+            words, _ = word_hashes(pc.utf8_lower(some.column("text")))
+            counts += np.bincount((words >> np.uint64(42)).astype(np.int64), minlength=len(counts))
+    for part, own in enumerate(counts.reshape(_PARTS, _PART)):
+        at = np.flatnonzero(own)
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "places": [at.astype(np.uint16).tobytes()], "counts": [own[at].astype(np.uint32).tobytes()]})
+
+
+def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rarity classes of each part of the table: 0 for a single word, then eight for each doubling."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            total = totals.setdefault(row["part"], np.zeros(_PART, np.int64))
+            total[np.frombuffer(row["places"], np.uint16)] += np.frombuffer(row["counts"], np.uint32)
+    for part, total in totals.items():
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "classes": [_rarity_class(total).tobytes()]})
+
+
+def _rarity_class(count: np.ndarray) -> np.ndarray:
+    return np.where(count > 1, np.minimum(8 * np.log2(np.maximum(count, 1)), 255), 0).astype(np.uint8)
+
+
+def _rarity(texts: DataFrame) -> np.ndarray:
+    """The rarity class of every place of the table, counted over all texts."""
+    counted = texts.select("text").mapInArrow(_count, "part int, places binary, counts binary")
+    classes = np.zeros((_PARTS, _PART), np.uint8)
+    for row in counted.repartition(8, "part").mapInArrow(_sum, "part int, classes binary").collect():
+        classes[row["part"]] = np.frombuffer(row["classes"], np.uint8)
+    return classes.ravel()
+
+
+def _word_sets(lines: pa.Array, rarity: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct words of every line, rarest first, and the index of their line. The upper eight bits
+    of a word are its rarity class, the others its hash."""
+    words, starts = word_hashes(lines)
+    owner = np.repeat(np.arange(len(lines), dtype=np.uint16 if len(lines) <= 1 << 16 else np.int64), np.diff(starts))
+    ranked = words >> np.uint64(8)
+    if rarity is not None:
+        ranked |= rarity[(words >> np.uint64(42)).astype(np.int64)].astype(np.uint64) << np.uint64(56)
+    order = np.argsort(ranked)
+    order = order[np.argsort(owner[order], kind="stable")]
+    ranked, owner = ranked[order], owner[order].astype(np.int64)
+    new = np.ones(len(ranked), bool)
+    new[1:] = (ranked[1:] != ranked[:-1]) | (owner[1:] != owner[:-1])
+    return ranked[new], owner[new]
+
+
+def _prefixes(rarity, threshold: float, least_words: int):
+    """For each line with enough words: two hashes of its set, its size, its word parities, and its
+    prefix words with their places. Words that occur once in all texts are left out of the prefix."""
+    common = int(_rarity_class(np.array([_COMMON]))[0])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in slices(batch, "text"):
+                lines, rows, numbers = _lines(some.column("text"))
+                words, owner = _word_sets(lines, rarity.value)
+                sizes = np.bincount(owner, minlength=len(lines))
+                kept = sizes[owner] >= least_words
+                words, owner = words[kept], owner[kept]
+                if not len(words):
+                    continue
+                own = np.flatnonzero(sizes >= max(least_words, 1))
+                starts = np.searchsorted(owner, own)
+                size = sizes[own]
+                at = np.arange(len(owner)) - np.repeat(starts, size)
+                kind = (words >> np.uint64(56)).astype(np.int64)
+                first = (at < np.repeat(size - np.ceil(size * threshold - 1e-9).astype(np.int64) + 1, size)) & (kind > 0)
+                cuts = np.concatenate([[0], np.cumsum(np.add.reduceat(first.astype(np.int64), starts))])
+                word = (words[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+                packed = at[first] << 33 | (kind[first] >= common).astype(np.int64) << 32 | word
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": some.column("doc_id").take(pa.array(rows[own])),
+                    "line": pa.array(numbers[own], pa.int32()),
+                    "set_a": np.add.reduceat(mix(words), starts).view(np.int64),
+                    "set_b": np.add.reduceat(mix(words ^ np.uint64(0x5555555555555555)), starts).view(np.int64),
+                    "size": pa.array(size, pa.int32()),
+                    "bits": np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), starts).view(np.int64),
+                    "prefix": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(packed)),
+                })
+
+    return run
+
+
+def _first_candidates(threshold: float):
+    """For the lists of a task: the earliest candidates of each line, as pairs, and a row without
+    ``a`` for each line and word with more of them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        entries = pa.Table.from_batches(batches)
+        word, doc, line, size, at, bits = (entries.column(c).to_numpy() for c in ("word", "doc_id", "line", "size", "at", "bits"))
+        order = np.lexsort((line, doc, word))
+        word, doc, line, size, at, bits = (x[order] for x in (word, doc, line, size, at, bits))
+        begin = np.searchsorted(word, word)
+        place = np.arange(len(word)) - begin
+        seen = np.zeros(len(word), np.int64)
+        waiting, low = np.arange(len(word)), 0
+
+        def rows(a: np.ndarray | None, b: np.ndarray) -> pa.RecordBatch:
+            none = pa.nulls(len(b), pa.int64())
+            return pa.RecordBatch.from_arrays(
+                [none if a is None else pa.array(doc[a]), none.cast(pa.int32()) if a is None else pa.array(line[a], pa.int32()),
+                 pa.array(doc[b]), pa.array(line[b], pa.int32()), pa.array(word[b]) if a is None else none],
+                ["a_doc_id", "a_line", "b_doc_id", "b_line", "word"],
+            )
+
+        while len(waiting := waiting[(place[waiting] > low) & (seen[waiting] <= _TRIED)]):
+            for some in np.array_split(waiting, -(-len(waiting) // (1 << 14))):
+                earlier = np.minimum(place[some] - low, _BLOCK)
+                b = np.repeat(some, earlier)
+                a = begin[b] + low + np.arange(len(b)) - np.repeat(np.cumsum(earlier) - earlier, earlier)
+                both = size[a] + size[b]
+                left = np.minimum(size[a] - at[a], size[b] - at[b])
+                good = left * (1 + threshold) >= both * threshold - 1e-6
+                good &= np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)) * (1 + threshold) <= both * (1 - threshold) + 1e-6
+                good &= (doc[a] != doc[b]) | (line[a] != line[b])
+                a, b = a[good], b[good]
+                nth = seen[b] + np.arange(len(b)) - np.searchsorted(b, b)
+                lines, found = np.unique(b, return_counts=True)
+                seen[lines] += found
+                yield rows(a[nth < _TRIED], b[nth < _TRIED])
+            low += _BLOCK
+        yield rows(None, np.flatnonzero(seen > _TRIED))
+
+    return run
 
 
 def repeated_lines(documents: DataFrame, threshold: float = 0.8, least_words: int = 5) -> DataFrame:
@@ -69,127 +189,116 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, least_words: in
 
     Lines with fewer than ``least_words`` distinct words, blank ones included, are never reported:
     headings and list marks repeat in sound texts. Null texts have no lines. Rows that repeat a doc_id
-    are one document whose lines share numbers; a null doc_id comes first.
+    are one document whose lines share numbers; a null doc_id comes first. ``documents`` must give the
+    same rows when read again, as stored tables do.
     """
     spark = documents.sparkSession
     folder = work_folder(spark, "lines")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    places = F.split(F.lit(",".join(map(str, _rarity(texts)))), ",").cast("array<int>")  # folds into one constant
-
-    def by_rarity(word: Column) -> Column:
-        """The bucket's place, then the rest of the hash: sorts by rarity and still names the word."""
-        place = F.get(places, F.xxhash64(word).bitwiseAND(_BUCKETS - 1).cast("int")).cast("long")
-        return F.shiftleft(place, 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 32))
-
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "body"))
-    words = F.sort_array(F.array_distinct(F.transform(F.array_remove(_words(F.col("body")), ""), by_rarity)))
-    sets = lines.select("doc_id", "line", F.explode(F.array(words)).alias("words"))  # a generator, so the filter below computes nothing again
-    prefix = F.size("words") - F.ceil(F.size("words") * threshold - 1e-9).cast("int") + _shared(F.size("words"))
-    starts = sets.where(F.size("words") >= least_words).select(
-        "doc_id", "line", F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b")).alias("set"),
-        F.size("words").alias("size"), _parities(F.col("words")).alias("bits"), F.transform(F.slice("words", F.lit(1), prefix), lambda word: F.hash(word)).alias("prefix"),
-    )
-    starts.write.parquet(f"{folder}/starts")
+    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rarity = spark.sparkContext.broadcast(_rarity(texts))
+
+    schema = "doc_id long, line int, set_a long, set_b long, size int, bits long, prefix array<long>"
+    texts.mapInArrow(_prefixes(rarity, threshold, least_words), schema).write.parquet(f"{folder}/starts")
     starts = spark.read.parquet(f"{folder}/starts")
 
     # Lines with equal sets: all but the first go at once, so only different sets are compared.
-    first = starts.groupBy("set").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    is_first = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.line") == F.col("line"))
-    copies = starts.select("set", "doc_id", "line").join(first, "set").where(~is_first).select("doc_id", "line")
-    copies.write.parquet(f"{folder}/copies")
-    copies = spark.read.parquet(f"{folder}/copies")
-    starts.join(first, "set").where(is_first).select("doc_id", "line", "size", "bits", F.posexplode("prefix").alias("at", "word")).write.parquet(f"{folder}/lists")
-    lists = spark.read.parquet(f"{folder}/lists")
-
-    lists.groupBy("word").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > _LONG).write.parquet(f"{folder}/long")
-    long_words = spark.read.parquet(f"{folder}/long").select("word")
-
-    # Of a matching pair the smaller set shares a word within a still shorter prefix (Xiao et al. 2008).
-    index = lists.where(F.col("at") < _shared(F.col("size")) + F.col("size") - F.ceil(F.col("size") * (2 * threshold / (1 + threshold)) - 1e-9))
-
-    def candidates(probes: DataFrame, index: DataFrame) -> DataFrame:
-        b, a = probes.alias("b"), index.alias("a")
-        smaller = (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & _earlier("a", "b"))
-        near = b.join(a, (F.col("a.word") == F.col("b.word")) & _may_match("a", "b", threshold) & smaller)
-        ordered = F.when(_earlier("a", "b"), F.struct(*_pair("a", "b"))).otherwise(F.struct(*[c.alias(n) for c, n in zip(_pair("b", "a"), _PAIR)]))
-        return near.select(ordered.alias("pair"), _shared(F.col("a.size")).alias("shared")).select("pair.*", "shared").groupBy(*_PAIR, "shared").count().where("count >= shared").drop("count", "shared")
-
-    crowded = lists.join(long_words, "word")
-    first = crowded.groupBy("word").agg(F.min(F.struct("doc_id", "line", "size", "bits", "at")).alias("a"))
-    with_first = crowded.alias("b").join(first, "word").where(_may_match("a", "b", threshold) & _earlier("a", "b")).select(*_pair("a", "b"))
-    found = candidates(lists.join(long_words, "word", "left_anti"), index).unionByName(with_first)
-    _matched(texts, found, threshold, f"{folder}/near").write.parquet(f"{folder}/found")
+    line = F.struct("doc_id", "line", "size", "bits", "prefix")
+    starts.groupBy("set_a", "set_b").agg(F.min(line).alias("first")).select("set_a", "set_b", "first.*").write.parquet(f"{folder}/different")
+    different = spark.read.parquet(f"{folder}/different")
+    first = different.select("set_a", "set_b", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"))
+    copies = starts.join(first, ["set_a", "set_b"]).where("doc_id != first_doc OR line != first_line").select("doc_id", "line")
+
+    packed = F.col("packed")
+    entries = different.select("doc_id", "line", "size", "bits", F.explode("prefix").alias("packed")).select(
+        packed.bitwiseAND(0xFFFFFFFF).alias("word"), "doc_id", "line", "size", F.shiftright(packed, 33).cast("int").alias("at"), "bits",
+        (packed.bitwiseAND(1 << 32) != 0).alias("common"),
+    )
+    tasks = -(-(different.agg(F.sum(F.size("prefix"))).first()[0] or 0) // _LIST_WORDS) or 1
+    listed = entries.where("NOT common").drop("common").repartition(tasks, "word").mapInArrow(_first_candidates(threshold), f"{_PAIR}, word long")
+    crowded = entries.where("common")
+    heads = crowded.groupBy("word").agg(F.min(F.struct("doc_id", "line", "size", "bits", "at")).alias("a"))
+    with_head = crowded.alias("b").join(heads, "word").where(_may_match("a", "b", threshold)).select(*_pair("a", "b"), F.lit(None).cast("long").alias("word"))
+    no_a = [F.lit(None).cast("long").alias("a_doc_id"), F.lit(None).cast("int").alias("a_line")]
+    unread = crowded.select(*no_a, F.col("doc_id").alias("b_doc_id"), F.col("line").alias("b_line"), "word")
+    listed.unionByName(with_head).unionByName(unread).write.parquet(f"{folder}/candidates")
+    candidates = spark.read.parquet(f"{folder}/candidates")
+
+    pairs = candidates.where("word IS NULL").drop("word").distinct()
+    _verified(texts, pairs, threshold, f"{folder}/tried").write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
-    open_lines = crowded.join(found, crowded["doc_id"].eqNullSafe(found["doc_id"]) & (crowded["line"] == found["line"]), "left_anti")
-    return copies.unionByName(found).unionByName(_matched(texts, _among_open(open_lines, crowded, threshold), threshold, f"{folder}/more")).distinct()
-
 
-_PAIR = ["a_doc_id", "a_line", "b_doc_id", "b_line"]
+    # Lines that met only some of their candidates, without a match: now all of them.
+    waiting = candidates.where("word IS NOT NULL").select(F.col("b_doc_id").alias("doc_id"), F.col("b_line").alias("line"), "word")
+    waiting = waiting.join(found, ["doc_id", "line"], "left_anti")
+    probes = entries.join(waiting, ["doc_id", "line", "word"], "left_semi")
+    rest = probes.alias("b").join(entries.alias("a"), (F.col("a.word") == F.col("b.word")) & _may_match("a", "b", threshold)).select(*_pair("a", "b")).distinct()
+    more = _verified(texts, rest, threshold, f"{folder}/rest")
+    every = copies.unionByName(found).unionByName(more).distinct()
+    return every.select(F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")).alias("doc_id"), "line")
 
 
 def _pair(a: str, b: str) -> list[Column]:
-    return [F.col(f"{side}.{name}").alias(column) for (side, name), column in zip([(a, "doc_id"), (a, "line"), (b, "doc_id"), (b, "line")], _PAIR)]
-
-
-def _earlier(a: str, b: str) -> Column:
-    doc_a, doc_b = F.coalesce(F.col(f"{a}.doc_id"), F.lit(-(1 << 63))), F.coalesce(F.col(f"{b}.doc_id"), F.lit(-(1 << 63)))
-    return (doc_a < doc_b) | ((doc_a == doc_b) & (F.col(f"{a}.line") < F.col(f"{b}.line")))
+    return [F.col(f"{side}.{name}").alias(f"{as_}_{name}") for side, as_ in ((a, "a"), (b, "b")) for name in ("doc_id", "line")]
 
 
 def _may_match(a: str, b: str, threshold: float) -> Column:
-    """The length, positional and bitmap filters. Enough words can follow the last common prefix word
-    that counts, on both sides, and the parity bits that differ, each of which takes a word that only one set has, are few."""
+    """Whether ``a`` comes first and passes the length, positional and bitmap filters. Of the common
+    prefix words, the first has enough words after it on both sides."""
     left = F.least(F.col(f"{a}.size") - F.col(f"{a}.at"), F.col(f"{b}.size") - F.col(f"{b}.at"))
-    shared = _shared(F.least(F.col(f"{a}.size"), F.col(f"{b}.size")))
     both = F.col(f"{a}.size") + F.col(f"{b}.size")
     apart = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
-    return (apart * (1 + threshold) <= both * (1 - threshold) + 1e-6) & ((left + shared - 1) * (1 + threshold) >= both * threshold - 1e-6)
-
-
-def _among_open(open_lines: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a line of a long list that has no match yet and an earlier line of that list."""
-    b, a = open_lines.alias("b"), crowded.alias("a")
-    return b.join(a, (F.col("a.word") == F.col("b.word")) & _may_match("a", "b", threshold) & _earlier("a", "b")).select(*_pair("a", "b"))
-
-
-def _lines_at(numbers: str) -> Column:
-    """The text's lines with these numbers."""
-    return F.filter(F.split("text", "\n"), lambda _, n: F.array_contains(numbers, n))
-
-
-def _matched(texts: DataFrame, pairs: DataFrame, threshold: float, path: str) -> DataFrame:
-    """The later lines that match an earlier one. One match settles a line, so each is first compared
-    with its earliest candidate, and with the others only if that fails."""
-    spark = texts.sparkSession
-    pairs.distinct().write.parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs")
-    earliest = pairs.groupBy("b_doc_id", "b_line").agg(F.min(F.struct("a_doc_id", "a_line")).alias("a"))
-    _verified(texts, earliest.select("a.*", "b_doc_id", "b_line"), threshold).write.parquet(f"{path}/settled")
-    settled = spark.read.parquet(f"{path}/settled")
-    same = F.col("b_doc_id").eqNullSafe(F.col("doc_id")) & (F.col("b_line") == F.col("line"))
-    return settled.unionByName(_verified(texts, pairs.join(settled, same, "left_anti"), threshold))
-
-
-def _verified(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    earlier = (F.col(f"{a}.doc_id") < F.col(f"{b}.doc_id")) | ((F.col(f"{a}.doc_id") == F.col(f"{b}.doc_id")) & (F.col(f"{a}.line") < F.col(f"{b}.line")))
+    return earlier & (left * (1 + threshold) >= both * threshold - 1e-6) & (apart * (1 + threshold) <= both * (1 - threshold) + 1e-6)
+
+
+def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each text whose numbers are asked for."""
+    for batch in batches:
+        for some in slices(batch, "text"):
+            lines, rows, _ = _lines(some.column("text"))
+            wanted = some.column("numbers")
+            row, number = pc.list_parent_indices(wanted).to_numpy(), wanted.flatten().to_numpy()
+            at = np.searchsorted(rows, row) + number
+            there = at < np.searchsorted(rows, row, "right")  # rows that repeat a doc_id can be shorter
+            yield pa.RecordBatch.from_arrays(
+                [some.column("doc_id").take(pa.array(row[there])), pa.array(number[there], pa.int32()), lines.take(pa.array(at[there]))], ["doc_id", "line", "body"]
+            )
+
+
+def _similar(threshold: float):
+    """The later lines of the pairs whose word sets are similar enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in slices(batch, "a_body"):
+                (a, of_a), (b, of_b) = _word_sets(some.column("a_body")), _word_sets(some.column("b_body"))
+                words, pair = np.concatenate([a, b]), np.concatenate([of_a, of_b])
+                order = np.lexsort((words, pair))
+                words, pair = words[order], pair[order]
+                same = (words[1:] == words[:-1]) & (pair[1:] == pair[:-1])
+                n = some.num_rows
+                common, both = np.bincount(pair[1:][same], minlength=n), np.bincount(pair, minlength=n)
+                yield some.select(["doc_id", "line"]).filter(pa.array(common >= (both - common) * threshold - 1e-9))
+
+    return run
+
+
+def _verified(texts: DataFrame, pairs: DataFrame, threshold: float, path: str) -> DataFrame:
     """The later lines of the pairs that match. The number of documents they lie in decides whether
     the wanted line numbers are sent to the texts or both are shuffled."""
-    wanted = pairs.select(F.col("a_doc_id").alias("id"), F.col("a_line").alias("n")).unionByName(pairs.select(F.col("b_doc_id").alias("id"), F.col("b_line").alias("n")))
-    wanted = wanted.groupBy("id").agg(F.sort_array(F.collect_set("n")).alias("numbers"))
+    spark = texts.sparkSession
+    pairs.write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    wanted = pairs.select(F.col("a_doc_id").alias("doc_id"), F.col("a_line").alias("n")).unionByName(pairs.select(F.col("b_doc_id").alias("doc_id"), F.col("b_line").alias("n")))
+    wanted = wanted.groupBy("doc_id").agg(F.collect_set("n").alias("numbers"))
     if wanted.count() <= _MOST_SENT:
         wanted = F.broadcast(wanted)
-    sets = (
-        texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
-        .select("id", F.explode(F.arrays_zip("numbers", _lines_at("numbers").alias("body"))).alias("line"))
-        .select("id", F.col("line.numbers").alias("n"), _hashed_words(F.col("line.body")).alias("words"))
-    )
-    a, b = sets.alias("a"), sets.alias("b")
-    common = F.size(F.array_intersect("a.words", "b.words"))
-    return (
-        pairs.join(a, F.col("a_doc_id").eqNullSafe(F.col("a.id")) & (F.col("a_line") == F.col("a.n")))
-        .join(b, F.col("b_doc_id").eqNullSafe(F.col("b.id")) & (F.col("b_line") == F.col("b.n")))
-        .where(common >= _needed(threshold, F.size("a.words"), F.size("b.words")))
-        .select(F.col("b_doc_id").alias("doc_id"), F.col("b_line").alias("line")).distinct()
-    )
+    texts.join(wanted, "doc_id").select("doc_id", "text", "numbers").mapInArrow(_wanted_lines, "doc_id long, line int, body string").write.parquet(f"{path}/lines")
+    lines = spark.read.parquet(f"{path}/lines")
+    a, b = (lines.select(*[F.col(c).alias(f"{side}_{c}") for c in lines.columns]) for side in "ab")
+    both = pairs.join(a, ["a_doc_id", "a_line"]).join(b, ["b_doc_id", "b_line"])
+    both = both.select(F.col("b_doc_id").alias("doc_id"), F.col("b_line").alias("line"), "a_body", "b_body")
+    return both.mapInArrow(_similar(threshold), "doc_id long, line int").distinct()
 
 
 def drop_repeated(documents: DataFrame, **options) -> DataFrame:
