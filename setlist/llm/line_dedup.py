@@ -8,8 +8,8 @@ sets reaches a threshold, and of matching lines only the first (by document, the
 2. **Prefixes.** Matching sets share a word among their few rarest, the *prefix*. Lines with equal sets
    are settled at once; the prefix words of the others go to lists, one for each word.
 3. **Candidates.** Within a list, the length filter drops pairs of too different size, the positional
-   filter those whose remaining words cannot reach the needed overlap, and a bitmap of 64 word parities
-   most others. One match settles a line, so each first meets the earliest candidates of each list only.
+   filter those whose remaining words cannot reach the needed overlap, and a bitmap of word parities (64,
+   for long lines 128) most others. One match settles a line, so each first meets the earliest candidates of each list only.
 4. **Verification** compares the words of both lines. Lines without a match that had further candidates
    then meet all of them.
 
@@ -35,8 +35,9 @@ _PARTS = 64
 _COMMON = 20_000  # words counted more often have lists that Spark joins
 _LIST_WORDS = 400_000  # prefix words that one task compares, on average
 _BLOCK = 256  # earlier lines of a list that are looked at in one go
+_LONG = 64  # lines with more words have 128 parities
 _TRIED = 2  # candidates of each list that a line meets first
-_MOST_SENT = 500_000  # documents whose line numbers may be broadcast
+_MOST_SENT = 500_000  # documents whose line numbers, or words, may be broadcast
 _NO_ID = -(1 << 63)  # stands for a null doc_id, which comes first
 
 _PAIR = "a_doc_id long, a_line int, b_doc_id long, b_line int"
@@ -103,7 +104,8 @@ def _word_sets(lines: pa.Array, rarity: np.ndarray | None = None) -> tuple[np.nd
 
 def _prefixes(rarity, threshold: float, least_words: int):
     """For each line with enough words: two hashes of its set, its size, its word parities, and its
-    prefix words with their places. Words that occur once in all texts are left out of the prefix."""
+    prefix words with their places. ``bits`` has the parities by six bits of the hash; ``upper`` those of
+    the words whose seventh bit is set, so that both together give 128 parities. Words that occur once in all texts are left out of the prefix."""
     common = int(_rarity_class(np.array([_COMMON]))[0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,13 +127,16 @@ def _prefixes(rarity, threshold: float, least_words: int):
                 cuts = np.concatenate([[0], np.cumsum(np.add.reduceat(first.astype(np.int64), starts))])
                 word = (words[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
                 packed = at[first] << 33 | (kind[first] >= common).astype(np.int64) << 32 | word
+                parity = np.uint64(1) << (words & np.uint64(63))
+                upper = np.bitwise_xor.reduceat(np.where(words & np.uint64(64), parity, np.uint64(0)), starts)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": some.column("doc_id").take(pa.array(rows[own])),
                     "line": pa.array(numbers[own], pa.int32()),
                     "set_a": np.add.reduceat(mix(words), starts).view(np.int64),
                     "set_b": np.add.reduceat(mix(words ^ np.uint64(0x5555555555555555)), starts).view(np.int64),
                     "size": pa.array(size, pa.int32()),
-                    "bits": np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), starts).view(np.int64),
+                    "bits": np.bitwise_xor.reduceat(parity, starts).view(np.int64),
+                    "upper": np.where(size > _LONG, upper, np.uint64(0)).view(np.int64),
                     "prefix": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(packed)),
                 })
 
@@ -147,9 +152,9 @@ def _first_candidates(threshold: float):
         if not batches:
             return
         entries = pa.Table.from_batches(batches)
-        word, doc, line, size, at, bits = (entries.column(c).to_numpy() for c in ("word", "doc_id", "line", "size", "at", "bits"))
+        word, doc, line, size, at, bits, upper = (entries.column(c).to_numpy() for c in ("word", "doc_id", "line", "size", "at", "bits", "upper"))
         order = np.lexsort((line, doc, word))
-        word, doc, line, size, at, bits = (x[order] for x in (word, doc, line, size, at, bits))
+        word, doc, line, size, at, bits, upper = (x[order] for x in (word, doc, line, size, at, bits, upper))
         begin = np.searchsorted(word, word)
         place = np.arange(len(word)) - begin
         seen = np.zeros(len(word), np.int64)
@@ -171,8 +176,11 @@ def _first_candidates(threshold: float):
                 both = size[a] + size[b]
                 left = np.minimum(size[a] - at[a], size[b] - at[b])
                 good = left * (1 + threshold) >= both * threshold - 1e-6
-                good &= np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)) * (1 + threshold) <= both * (1 - threshold) + 1e-6
                 good &= (doc[a] != doc[b]) | (line[a] != line[b])
+                a, b, both = a[good], b[good], both[good]
+                high = np.where(np.minimum(size[a], size[b]) > _LONG, upper[a] ^ upper[b], 0)
+                apart = np.bitwise_count((bits[a] ^ bits[b] ^ high).view(np.uint64)).astype(np.int64) + np.bitwise_count(high.view(np.uint64))
+                good = apart * (1 + threshold) <= both * (1 - threshold) + 1e-6
                 a, b = a[good], b[good]
                 nth = seen[b] + np.arange(len(b)) - np.searchsorted(b, b)
                 lines, found = np.unique(b, return_counts=True)
@@ -197,26 +205,26 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, least_words: in
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.col("text").cast("string").alias("text"))
     rarity = spark.sparkContext.broadcast(_rarity(texts))
 
-    schema = "doc_id long, line int, set_a long, set_b long, size int, bits long, prefix array<long>"
+    schema = "doc_id long, line int, set_a long, set_b long, size int, bits long, upper long, prefix array<long>"
     texts.mapInArrow(_prefixes(rarity, threshold, least_words), schema).write.parquet(f"{folder}/starts")
     starts = spark.read.parquet(f"{folder}/starts")
 
     # Lines with equal sets: all but the first go at once, so only different sets are compared.
-    line = F.struct("doc_id", "line", "size", "bits", "prefix")
+    line = F.struct("doc_id", "line", "size", "bits", "upper", "prefix")
     starts.groupBy("set_a", "set_b").agg(F.min(line).alias("first")).select("set_a", "set_b", "first.*").write.parquet(f"{folder}/different")
     different = spark.read.parquet(f"{folder}/different")
     first = different.select("set_a", "set_b", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"))
     copies = starts.join(first, ["set_a", "set_b"]).where("doc_id != first_doc OR line != first_line").select("doc_id", "line")
 
     packed = F.col("packed")
-    entries = different.select("doc_id", "line", "size", "bits", F.explode("prefix").alias("packed")).select(
-        packed.bitwiseAND(0xFFFFFFFF).alias("word"), "doc_id", "line", "size", F.shiftright(packed, 33).cast("int").alias("at"), "bits",
+    entries = different.select("doc_id", "line", "size", "bits", "upper", F.explode("prefix").alias("packed")).select(
+        packed.bitwiseAND(0xFFFFFFFF).alias("word"), "doc_id", "line", "size", F.shiftright(packed, 33).cast("int").alias("at"), "bits", "upper",
         (packed.bitwiseAND(1 << 32) != 0).alias("common"),
     )
     tasks = -(-(different.agg(F.sum(F.size("prefix"))).first()[0] or 0) // _LIST_WORDS) or 1
     listed = entries.where("NOT common").drop("common").repartition(tasks, "word").mapInArrow(_first_candidates(threshold), f"{_PAIR}, word long")
     crowded = entries.where("common")
-    heads = crowded.groupBy("word").agg(F.min(F.struct("doc_id", "line", "size", "bits", "at")).alias("a"))
+    heads = crowded.groupBy("word").agg(F.min(F.struct("doc_id", "line", "size", "bits", "upper", "at")).alias("a"))
     with_head = crowded.alias("b").join(heads, "word").where(_may_match("a", "b", threshold)).select(*_pair("a", "b"), F.lit(None).cast("long").alias("word"))
     no_a = [F.lit(None).cast("long").alias("a_doc_id"), F.lit(None).cast("int").alias("a_line")]
     unread = crowded.select(*no_a, F.col("doc_id").alias("b_doc_id"), F.col("line").alias("b_line"), "word")
@@ -229,7 +237,12 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, least_words: in
 
     # Lines that met only some of their candidates, without a match: now all of them.
     waiting = candidates.where("word IS NOT NULL").select(F.col("b_doc_id").alias("doc_id"), F.col("b_line").alias("line"), "word")
-    waiting = waiting.join(found, ["doc_id", "line"], "left_anti")
+    waiting.join(found, ["doc_id", "line"], "left_anti").write.parquet(f"{folder}/waiting")
+    waiting = spark.read.parquet(f"{folder}/waiting")
+    words = waiting.select("word").distinct()
+    if words.count() <= _MOST_SENT:
+        words = F.broadcast(words)
+    entries = entries.join(words, "word", "left_semi")
     probes = entries.join(waiting, ["doc_id", "line", "word"], "left_semi")
     rest = probes.alias("b").join(entries.alias("a"), (F.col("a.word") == F.col("b.word")) & _may_match("a", "b", threshold)).select(*_pair("a", "b")).distinct()
     more = _verified(texts, rest, threshold, f"{folder}/rest")
@@ -246,7 +259,9 @@ def _may_match(a: str, b: str, threshold: float) -> Column:
     prefix words, the first has enough words after it on both sides."""
     left = F.least(F.col(f"{a}.size") - F.col(f"{a}.at"), F.col(f"{b}.size") - F.col(f"{b}.at"))
     both = F.col(f"{a}.size") + F.col(f"{b}.size")
-    apart = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
+    long = F.least(F.col(f"{a}.size"), F.col(f"{b}.size")) > _LONG
+    high = F.when(long, F.col(f"{a}.upper").bitwiseXOR(F.col(f"{b}.upper"))).otherwise(0)
+    apart = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")).bitwiseXOR(high)) + F.bit_count(high)
     earlier = (F.col(f"{a}.doc_id") < F.col(f"{b}.doc_id")) | ((F.col(f"{a}.doc_id") == F.col(f"{b}.doc_id")) & (F.col(f"{a}.line") < F.col(f"{b}.line")))
     return earlier & (left * (1 + threshold) >= both * threshold - 1e-6) & (apart * (1 + threshold) <= both * (1 - threshold) + 1e-6)
 
