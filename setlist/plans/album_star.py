@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from setlist.operators import clean, joins, quality
 from setlist.operators.flatten import album_hits, artist_hits
 from setlist.operators.keys import dense_keys, max_key
-from setlist.plans import catalog_jobs
+from setlist.plans import catalog, catalog_jobs
 from setlist.plans.catalog import CLEAN_CTES
 from setlist.plans.extract import HITS_CTES
 from setlist.session import materialize, work_folder
@@ -243,6 +243,21 @@ def album_star_increment(spark: SparkSession, folder: str, root: str | None = No
     return store.read("fact").select(*FACT_COLUMNS, "landing_day")
 
 
+def genre_release_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Artists, albums and mean artist popularity for each single genre and release year. An artist
+    counts once in a group, with its greatest popularity; equal titles of two artists are two albums."""
+    genre = F.explode(F.array_distinct(F.array_remove(F.split("genres", ", "), "")))
+    rows = catalog.artist_album_extract(spark, folder).where(F.col("album_release_year").rlike(r"\A[0-9]{4}\z"))
+    albums = (
+        rows.select(genre.alias("genre"), F.col("album_release_year").cast("int").alias("release_year"), "artist_id", "album_name", "artist_popularity")
+        .groupBy("genre", "release_year", "artist_id", "album_name").agg(F.max("artist_popularity").alias("popularity"))
+    )
+    artists = albums.groupBy("genre", "release_year", "artist_id").agg(F.count(F.lit(1)).alias("albums"), F.max("popularity").alias("popularity"))
+    return artists.groupBy("genre", "release_year").agg(
+        F.count(F.lit(1)).alias("artists"), F.sum("albums").alias("albums"), F.avg("popularity").alias("avg_popularity")
+    )
+
+
 # ---------------------------------------------------------------- results stated in SQL
 # DuckDB SQL stating what the queries above return (tables registered as views).
 
@@ -310,3 +325,13 @@ SELECT artist_id, artist_popularity AS popularity, CAST(genre_id AS BIGINT) AS g
        min(day) AS landing_day
 FROM accepted JOIN genre_keys USING (genres) JOIN album_keys USING (album_name)
 GROUP BY ALL"""
+
+GENRE_RELEASE_REPORT_SQL = f"""WITH {EXTRACT_CTES},
+by_genre AS (SELECT DISTINCT unnest(string_split(genres, ', ')) AS genre, CAST(album_release_year AS INTEGER) AS release_year,
+                    artist_id, album_name, artist_popularity FROM accepted),
+popular AS (SELECT genre, release_year, avg(popularity) AS avg_popularity
+            FROM (SELECT genre, release_year, artist_id, max(artist_popularity) AS popularity FROM by_genre GROUP BY ALL)
+            GROUP BY ALL)
+SELECT genre, release_year, count(DISTINCT artist_id) AS artists, count(DISTINCT (artist_id, album_name)) AS albums,
+       any_value(avg_popularity) AS avg_popularity
+FROM by_genre JOIN popular USING (genre, release_year) WHERE genre <> '' GROUP BY genre, release_year"""

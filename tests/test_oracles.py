@@ -54,6 +54,7 @@ CASES = [
     (album_star.album_dimension_load, album_star.ALBUM_DIMENSION_LOAD_SQL),
     (album_star.album_fact_load, album_star.ALBUM_FACT_LOAD_SQL),
     (album_star.album_star_increment, album_star.ALBUM_STAR_INCREMENT_SQL),
+    (album_star.genre_release_report, album_star.GENRE_RELEASE_REPORT_SQL),
     (landing.late_response_increment, landing.LATE_RESPONSE_INCREMENT_SQL),
 ]
 
