@@ -5,16 +5,14 @@ their count: a pair of level ``q`` is inserted with each of the tags ``1 .. q``,
 after tag until one is missing (Talbot and Osborne 2007). The filter answers with the lower end of the
 level, so smoothed probabilities
 
-    ``P(w | h) = count(h, w) / count(h) + rest(h) * P(w)``
+    ``P(w | h) = PAIR_SHARE * count(h, w) / count(h) + (1 - PAIR_SHARE) * P(w)``
 
-add up to one at most; ``rest(h)`` is what the pairs stored for ``h`` leave, and ``P(w)`` the smoothed
-share of the word itself.
+add up to one at most; ``P(w)`` is the smoothed share of the word itself, and all there is for a word
+after one that training lacks.
 
-What is broadcast has a fixed bound. A pair is stored, and a word listed as a possible part of one, if
-it makes up at least ``RESOLUTION`` of all training tokens, the same rule at every size. No corpus has
-more than ``1 / RESOLUTION`` such words, nor needs more insertions than a small multiple of that.
-Counts that have no such bound, those of single words, reach the texts by a shuffle instead: blocks of
-documents ask for the words they hold.
+Every pair is stored, however rare, so the filter grows with the corpus and is never held in one place.
+It lies in segments, one per hash range of the pairs. Blocks of documents send the words and pairs they
+hold to the ranges by a shuffle and get counts and levels back.
 """
 
 from __future__ import annotations
@@ -28,8 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setlist.llm.words import count_words, mix, slices, word_hashes
+from setlist.session import work_folder
 
-RESOLUTION = 2.0**-22
+PAIR_SHARE = 0.6  # of a word's probability that its pair with the word before decides
 _STEP = 1.3  # ratio of neighbouring count levels
 _BITS, _PROBES = 12, 6  # per insertion
 _BLOCK = 8 << 20  # text bytes that are worked on together
@@ -42,90 +41,89 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, starts[1:], _END), starts + np.arange(len(starts))
 
 
+def neighbours(sequence: np.ndarray) -> np.ndarray:
+    """A hash of each token and the one before it. The first token follows an end."""
+    before = np.concatenate([[_END], sequence[:-1]])
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + sequence)
+
+
 def _by_range(keys: np.ndarray, ranges: int) -> np.ndarray:
     return ((mix(keys) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
-def _packed(keys: np.ndarray, counts: np.ndarray, ranges: int, block: int) -> pa.RecordBatch:
-    """One row per hash range with its keys, in their order, and counts."""
-    at = _by_range(keys, ranges)
+def _in_ranges(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts keys of a hash range together, and where each range starts in it."""
+    at = _by_range(keys, ranges).astype(np.uint16 if ranges <= 1 << 16 else np.int64)
     order = np.argsort(at, kind="stable")
-    cuts = np.searchsorted(at[order], np.arange(ranges + 1))
-    keys, counts = keys[order], counts[order].astype(np.int64)
-    used = np.flatnonzero(np.diff(cuts))
-    rows = [(int(k), block, keys[cuts[k] : cuts[k + 1]].tobytes(), counts[cuts[k] : cuts[k + 1]].tobytes()) for k in used]
-    types = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
-    columns = zip(*rows) if rows else [[]] * 4
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["range", "block", "keys", "counts"])
+    return order, np.searchsorted(at[order], np.arange(ranges + 1))
+
 
+_PACKED = "range long, block long, words binary, pairs binary, counts binary"
 
-_PACKED = "range long, block long, keys binary, counts binary"
+
+def _packed(words: np.ndarray, pairs: np.ndarray, counts: np.ndarray, of_pairs: bool, ranges: int, block: int) -> pa.RecordBatch:
+    """One row per hash range with its words and pairs, in their order, and the counts of either."""
+    (by_word, word_cuts), (by_pair, pair_cuts) = _in_ranges(words, ranges), _in_ranges(pairs, ranges)
+    counts = counts.astype(np.int64)[by_pair if of_pairs else by_word]
+    parts = [(words[by_word], word_cuts), (pairs[by_pair], pair_cuts), (counts, pair_cuts if of_pairs else word_cuts)]
+    used = np.flatnonzero(np.diff(word_cuts) + np.diff(pair_cuts))
+    columns = [pa.array([x[cuts[k] : cuts[k + 1]].tobytes() for k in used], pa.binary()) for x, cuts in parts]
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array([block] * len(used), pa.int64()), *columns], ["range", "block", "words", "pairs", "counts"])
 
 
 def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_py(), kind) for x in column]
+    return [np.frombuffer(x.as_py(), kind) for x in column] or [np.zeros(0, kind)]
 
 
-def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys of a range, their total counts, and the place of each packed key among them."""
-    keys, inverse = np.unique(np.concatenate(_unpacked(table.column("keys"), np.uint64)), return_inverse=True)
-    counts = np.concatenate(_unpacked(table.column("counts"), np.int64))
-    return keys, np.bincount(inverse, counts, len(keys)).astype(np.int64), inverse
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, their total counts, and the place of each given key among them."""
+    distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(inverse, np.concatenate(counts), len(distinct)).astype(np.int64), inverse
 
 
-@dataclass
-class PairFilter:
-    """A log-frequency Bloom filter in segments, one per hash range of the pairs."""
-
-    bits: np.ndarray
-    starts: np.ndarray  # first bit of each segment, and the end
-
-    @staticmethod
-    def levels(counts: np.ndarray, least: float) -> np.ndarray:
-        return 1 + np.floor(np.log(np.maximum(counts / least, 1)) / np.log(_STEP) + 1e-9).astype(np.int64)
-
-    @staticmethod
-    def places(pairs: np.ndarray, tag: np.ndarray | int, probe: int, size: np.ndarray | int) -> np.ndarray:
-        salt = np.atleast_1d(np.asarray(tag, np.uint64)) * np.uint64(0xD6E8FEB86659FD93) + np.array([probe + 1], np.uint64) * np.uint64(0xA0761D6478BD642F)
-        return (mix(pairs + salt) % np.asarray(size, np.uint64)).astype(np.int64)
-
-    @classmethod
-    def segment(cls, pairs: np.ndarray, levels: np.ndarray) -> bytes:
-        bits = np.zeros(-(-int(levels.sum()) * _BITS // 8) * 8, bool)
-        repeated = np.repeat(pairs, levels)
-        tags = np.arange(len(repeated)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
+def levels(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.floor(np.log(counts) / np.log(_STEP) + 1e-9).astype(np.int64)
+
+
+def _places(pairs: np.ndarray, tag: np.ndarray | int, probe: int, size: int) -> np.ndarray:
+    salt = np.atleast_1d(np.asarray(tag, np.uint64)) * np.uint64(0xD6E8FEB86659FD93) + np.array([probe + 1], np.uint64) * np.uint64(0xA0761D6478BD642F)
+    return (mix(pairs + salt) % np.uint64(size)).astype(np.int64)
+
+
+def segment(pairs: np.ndarray, level: np.ndarray) -> bytes:
+    """The log-frequency Bloom filter of one hash range."""
+    bits = np.zeros(-(-int(level.sum()) * _BITS // 8) * 8, bool)
+    repeated = np.repeat(pairs, level)
+    tags = np.arange(len(repeated)) - np.repeat(np.cumsum(level) - level, level) + 1
+    for probe in range(_PROBES):
+        bits[_places(repeated, tags, probe, len(bits))] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def stored_levels(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Level of each pair in a segment, 0 if it is not stored. Errors are upward and rare."""
+    found = np.zeros(len(pairs), np.uint8)
+    alive, tag = np.arange(len(pairs) if len(bits) else 0), 1
+    while len(alive):
         for probe in range(_PROBES):
-            bits[cls.places(repeated, tags, probe, len(bits))] = True
-        return np.packbits(bits, bitorder="little").tobytes()
-
-    def level(self, pairs: np.ndarray) -> np.ndarray:
-        """Level of each pair, 0 if it is not stored. Errors are upward and rare."""
-        found = np.zeros(len(pairs), np.int64)
-        segment = _by_range(pairs, len(self.starts) - 1)
-        start, size = self.starts[segment], self.starts[segment + 1] - self.starts[segment]
-        alive = np.flatnonzero(size > 0)
-        tag = 1
-        while len(alive):
-            for probe in range(_PROBES):
-                place = start[alive] + self.places(pairs[alive], tag, probe, size[alive])
-                alive = alive[self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0]
-            found[alive] = tag
-            tag += 1
-        return found
+            place = _places(pairs[alive], tag, probe, len(bits) * 8)
+            alive = alive[bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0]
+        found[alive] = tag
+        tag += 1
+    return found
 
 
 @dataclass
 class LanguageModel:
     tokens: int  # in training
     distinct: int
-    least: float  # count from which words and pairs are stored
-    words: np.ndarray  # stored words, ascending
-    rest: np.ndarray  # share of each stored word's followers that no stored pair covers
-    pairs: PairFilter
+    ranges: int  # hash ranges of the pairs
+    segments: DataFrame  # ``(range, bits)``
 
 
 def learn(texts: DataFrame) -> LanguageModel:
-    """Count the words and pairs of all rows of ``texts`` (column ``text``; null counts as empty)."""
+    """Count the words and pairs of all rows of ``texts`` (column ``text``; null counts as empty). The
+    filter is stored in the session's checkpoint folder."""
     texts = texts.select(F.col("text").cast("string"))
     spark = texts.sparkSession
 
@@ -135,67 +133,23 @@ def learn(texts: DataFrame) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([batch.column("text").nbytes])], ["n", "bytes"])
 
     total, size = texts.mapInArrow(sizes, "n long, bytes long").agg(F.sum("n"), F.sum("bytes")).first()
-    total, ranges = total or 0, -(-(size or 0) // _BLOCK) or 1
-    least = max(1.0, total * RESOLUTION)
+    ranges = -(-(size or 0) // _BLOCK) or 1
 
-    def count_single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", _BLOCK):
-                yield _packed(*np.unique(tokens(part.column("text"))[0], return_counts=True), ranges, 0)
-
-    def frequent(table: pa.Table) -> pa.Table:
-        keys, counts, _ = _summed(table)
-        kept = counts >= least
-        return pa.table({"distinct": [len(keys)], "keys": [keys[kept].tobytes()], "counts": [counts[kept].tobytes()]})
-
-    found = texts.mapInArrow(count_single, _PACKED).groupBy("range").applyInArrow(frequent, "distinct long, keys binary, counts binary").collect()
-    words = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r["keys"], np.uint64) for r in found)])
-    order = np.argsort(words)
-    counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r["counts"], np.int64) for r in found)])[order]
-    words = words[order]
-    known = spark.sparkContext.broadcast(words)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", _BLOCK):
-                pairs, _ = stored_pairs(tokens(part.column("text"))[0], known.value)
-                yield _packed(*np.unique(pairs, return_counts=True), ranges, 0)
+                sequence, _ = tokens(part.column("text"))
+                yield _packed(np.unique(sequence), *np.unique(neighbours(sequence), return_counts=True), True, ranges, 0)
 
     def build(table: pa.Table) -> pa.Table:
-        pairs, counts, _ = _summed(table)
-        pairs, counts = pairs[counts >= least], counts[counts >= least]
-        levels = PairFilter.levels(counts, least)
-        heads, inverse = np.unique(pairs >> np.uint64(32), return_inverse=True)
-        mass = np.bincount(inverse, least * _STEP ** (levels - 1.0), len(heads))
-        return pa.table({
-            "range": table.column("range")[:1], "bits": [PairFilter.segment(pairs, levels)],
-            "heads": [heads.astype(np.uint32).tobytes()], "mass": [mass.astype(np.float64).tobytes()],
-        })
-
-    built = texts.mapInArrow(count_pairs, _PACKED).groupBy("range").applyInArrow(build, "range long, bits binary, heads binary, mass binary").collect()
-    covered, segments = np.zeros(len(words)), [b""] * ranges
-    for row in built:
-        np.add.at(covered, np.frombuffer(row["heads"], np.uint32), np.frombuffer(row["mass"], np.float64))
-        segments[row["range"]] = row["bits"]
-    starts = np.concatenate([[0], np.cumsum([len(s) * 8 for s in segments])]).astype(np.int64)
-    rest = np.maximum(1 - covered / np.maximum(counts, 1), 1e-3)
-    return LanguageModel(total, sum(r["distinct"] for r in found), least, words, rest, PairFilter(np.frombuffer(b"".join(segments), np.uint8), starts))
-
-
-def stored_pairs(sequence: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of neighbours that are both in ``words``, each as one number made of their places there,
-    and the places of their second halves in ``sequence``. The first token follows an end."""
-    own, inverse = np.unique(sequence, return_inverse=True)
-    if not len(words) or not len(own):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    at = np.minimum(np.searchsorted(words, own), len(words) - 1)
-    place = np.where(words[at] == own, at, -1)
-    end = int(np.searchsorted(words, _END))
-    end = end if end < len(words) and words[end] == _END else -1
-    second = place[inverse]
-    first = np.concatenate([[end], second[:-1]])
-    both = np.flatnonzero((first >= 0) & (second >= 0))
-    return first[both].astype(np.uint64) << np.uint64(32) | second[both].astype(np.uint64), both
+        words = np.unique(np.concatenate(_unpacked(table.column("words"), np.uint64)))
+        pairs, counts, _ = _summed(_unpacked(table.column("pairs"), np.uint64), _unpacked(table.column("counts"), np.int64))
+        return pa.table({"range": table.column("range")[:1], "distinct": [len(words)], "bits": pa.array([segment(pairs, levels(counts))], pa.binary())})
+
+    folder = work_folder(spark, "word-pairs")
+    texts.mapInArrow(count, _PACKED).groupBy("range").applyInArrow(build, "range long, distinct long, bits binary").write.parquet(folder)
+    built = spark.read.parquet(folder)
+    return LanguageModel(total or 0, built.agg(F.sum("distinct")).first()[0] or 0, ranges, built.select("range", "bits"))
 
 
 def score(documents: DataFrame, model: LanguageModel, learned_from: Column) -> DataFrame:
@@ -205,48 +159,51 @@ def score(documents: DataFrame, model: LanguageModel, learned_from: Column) -> D
     counts with 0.1 added to each; ``score`` is the pair model. ``learned_from`` says which rows the
     model was fitted on. Null texts are empty; repeated rows give repeated results.
     """
-    known = documents.sparkSession.sparkContext.broadcast(model)
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learned_from, F.lit(False)).alias("learned"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = -(-size // _BLOCK) or 1
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(ranges)))
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(-(-size // _BLOCK) or 1)))
+    # Many more documents than the model was learned from: several parts of a range share its segment.
+    parts = max(1, size // _BLOCK // model.ranges)
+    ranges, total, distinct = model.ranges * parts, model.tokens, model.distinct
+    segments = model.segments.select(F.explode(F.sequence(F.col("range") * parts, F.col("range") * parts + parts - 1)).alias("range"), "bits")
 
     def ask(table: pa.Table) -> pa.Table:
         block = table.column("block")[0].as_py()
         sequence, starts = tokens(table.column("text"))
         words, inverse = np.unique(sequence, return_inverse=True)
         learned = np.repeat(table.column("learned").to_numpy().astype(float), np.diff(starts))
-        return pa.Table.from_batches([_packed(words, np.bincount(inverse, learned, len(words)), ranges, block)])
-
-    def answer(table: pa.Table) -> pa.Table:
-        _, totals, inverse = _summed(table)
-        cuts = np.cumsum([0, *(len(k) for k in _unpacked(table.column("keys"), np.uint64))])
-        counts = [totals[inverse[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
-        return pa.table({"range": table.column("range"), "block": table.column("block"), "keys": table.column("keys"), "counts": pa.array(counts, pa.binary())})
-
-    def evaluate(counted: pa.Table, table: pa.Table) -> pa.Table:
-        m = known.value
+        return pa.Table.from_batches([_packed(words, np.unique(neighbours(sequence)), np.bincount(inverse, learned, len(words)), False, ranges, block)])
+
+    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        words, pairs = (_unpacked(asked.column(name), np.uint64) for name in ("words", "pairs"))
+        _, totals, inverse = _summed(words, _unpacked(asked.column("counts"), np.int64))
+        level = stored_levels(np.concatenate(_unpacked(stored.column("bits"), np.uint8)), np.concatenate(pairs))
+        columns = []
+        for found, keys in ((totals[inverse], words), (level, pairs)):
+            cuts = np.cumsum([0, *map(len, keys)])
+            columns.append(pa.array([found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])][: asked.num_rows], pa.binary()))
+        return pa.table({"range": asked.column("range"), "block": asked.column("block"), "counts": columns[0], "levels": columns[1]})
+
+    def evaluate(answers: pa.Table, table: pa.Table) -> pa.Table:
+        answers = answers.sort_by("range")
         sequence, starts = tokens(table.column("text"))
-        words, inverse = np.unique(sequence, return_inverse=True)
-        counts = np.zeros(len(words))
-        keys = np.concatenate(_unpacked(counted.column("keys"), np.uint64))
-        counts[np.searchsorted(words, keys)] = np.concatenate(_unpacked(counted.column("counts"), np.int64))
-        single = ((counts + 0.1) / (m.tokens + 0.1 * (m.distinct + 1)))[inverse]
-        count = counts[inverse]
-        chance = single.copy()
-        at = np.minimum(np.searchsorted(m.words, words), max(len(m.words) - 1, 0))
-        if len(m.words):
-            rest = np.where(m.words[at] == words, m.rest[at], 1.0)[inverse]
-            ending = np.searchsorted(m.words, _END)
-            chance *= np.concatenate([[m.rest[ending] if ending < len(m.words) and m.words[ending] == _END else 1.0], rest[:-1]])
-            pairs, second = stored_pairs(sequence, m.words)
-            level = m.pairs.level(pairs)
-            hit = second[level > 0]
-            before = np.where(hit > 0, count[hit - 1], counts[np.searchsorted(words, _END)])
-            chance[hit] += m.least * _STEP ** (level[level > 0] - 1.0) / np.maximum(before, 1)
-        sums = [np.add.reduceat(x, starts[:-1]) for x in (np.log10(single), np.log10(np.minimum(chance, 1)), (count > 0).astype(np.int64))]
+
+        def answered(keys: np.ndarray, column: str, kind: type) -> np.ndarray:
+            """What the ranges say of each key, in the order of the text."""
+            distinct_keys, inverse = np.unique(keys, return_inverse=True)
+            values = np.zeros(len(distinct_keys))
+            values[_in_ranges(distinct_keys, ranges)[0]] = np.concatenate(_unpacked(answers.column(column), kind))
+            return values[inverse]
+
+        count, level = answered(sequence, "counts", np.int64), answered(neighbours(sequence), "levels", np.uint8)
+        before = np.concatenate([[count[starts[1] - 1]], count[:-1]])
+        single = (count + 0.1) / (total + 0.1 * (distinct + 1))
+        pair = np.where(level > 0, np.minimum(_STEP ** (level - 1) / np.maximum(before, 1), 1), 0)
+        chance = np.where(before > 0, PAIR_SHARE * pair + (1 - PAIR_SHARE) * single, single)
+        sums = [np.add.reduceat(x, starts[:-1]) for x in (np.log10(single), np.log10(chance), (count > 0).astype(np.int64))]
         return pa.table({"doc_id": table.column("doc_id"), "n_tokens": np.diff(starts), "n_known": sums[2], "base_score": sums[0], "score": sums[1]})
 
-    counted = blocks.groupBy("block").applyInArrow(ask, _PACKED).groupBy("range").applyInArrow(answer, _PACKED)
+    asked = blocks.groupBy("block").applyInArrow(ask, _PACKED)
+    answers = asked.groupBy("range").cogroup(segments.groupBy("range")).applyInArrow(answer, "range long, block long, counts binary, levels binary")
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return counted.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(evaluate, schema)
+    return answers.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(evaluate, schema)

@@ -136,6 +136,15 @@ def test_base_scores_are_exact_and_pairs_help(docs, texts, nothing):
     assert lm_scoring.score(nothing, lm_scoring.learn(nothing), F.lit(True)).count() == 0
 
 
+def test_rare_pairs_count_in_large_corpora(spark):
+    corpus = spark.range(40).select(F.expr("repeat('ab ', 300000)").alias("text"))
+    model = lm_scoring.learn(corpus.unionByName(spark.createDataFrame([("seen once",)], "text string")))
+    asked = spark.createDataFrame([(1, "seen once"), (2, "once seen")], "doc_id long, text string")
+    learned = asked.unionByName(corpus.select(F.lit(3).alias("doc_id"), "text"))
+    scores = {r["doc_id"]: r["score"] for r in lm_scoring.score(learned, model, F.col("doc_id") != 2).where("doc_id < 3").collect()}
+    assert scores[1] > scores[2] + 3
+
+
 def test_edit_distance_equals_dynamic_programming():
     rng = random.Random(1)
     for _ in range(200):
