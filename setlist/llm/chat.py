@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 SYSTEM = "system"
 
 
-def rotate(turns: DataFrame, most_turns: int = 64) -> DataFrame:
+def rotate(turns: DataFrame, most_letters: int = 4_000_000) -> DataFrame:
     """``(conv_id, speaker, part, text, mask)`` from ``(conv_id, turn, role, text)``.
 
     A turn reads ``<|assistant|>``, ``<|user|>name`` or ``<|system|>``, a line break, its text, then
@@ -23,17 +23,22 @@ def rotate(turns: DataFrame, most_turns: int = 64) -> DataFrame:
     and are no participant, nor are turns without a role, which read as a user without a name.
     Null texts are empty. A dialogue with no participant gives no row.
 
-    Long dialogues come in parts of at most ``most_turns`` turns, numbered in order from 0 with gaps
-    allowed, so no row grows with the longest dialogue.
+    A dialogue is one text, part 0. Only one of more than ``most_letters`` letters, with 64 added for
+    each turn, is cut into parts of about that size, so no row grows with the longest dialogue. Each
+    later part starts with the system turns of the parts before it.
     """
     turns = turns.select("conv_id", F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string")).distinct()
-    span = F.floor(F.coalesce("turn", F.lit(0)) / most_turns)
-    in_span = Window.partitionBy("conv_id", "span").orderBy("turn", "role", "text")
-    placed = turns.withColumn("span", span).withColumn("place", F.row_number().over(in_span) - 1)
+    dialogue = Window.partitionBy("conv_id")
+    in_order = dialogue.orderBy("turn", "role", "text")
+    size = F.coalesce(F.length("text"), F.lit(0)) + 64
+    before = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
+    placed = turns.select("*", F.row_number().over(in_order).alias("place"), F.floor(before / most_letters).alias("own_part"))
+    placed = placed.withColumn("last_part", F.max("own_part").over(dialogue))
+    in_parts = F.when(F.col("role") == SYSTEM, F.sequence("own_part", "last_part")).otherwise(F.array("own_part"))
     parts = (
-        placed.groupBy("conv_id", "span", F.floor(F.col("place") / most_turns).alias("piece"))
+        placed.select("conv_id", "place", "role", "text", F.explode(in_parts).alias("part"))
+        .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
-        .withColumn("part", F.col("span") * (1 << 20) + F.col("piece"))
     )
     speakers = turns.where(F.col("role").isNotNull() & (F.col("role") != SYSTEM)).select("conv_id", F.col("role").alias("speaker")).distinct()
 

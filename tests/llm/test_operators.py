@@ -203,13 +203,19 @@ def test_archived_pages_come_back(spark, scratch):
 
 
 def test_every_speaker_gets_a_view(spark):
-    # An invented chat with a repeated row, an empty turn and more turns than fit one part.
+    # An invented chat with a repeated row, an empty turn and a gap in the turn numbers.
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 70, "ann", "Bye"), (2, 0, "system", "Alone"), (3, None, None, "?")]
-    rows = chat.rotate(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).orderBy("speaker", "part").collect()
-    assert [(r["conv_id"], r["speaker"]) for r in rows] == [(1, "ann"), (1, "ann"), (1, "bob"), (1, "bob")]
-    assert rows[0]["text"] == "<|system|>\nBe kind<|end|>\n<|assistant|>\nHi<|end|>\n<|user|>bob\n<|end|>\n"
-    assert [rows[0]["text"][m["start"] : m["end"]] for m in rows[0]["mask"]] == ["Hi<|end|>\n"]
-    assert rows[3]["mask"] == []
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = chat.rotate(frame).orderBy("speaker").collect()
+    assert [(r["conv_id"], r["speaker"], r["part"]) for r in rows] == [(1, "ann", 0), (1, "bob", 0)]
+    assert rows[0]["text"] == "<|system|>\nBe kind<|end|>\n<|assistant|>\nHi<|end|>\n<|user|>bob\n<|end|>\n<|assistant|>\nBye<|end|>\n"
+    assert [[r["text"][m["start"] : m["end"]] for m in r["mask"]] for r in rows] == [["Hi<|end|>\n", "Bye<|end|>\n"], ["<|end|>\n"]]
+
+    cut = chat.rotate(frame, most_letters=150).where("speaker = 'ann'").orderBy("part").collect()
+    assert [r["part"] for r in cut] == [0, 1]
+    assert cut[0]["text"] + cut[1]["text"].removeprefix("<|system|>\nBe kind<|end|>\n") == rows[0]["text"]
+    assert cut[1]["text"].startswith("<|system|>\nBe kind<|end|>\n")
+    assert [cut[1]["text"][m["start"] : m["end"]] for m in cut[1]["mask"]] == ["Bye<|end|>\n"]
 
 
 def test_classifiers_tell_held_out_rows(spark, nothing):
