@@ -105,7 +105,8 @@ def _word_sets(lines: pa.Array, rarity: np.ndarray | None = None) -> tuple[np.nd
 def _prefixes(rarity, threshold: float, least_words: int):
     """For each line with enough words: two hashes of its set, its size, its word parities, and its
     prefix words with their places. ``bits`` has the parities by six bits of the hash; ``upper`` those of
-    the words whose seventh bit is set, so that both together give 128 parities. Words that occur once in all texts are left out of the prefix."""
+    the words whose seventh bit is set, so that both together give 128 parities. Words that occur once in all texts are left out of the prefix,
+    and lines so short that one word more makes them too different have none: only equal sets match them."""
     common = int(_rarity_class(np.array([_COMMON]))[0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,6 +125,7 @@ def _prefixes(rarity, threshold: float, least_words: int):
                 at = np.arange(len(owner)) - np.repeat(starts, size)
                 kind = (words >> np.uint64(56)).astype(np.int64)
                 first = (at < np.repeat(size - np.ceil(size * threshold - 1e-9).astype(np.int64) + 1, size)) & (kind > 0)
+                first &= np.repeat(size >= (size + 1) * threshold - 1e-9, size)
                 cuts = np.concatenate([[0], np.cumsum(np.add.reduceat(first.astype(np.int64), starts))])
                 word = (words[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
                 packed = at[first] << 33 | (kind[first] >= common).astype(np.int64) << 32 | word
@@ -192,11 +194,11 @@ def _first_candidates(threshold: float):
     return run
 
 
-def repeated_lines(documents: DataFrame, threshold: float = 0.8, least_words: int = 5) -> DataFrame:
+def repeated_lines(documents: DataFrame, threshold: float = 0.8, least_words: int = 1) -> DataFrame:
     """``(doc_id, line)``: the lines, counted from 0, that match an earlier line of any document.
 
-    Lines with fewer than ``least_words`` distinct words, blank ones included, are never reported:
-    headings and list marks repeat in sound texts. Null texts have no lines. Rows that repeat a doc_id
+    All lines but blank ones take part; a higher ``least_words`` spares those with fewer distinct words.
+    A line in a script without spaces is one word, so its exact copies match. Null texts have no lines. Rows that repeat a doc_id
     are one document whose lines share numbers; a null doc_id comes first. ``documents`` must give the
     same rows when read again, as stored tables do.
     """

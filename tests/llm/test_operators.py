@@ -87,13 +87,15 @@ def test_near_duplicates_equal_all_pairs(docs, nothing, texts):
 
 def test_repeated_lines_equal_all_pairs(spark, texts, nothing):
     lines = [text for text in texts if text and "\n" not in text]
+    lines += ["四つの季節", "ab cd ef gh", "四つの季節", "ef gh ab cd kl", "ab cd ef", "}", "}", "", "", "ab cd"]
+    lines += [""] * (-len(lines) % 5)
     rows = [(k, "\n".join(lines[k * 5 : k * 5 + 5]), "a", "x") for k in range(len(lines) // 5)] + [(None, None, None, None)]
     docs = spark.createDataFrame(rows, DOCS)
     seen, expected = [], set()
     for doc_id, text, *_ in rows[:-1]:
         for n, line in enumerate(text.split("\n")):
             own = {w for w in line.lower().split(" ") if w}
-            if len(own) >= 5:
+            if own:
                 if any(len(own & s) >= 0.8 * len(own | s) - 1e-9 for s in seen):
                     expected.add((doc_id, n))
                 seen.append(own)
