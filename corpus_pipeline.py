@@ -37,8 +37,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources to their target weights, as many words as there are."""
-    return mixing.mix(docs, mixing.place(docs, source_weights, share=1.0))
+    """Mix the sources to their target weights."""
+    return mixing.mix(docs, mixing.place(docs, source_weights))
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from setlist.llm import chat, components, decontaminate, line_dedup, lm_scoring, mixing, ngram_join, quality, topk_search, toxicity, warc, words
 
 DOCS = "doc_id long, text string, source string, score string"  # `score` clashes with results
@@ -190,6 +191,11 @@ def test_mix_meets_its_targets(spark, nothing):
     assert dealt.sum(0).tolist() == [7, 0, 12] and np.ptp(dealt.sum(1)) <= 1
 
 
+def test_pipeline_mixes_as_much_as_the_operator(spark):
+    docs = spark.createDataFrame([(k, "w " * 20, "abc"[k % 3], "x") for k in range(300)], DOCS)
+    assert corpus_pipeline.mixed(spark, docs, "").count() == pytest.approx(1.5 * 300, abs=3)
+
+
 def test_archived_pages_come_back(spark, scratch):
     pages = [(1, "http://www.example.org/a?x=1", "<p>é</p>"), (2, "https://example.org:8080/", "<p>é</p>"), (3, None, None), (4, "not a url", "\r\n\r\nWARC/1.1\r\n")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
