@@ -93,6 +93,7 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0, date: str = "1970
     """
     spark = pages.sparkSession
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")).where("page_id IS NOT NULL")
+    rows = rows.groupBy("page_id").agg(F.max(F.struct("url", "html")).alias("row")).select("page_id", "row.*")
     keyed = rows.withColumn("sha", F.sha1(F.col("html").cast("binary")))
     newest = keyed.where(F.octet_length("html") >= least_bytes).groupBy("sha").agg(F.max("page_id").alias("response"))
     system, root = _files(folder)

@@ -210,6 +210,13 @@ def test_archived_pages_come_back(spark, scratch):
     assert warc.find(spark, scratch, spark.createDataFrame([("org,nowhere)/",)], "key string")).count() == 0
 
 
+def test_a_repeated_page_is_archived_once(spark, scratch):
+    pages = [(1, "http://a.org/", "same"), (2, "http://b.org/", "same"), (2, "http://b.org/", "same"), (2, "http://a.org/", "zzz")]
+    captures = warc.write(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch)
+    got = sorted((r["page_id"], r["record_type"], r["refers_to"]) for r in warc.read(captures, scratch).collect())
+    assert got == [(1, "revisit", 2), (2, "response", None)]
+
+
 def test_every_speaker_gets_a_view(spark):
     # An invented chat with a repeated row, an empty turn and a gap in the turn numbers.
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 70, "ann", "Bye"), (2, 0, "system", "Alone"), (3, None, None, "?")]
