@@ -28,22 +28,21 @@ def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
     return table
 
 
-def range_sums(data: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """What ``range_hashes`` needs to hash any byte range of ``data``; ``lower`` counts ASCII capitals
-    as small letters."""
-    if not _powers or len(_powers[0]) <= len(data):
+def range_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``range_hashes`` needs to hash any range of ``values``, which are bytes or 64-bit hashes."""
+    if not _powers or len(_powers[0]) <= len(values):
         _powers.clear()
         for factor in (_FACTOR, _INVERSE):
-            steps = np.full(max(len(data) + 1, CHUNK * 2), factor, np.uint64)
+            steps = np.full(max(len(values) + 1, CHUNK * 2), factor, np.uint64)
             steps[0] = 1
             _powers.append(np.multiply.accumulate(steps))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER if lower else _VALUES)[data] * _powers[0][: len(data)], out=sums[1:])
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((_VALUES[values] if values.dtype == np.uint8 else values) * _powers[0][: len(values)], out=sums[1:])
     return sums, _powers[1][: len(sums)]
 
 
 def range_hashes(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-    """Hashes of the byte ranges from ``starts`` to ``ends``; equal bytes hash alike wherever they are."""
+    """Hashes of the ranges from ``starts`` to ``ends``; equal ranges hash alike wherever they are."""
     return mix((sums[0][ends] - sums[0][starts]) * sums[1][starts])
 
 
@@ -68,7 +67,7 @@ def runs(column: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np.ndarr
         opens[1:] &= before
         closes[:-1] &= after
         starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        found.append((range_hashes(range_sums(part, lower=True), starts, ends), starts + low, ends + low))
+        found.append((range_hashes(range_sums(_LOWER[part]), starts, ends), starts + low, ends + low))
         low = high
     if not found:
         found.append((np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)))

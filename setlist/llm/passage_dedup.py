@@ -30,11 +30,12 @@ from pyspark.sql import functions as F
 
 from setlist.llm import recurrence
 from setlist.llm.byte_runs import range_hashes, range_sums
-from setlist.llm.words import text_bytes
+from setlist.llm.words import mix, text_bytes
 
 _GRAM = 16  # bytes of an anchor
 _BLOCK = 8 << 20  # text bytes sorted together
-_CHUNK = 1 << 20  # bytes hashed at a time
+_CHUNK = 1 << 16  # string starts looked at together; a place in them takes 16 bits
+_NONE = np.uint32(0xFFFFFFFF)
 _HOT = 4096  # documents with an anchor beyond which its strings are sent one by one
 _RUN = "range long, block long, shared binary, sizes binary, rest binary, before_sizes binary, before binary, docs binary"
 _MASKS = "block long, range long, masks binary"
@@ -44,28 +45,30 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     """Hash and place of every anchor, and the first and last start of the strings it stands for."""
     width = length - _GRAM + 1
     found = []
-    for low in range(0, len(data), _CHUNK):
-        part = data[low : low + _CHUNK + length - 1]
+    for low in range(0, len(data), _CHUNK - length):
+        part = np.ascontiguousarray(data[low : low + _CHUNK - 1])
         if len(part) < length:
             break
-        sums = range_sums(part)
-        ranked = range_hashes(sums, slice(None, -_GRAM), slice(_GRAM, None))
-        ranked = ranked & ~np.uint64(0xFFFFFF) | np.arange(len(ranked), dtype=np.uint64)
+        eights = np.ndarray(len(part) - 7, "<u8", part, strides=(1,)).copy()  # the eight bytes from each place on
+        grams = eights[:-8] * np.uint64(0x9E3779B97F4A7C15)
+        grams ^= grams >> np.uint64(32)
+        grams += eights[8:]
+        grams *= np.uint64(0xBF58476D1CE4E5B9)
+        ranked = (grams >> np.uint64(32)).astype(np.uint32)
+        ranked &= np.uint32(0xFFFF0000)
+        ranked |= np.arange(len(grams), dtype=np.uint32)
         least, span = ranked, 1
         while span < width:  # smallest value of ever wider windows
             step = min(span, width - span)
             least = np.minimum(least[: len(least) - step], least[step:])
             span += step
-        crossing = np.zeros(len(least) + 1, np.int32)
-        ends = offsets[np.searchsorted(offsets, low, "right") : np.searchsorted(offsets, low + len(part))] - low
-        np.add.at(crossing, np.clip(ends - length + 1, 0, len(least)), 1)
-        np.add.at(crossing, np.minimum(ends, len(least)), -1)
-        starts = np.flatnonzero(np.cumsum(crossing[:-1]) == 0)
-        place = (least[starts] & np.uint64(0xFFFFFF)).astype(np.int64)
-        new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (starts[1:] != starts[:-1] + 1)]) if len(starts) else np.zeros(0, np.int64)
-        last = np.r_[new[1:], len(starts)][: len(new)] - 1
-        at = place[new]
-        found.append((range_hashes(sums, at, at + _GRAM), at + low, starts[new] + low, starts[last] + low))
+        place = least & np.uint32(0xFFFF)
+        for end in (offsets[np.searchsorted(offsets, low, "right") : np.searchsorted(offsets, low + len(part))] - low).tolist():
+            place[max(end - length + 1, 0) : end] = _NONE  # these strings would cross into the next text
+        edges = np.flatnonzero(np.r_[True, place[1:] != place[:-1], True])
+        used = place[edges[:-1]] != _NONE
+        at, first, last = place[edges[:-1]][used].astype(np.int64), edges[:-1][used], edges[1:][used] - 1
+        found.append((mix(grams[at]), at + low, first + low, last + low))
     if not found:
         return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
     return tuple(np.concatenate(parts) for parts in zip(*found))
@@ -97,27 +100,24 @@ class _Suffixes:
         before = length - _GRAM
         sizes = np.stack([last + length - at, at - first], 1)  # bytes from the anchor on, and before it
         padded = np.r_[np.zeros(before, np.uint8), data, np.zeros(length, np.uint8)]
-        rows = np.zeros((len(at), -(-length // 8) * 8 + -(-(before + 2) // 8) * 8), np.uint8)
-        after = np.arange(length)
-        rows[:, :length] = np.where(after < sizes[:, :1], padded[at[:, None] + before + after], 0)
-        back = np.arange(before)
-        left = -(-length // 8) * 8
-        rows[:, left] = sizes[:, 0]
-        rows[:, left + 1] = sizes[:, 1]
-        rows[:, left + 2 : left + 2 + before] = np.where(back < sizes[:, 1:], padded[at[:, None] + before - 1 - back], 0)
-        keys = rows.view(">u8").astype(np.uint64)
-        order = np.lexsort([*keys.T[::-1], self.range])
-        keys, rows, self.range, doc = keys[order], rows[order], self.range[order], doc[order]
+        around = np.lib.stride_tricks.sliding_window_view(padded, before + length)[at]
+        rows = np.empty((len(at), 4 + length + 2 + before), np.uint8)  # compared byte by byte
+        rows[:, :4] = self.range.astype(">u4").view(np.uint8).reshape(-1, 4)
+        rows[:, 4:-before - 2] = around[:, before:] * (np.arange(length) < sizes[:, :1])
+        rows[:, -before - 2:-before] = sizes
+        rows[:, -before:] = around[:, before - 1 :: -1] * (np.arange(before) < sizes[:, 1:])
+        order = np.argsort(rows.view(f"S{rows.shape[1]}").ravel(), kind="stable")
+        rows, self.range, doc = rows[order], self.range[order], doc[order]
         new = np.ones(len(order), bool)
-        new[1:] = (keys[1:] != keys[:-1]).any(1) | (self.range[1:] != self.range[:-1])
+        new[1:] = (rows[1:] != rows[:-1]).any(1)
         self.entry = np.empty(len(order), np.int64)  # merged entry of each suffix
         self.entry[order] = np.cumsum(new) - 1
         self.doc = np.empty(len(order), np.int64)
         self.doc[order] = doc
         self.least = np.minimum.reduceat(doc, np.flatnonzero(new)) if len(order) else doc
         rows, self.range = rows[new], self.range[new]
-        self.after, self.sizes = rows[:, :length], rows[:, left]
-        self.before, self.before_sizes = rows[:, left + 2 : left + 2 + before], rows[:, left + 1]
+        self.after, self.sizes = rows[:, 4:-before - 2], rows[:, -before - 2]
+        self.before, self.before_sizes = rows[:, -before:], rows[:, -before - 1]
 
     def runs(self, block: int) -> pa.Table:
         """One front-coded run per range."""
@@ -141,22 +141,15 @@ class _Suffixes:
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 8, kinds)], names)
 
 
-def _spread(values: np.ndarray, sizes: np.ndarray, width: int, start: np.ndarray | int = 0) -> np.ndarray:
-    """Packed bytes as one row each, from column ``start`` up to ``sizes``."""
-    rows = np.zeros((len(sizes), width), np.uint8)
-    place = np.arange(width)
-    rows[(place >= np.reshape(start, (-1, 1))) & (place < sizes[:, None])] = values
-    return rows
-
-
-def decode(shared: np.ndarray, sizes: np.ndarray, rest: np.ndarray, width: int) -> np.ndarray:
-    """The suffixes of a front-coded run: each byte comes from the last suffix that spells it out."""
-    rows = _spread(rest, sizes, width, shared)
-    index = np.arange(len(sizes))[:, None]
-    spelled = np.maximum.accumulate(np.where(np.arange(width) >= shared[:, None], index, 0), axis=0)
-    full = rows[spelled, np.arange(width)]
-    full[np.arange(width) >= sizes[:, None]] = 0
-    return full
+def decode(shared: np.ndarray, sizes: np.ndarray, rest: np.ndarray) -> list[bytes]:
+    """The suffixes of a front-coded run."""
+    rest, at, last, found = rest.tobytes(), 0, b"", []
+    for known, size in zip(shared.tolist(), sizes.tolist()):
+        end = at + size - known
+        last = last[:known] + rest[at:end]
+        found.append(last)
+        at = end
+    return found
 
 
 def merge(runs: list[list[bytes]], shared: list[list[int]]) -> tuple[list[int], list[int]]:
@@ -230,11 +223,12 @@ def _earlier(common: np.ndarray, before: np.ndarray, sizes: np.ndarray, before_s
     left = np.zeros(len(docs), np.uint64)
     for j in range(length - _GRAM + 1):
         if j:
-            left = left * np.uint64(0x9E3779B97F4A7C15) + before[:, j - 1] + np.uint64(1)
-        here = np.flatnonzero((before_sizes >= j) & (sizes >= length - j))
+            left = left * np.uint64(0x9E3779B97F4A7C15) + before[j - 1] + np.uint64(1)
+        apart = np.r_[common < length - j, True]  # no string is alone that shares enough with a neighbour
+        here = np.flatnonzero((before_sizes >= j) & (sizes >= length - j) & ~(apart[:-1] & apart[1:]))
         if not len(here):
             continue
-        same_after = np.cumsum(common < length - j)[here].astype(np.uint64)
+        same_after = np.cumsum(apart)[here].astype(np.uint64)
         key = (left[here] ^ left[here] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + same_after * np.uint64(0x94D049BB133111EB)
         order = np.argsort(key)
         new = np.flatnonzero(np.r_[True, key[order][1:] != key[order][:-1]])
@@ -282,14 +276,15 @@ def remove_repeated(documents: DataFrame, length: int = 50) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         columns = {name: [np.frombuffer(x.as_py(), np.int64 if name == "docs" else np.uint8) for x in table.column(name)] for name in _RUN.replace(" binary", "").replace(" long", "").split(", ")[2:]}
-        after = [decode(*parts, length) for parts in zip(columns["shared"], columns["sizes"], columns["rest"])]
-        strings = [[row[:n].tobytes() for row, n in zip(rows, sizes)] for rows, sizes in zip(after, columns["sizes"])]
+        strings = [decode(*parts) for parts in zip(columns["shared"], columns["sizes"], columns["rest"])]
         order, common = merge(strings, [x.tolist() for x in columns["shared"]])
         place = np.argsort(order, kind="stable")  # in merged order, of each suffix, run after run
         merged = np.empty(len(order), np.int64)
         merged[place] = np.arange(len(order))
         sizes, before_sizes, docs = (np.concatenate(columns[name])[merged] for name in ("sizes", "before_sizes", "docs"))
-        before = np.concatenate([_spread(x, n, length - _GRAM) for x, n in zip(columns["before"], columns["before_sizes"])])[merged]
+        before = np.zeros((len(order), length - _GRAM), np.uint8)
+        before[np.arange(length - _GRAM) < np.concatenate(columns["before_sizes"])[:, None]] = np.concatenate(columns["before"])
+        before = np.ascontiguousarray(before[merged].T)
         masks = _earlier(np.array(common), before, sizes, before_sizes, docs, length)[place]
         cuts = np.cumsum([0, *map(len, strings)])
         packed = pa.array([masks[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlist.llm import chat, decontaminate, line_dedup, lm_scoring, mixing, ngram_join, quality, topk_search, toxicity, warc
+from setlist.llm import (
+    chat, collocations, decontaminate, line_dedup, lm_scoring, mixing, ngram_join, passage_dedup, quality, signature_search, topk_search,
+    toxicity, warc,
+)
 from setlist.session import work_folder
 
 
@@ -109,3 +112,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.join(stored, "refers_to", "left").select(
         "page_id", F.coalesce("payload_bytes", "stored_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents hold."""
+    return passage_dedup.remove_repeated(read(spark, folder, "documents")).drop("kept")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return signature_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=10)
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(read(spark, folder, "documents"))
