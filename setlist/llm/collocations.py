@@ -28,6 +28,7 @@ from setlist.session import materialize
 LONGEST = 3  # words of a phrase
 _TRIGGER = 12  # one word in so many starts a chunk
 _BLOCK = 12 << 20  # text bytes whose chunks are worked on together
+_PARTS = 32  # of a language, ranked apart before the final ranking
 _PUNCTUATION = byte_set((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _SPACE = byte_set((0x09, 0x09), (0x20, 0x20))
 _CHUNKS = "block long, lang string, chunk string, own int, uses long"
@@ -158,7 +159,9 @@ def collocations(documents: DataFrame, least: int = 10, cover: int = 50, most: i
     spans = F.expr("flatten(transform(sequence(2, words - 1), size -> transform(sequence(1, words - size + 1), start -> array_join(slice(split(phrase, ' '), start, size), ' '))))")
     covering = known.where("words > 2").select("lang", F.explode(spans).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
     kept = scored.join(covering, ["lang", "phrase"], "left").where(F.coalesce(F.col("longer") * 100 < F.col("a") * cover, F.lit(True)))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.select("lang", "phrase", "a", "best.l", "best.r", "best.score").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    ranked = kept.select("lang", "phrase", "a", "best.l", "best.r", "best.score").withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(_PARTS)))
+    for keys in (["lang", "part"], ["lang"]):  # first within parts, so that a large language is not ranked in one task
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     totals = counted.where("phrase is null").select("lang", "n")
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")

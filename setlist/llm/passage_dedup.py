@@ -253,12 +253,14 @@ def remove_repeated(documents: DataFrame, length: int = 50) -> DataFrame:
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(ranges)))
 
     def read(table: pa.Table):
+        # Blocks are read three times and must cut alike, in whatever order their rows arrive.
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         data, offsets = text_bytes(table.column("text"))
         ids = table.column("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()
-        return data, offsets, ids, anchors(data, offsets, length)
+        return table.column("doc_id"), data, offsets, ids, anchors(data, offsets, length)
 
     def ask(table: pa.Table) -> pa.Table:
-        data, offsets, _, (key, at, _, _) = read(table)
+        _, _, offsets, _, (key, at, _, _) = read(table)
         doc = np.searchsorted(offsets, at, "right") - 1
         order = np.lexsort((doc, key))
         key, doc = key[order], doc[order]
@@ -266,10 +268,10 @@ def remove_repeated(documents: DataFrame, length: int = 50) -> DataFrame:
         return recurrence.ask(*np.unique(key, return_counts=True), ranges, table.column("block")[0].as_py(), 2)
 
     def suffixes(answers: pa.Table, table: pa.Table):
-        data, offsets, ids, found = read(table)
+        doc_ids, data, offsets, ids, found = read(table)
         keys, inverse = np.unique(found[0], return_inverse=True)
         frequent, hot = (recurrence.answered(answers, keys, ranges, name)[inverse] for name in ("frequent", "hot"))
-        return data, offsets, ids, _Suffixes(data, offsets, ids, found, frequent, hot, ranges, length)
+        return doc_ids, data, offsets, _Suffixes(data, offsets, ids, found, frequent, hot, ranges, length)
 
     def send(answers: pa.Table, table: pa.Table) -> pa.Table:
         return suffixes(answers, table)[3].runs(table.column("block")[0].as_py())
@@ -292,7 +294,7 @@ def remove_repeated(documents: DataFrame, length: int = 50) -> DataFrame:
 
     def finish(replies: pa.Table, table: pa.Table) -> pa.Table:
         found = replies.filter(replies.column("masks").is_valid()).sort_by("range").column("masks")
-        data, offsets, _, sent = suffixes(replies.filter(replies.column("frequent").is_valid()), table)
+        doc_ids, data, offsets, sent = suffixes(replies.filter(replies.column("frequent").is_valid()), table)
         masks = np.frombuffer(b"".join(x.as_py() for x in found), np.uint64)[sent.entry]
         later = sent.doc > sent.least[sent.entry]  # an earlier document of the block has all of them
         change = np.bincount(sent.first[later], minlength=len(data) + 1) - np.bincount(sent.last[later] + length, minlength=len(data) + 1)
@@ -309,7 +311,7 @@ def remove_repeated(documents: DataFrame, length: int = 50) -> DataFrame:
         removed, spans = (np.diff(np.r_[0, np.cumsum(x)][offsets]) for x in (gone, opens))
         kept = [data[a:b][~gone[a:b]].tobytes() if n else data[a:b].tobytes() for a, b, n in zip(offsets, offsets[1:], removed)]
         return pa.table({
-            "doc_id": table.column("doc_id"), "n_bytes": np.diff(offsets), "n_removed": removed, "n_spans": spans,
+            "doc_id": doc_ids, "n_bytes": np.diff(offsets), "n_removed": removed, "n_spans": spans,
             "kept_sha256": [hashlib.sha256(x).hexdigest() for x in kept], "kept": pa.array(kept, pa.binary()),
         })
 
