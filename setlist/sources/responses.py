@@ -49,6 +49,13 @@ def kind_pages(responses: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def announces_next(kind: Column, http_status: Column, body: Column) -> Column:
+    """Whether a response is usable and names a next page."""
+    outline = from_json_whole(body, _OUTLINE_SCHEMA)
+    following = F.coalesce(*[F.when(kind == k, outline.getField(k + "s").getField("next")) for k in KINDS])
+    return F.coalesce((http_status == 200) & following.isNotNull(), F.lit(False))
+
+
 def rows_where(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
     """``columns`` of the rows where ``keep`` holds, parsing each body once.
 
