@@ -22,16 +22,17 @@ from setlist.functions import (
 from setlist.sources.responses import kind_pages, page_outlines, rows_where
 
 
-def unnest_items(responses: DataFrame, kind: str) -> DataFrame:
+def unnest_items(responses: DataFrame, kind: str, *more: str) -> DataFrame:
     """One row per non-null item of each usable response of ``kind``:
-    ``response_id, landed_at, position, item``. Result order is kept as data.
+    ``response_id, landed_at, position, item``, with ``more`` columns of the response first. Result order is kept
+    as data.
 
     The outer form of ``posexplode`` keeps Catalyst from inferring a filter on the parsed
     list below the projection (which would parse each body twice); unusable pages and empty
     lists yield a null item, removed with the null items above the generator."""
     return (
         kind_pages(responses, kind)
-        .select("response_id", "landed_at", F.posexplode_outer("page.items").alias("position", "item"))
+        .select(*more, "response_id", "landed_at", F.posexplode_outer("page.items").alias("position", "item"))
         .filter(F.col("item").isNotNull())
     )
 

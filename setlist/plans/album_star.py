@@ -208,8 +208,9 @@ def album_star_load(spark: SparkSession, folder: str, root: str | None = None) -
 
 
 def album_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Album members of the extract: one per distinct title, ids 1, 2, ... by title."""
-    extract = catalog_jobs.artist_album_extract_rows(spark, folder)
+    """Album members of the extract rows with a four-digit year: one per distinct title, ids 1, 2, ...
+    by title, the same members and keys as those of the album fact."""
+    extract = catalog_jobs.artist_album_extract_rows(spark, folder).filter(_year_ok())
     titles = extract.select("album_name").distinct()
     return dense_keys(titles, ["album_name"], "album_id").select("album_id", "album_name")
 
@@ -279,7 +280,7 @@ UNION ALL SELECT 'fact', count(*) FROM (
 
 ALBUM_DIMENSION_LOAD_SQL = f"""WITH {EXTRACT_CTES}
 SELECT CAST(row_number() OVER (ORDER BY album_name) AS BIGINT) AS album_id, album_name
-FROM (SELECT DISTINCT album_name FROM extract)"""
+FROM (SELECT DISTINCT album_name FROM accepted)"""
 
 ALBUM_FACT_LOAD_SQL = f"""WITH {EXTRACT_CTES},
 genre_keys AS (SELECT genres, row_number() OVER (ORDER BY genres) AS genre_id FROM (SELECT DISTINCT genres FROM accepted)),

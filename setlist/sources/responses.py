@@ -49,6 +49,28 @@ def kind_pages(responses: DataFrame, kind: str) -> DataFrame:
     )
 
 
+_NAMED_SCHEMA = T.StructType(
+    [T.StructField(k + "s", page_schema(T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())]))) for k in KINDS]
+)
+
+
+def named_items(responses: DataFrame) -> DataFrame:
+    """One row per non-null item of every usable response, all kinds, copies of a response included:
+    ``response_id, kind, fetched_at, position, item_id, name`` ('' for a missing id or name)."""
+    body = from_json_whole("body", _NAMED_SCHEMA)
+    items = F.coalesce(*[F.when(F.col("kind") == k, F.col("_body").getField(k + "s").getField("items")) for k in KINDS])
+    return (
+        responses.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+        .select("response_id", "kind", "fetched_at", body.alias("_body"))
+        .select("response_id", "kind", "fetched_at", F.posexplode_outer(items).alias("position", "item"))
+        .where("item is not null")
+        .select(
+            "response_id", "kind", "fetched_at", "position",
+            *(F.coalesce(F.col("item").getField(field), F.lit("")).alias(name) for field, name in (("id", "item_id"), ("name", "name"))),
+        )
+    )
+
+
 def announces_next(kind: Column, http_status: Column, body: Column) -> Column:
     """Whether a response is usable and names a next page."""
     outline = from_json_whole(body, _OUTLINE_SCHEMA)

@@ -100,3 +100,14 @@ def test_stopped_run_completes_on_rerun(spark, scratch):
         assert sorted(map(tuple, stopped.read(name).drop("landing_day").collect())) == sorted(
             map(tuple, complete.read(name).drop("landing_day").collect())
         ), name
+
+
+def test_album_members_and_keys_are_those_of_the_fact(spark, scratch):
+    landed = responses(spark, [
+        (1, "artist", 200, page("artist", [artist("Nova", "a1", 80, ["jazz"])])),
+        (2, "album", 200, page("album", [album("Bad", "Nova", "19xx"), album("Good", "Nova", "1999-01"), album("Also", "Nova", "2001")])),
+    ])
+    landed.write.parquet(f"{scratch}/search_responses.parquet")
+    members = {tuple(r) for r in album_star.album_dimension_load(spark, scratch).collect()}
+    assert members == {(1, "Also"), (2, "Good")}
+    assert {r["album_id"] for r in album_star.album_fact_load(spark, scratch).collect()} == {1, 2}
