@@ -160,23 +160,18 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def malformed_bodies(responses: DataFrame, collapse: bool = True) -> DataFrame:
-    """Quarantine: ``(response_id, body)`` of each 200 response whose body is present but
-    does not parse as JSON with an object under ``<kind>s``. Copies collapse to one unless
-    ``collapse`` is False (for streams that removed copies already)."""
+def malformed_bodies(responses: DataFrame, *more: str) -> DataFrame:
+    """Quarantine: ``(response_id, body)`` and ``more`` columns of each 200 response whose body is present but does
+    not parse as JSON with an object under ``<kind>s``. Copies collapse to one."""
     page = F.coalesce(
-        *[
-            F.when(F.col("kind") == k, from_json_whole("body", _OUTLINE_SCHEMA)
-                   .getField(k + "s"))
-            for k in KINDS
-        ]
+        *[F.when(F.col("kind") == k, from_json_whole("body", _OUTLINE_SCHEMA).getField(k + "s")) for k in KINDS]
     )
-    out = (
+    return (
         responses.filter((F.col("http_status") == 200) & F.col("body").isNotNull())
         .filter(page.isNull())
-        .select("response_id", "body")
+        .select("response_id", "body", *more)
+        .distinct()
     )
-    return out.distinct() if collapse else out
 
 
 def read_response_files(spark: SparkSession, path: str, kinds: tuple[str, ...] = KINDS) -> DataFrame:

@@ -1,27 +1,27 @@
 """Continuous extraction of track rows from landing search responses.
 
-Responses are read as a file stream in landing order. Copies of a response are dropped
-with ``dropDuplicatesWithinWatermark`` on ``response_id``: the state keeps each id for
-``dedupe_delay`` of landing time (longer than the latest re-landing), so it stays bounded.
-Rows are flattened without further state and appended by the file sink, whose commit log
-together with the checkpoint makes a restart neither lose nor repeat rows. Malformed
-bodies are quarantined by a second query over the same source.
-
-The dedupe state holds every response id of the last ``dedupe_delay`` of landings; at large
-volumes run the session with the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so that state lives on local disk rather
-than in executor memory.
+Responses are read as a file stream. Each micro-batch is flattened first and then freed of copies, so no raw body is
+shuffled. What has been extracted before is looked up in the written tracks themselves: copies of a response share
+their ``fetched_at``, and the output is partitioned by that day, so a repeated landing meets its first landing
+in one known partition, however much later it arrives. There is no time limit and no state besides the
+output. A micro-batch that is repeated after a failure adds nothing either. Malformed bodies are kept apart in the
+same way.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from setlist.operators.flatten import track_columns
-from setlist.schemas import SEARCH_RESPONSES
-from setlist.sources.responses import kind_pages, malformed_bodies
+from setlist.operators.flatten import track_columns, unnest_items
+from setlist.schemas import SEARCH_RESPONSES, TRACK_HITS
+from setlist.sources.responses import malformed_bodies
+
+DAY = T.StructField("fetched_on", T.DateType(), True)
+TRACKS = T.StructType([*TRACK_HITS.fields, DAY])
+QUARANTINE = T.StructType([T.StructField("response_id", T.LongType()), T.StructField("body", T.StringType()), DAY])
 
 
 def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,26 +31,27 @@ def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
-def once_per_response(responses: DataFrame, dedupe_delay: str = "21 days") -> DataFrame:
-    """Drop later landings of a response id seen within ``dedupe_delay`` of landing time.
-    Landing times are UTC wall-clock values; the watermark needs them as timestamps."""
+def track_rows(responses: DataFrame) -> DataFrame:
+    """Track rows of each usable track response, once, with the day it was fetched."""
     return (
-        responses.withColumn("_landed", F.col("landed_at").cast("timestamp"))
-        .withWatermark("_landed", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["response_id"])
-        .drop("_landed")
+        unnest_items(responses, "track", "fetched_at")
+        .select("response_id", "position", *track_columns(F.col("item")), F.to_date("fetched_at").alias("fetched_on"))
+        .distinct()
     )
 
 
-def stream_tracks(responses: DataFrame, dedupe_delay: str = "21 days") -> DataFrame:
-    """Track rows of each usable track response, once per response id."""
-    once = once_per_response(responses, dedupe_delay)
-    return (
-        kind_pages(once, "track")
-        .select("response_id", F.posexplode_outer("page.items").alias("position", "item"))
-        .filter(F.col("item").isNotNull())
-        .select("response_id", "position", *track_columns(F.col("item")))
-    )
+def quarantined(responses: DataFrame) -> DataFrame:
+    """Malformed bodies, once, with the day they were fetched."""
+    return malformed_bodies(responses, "fetched_at").select("response_id", "body", F.to_date("fetched_at").alias("fetched_on")).distinct()
+
+
+def append_unseen(rows: DataFrame, days: list, path: str, schema: T.StructType) -> None:
+    """Append the rows of responses that the table at ``path`` lacks. ``days`` lists the ``fetched_on`` of all rows; only these
+    partitions are read, and only their ids."""
+    spark = rows.sparkSession
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    stored = spark.read.schema(schema).parquet(path).where(F.col("fetched_on").isin(days)).select("response_id").distinct()
+    rows.join(stored, "response_id", "left_anti").write.mode("append").partitionBy("fetched_on").parquet(path)
 
 
 def start_track_extraction(
@@ -61,40 +62,25 @@ def start_track_extraction(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    dedupe_delay: str = "21 days",
-) -> list[StreamingQuery]:
-    """Start the track and quarantine queries; ``available_now`` processes what has
-    landed and stops, otherwise the queries keep running."""
-    source = landing_stream(spark, landing, max_files_per_trigger)
-    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    tracks = (
-        stream_tracks(source, dedupe_delay)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{checkpoint}/tracks")
-        .trigger(**trigger)
-        .start(out)
-    )
-    bad = (
-        malformed_bodies_stream(source, dedupe_delay)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .trigger(**trigger)
-        .start(quarantine)
-    )
-    return [tracks, bad]
+) -> StreamingQuery:
+    """Start the extraction; ``available_now`` processes what has landed and stops, otherwise the query keeps
+    running."""
 
+    def extract(landed: DataFrame, batch_id: int) -> None:
+        answered = landed.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+        days = [row[0] for row in answered.select(F.to_date("fetched_at")).distinct().collect()]  # one per calendar day
+        if days:
+            append_unseen(track_rows(landed), days, out, TRACKS)
+            append_unseen(quarantined(landed), days, quarantine, QUARANTINE)
 
-def malformed_bodies_stream(responses: DataFrame, dedupe_delay: str = "21 days") -> DataFrame:
-    return malformed_bodies(once_per_response(responses, dedupe_delay), collapse=False)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    source = landing_stream(spark, landing, max_files_per_trigger)
+    return source.writeStream.foreachBatch(extract).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def run_track_extraction(spark: SparkSession, landing: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything landed under ``landing`` and return the appended track rows."""
-    queries = start_track_extraction(
-        spark, landing, f"{out}/tracks", f"{out}/quarantine", f"{out}/_checkpoints", max_files_per_trigger
-    )
-    for q in queries:
-        q.awaitTermination()
-    return spark.read.parquet(f"{out}/tracks")
+    start_track_extraction(
+        spark, landing, f"{out}/tracks", f"{out}/quarantine", f"{out}/_checkpoint", max_files_per_trigger
+    ).awaitTermination()
+    return spark.read.schema(TRACKS).parquet(f"{out}/tracks").drop("fetched_on")

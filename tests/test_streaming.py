@@ -1,27 +1,38 @@
+import time
+
+from pyspark.sql import functions as F
+
 from setlist.operators import star
 from setlist.operators.flatten import track_hits
 from setlist.plans import artist_star
 from setlist.sources.store import ParquetStore
-from setlist.streaming.exports import run_star_stream
+from setlist.streaming.exports import run_star_stream, start_star_stream
 from setlist.streaming.responses import run_track_extraction
 from tests.fixtures import TRACKS, exports, page, responses
 from tests.test_star import BATCH_1, BATCH_2
 
 
+def landed(spark, rows):
+    """Responses whose copies keep the time they were fetched at, however late they land."""
+    fetched = F.lit("2026-01-01 11:00:00").cast("timestamp_ntz")
+    return responses(spark, rows).withColumn("fetched_at", fetched)
+
+
 def test_track_stream_drops_repeated_landings_and_survives_restart(spark, scratch):
     body = page("track", TRACKS)
+    late = (4, "track", 200, page("track", TRACKS[1:2]), 56)  # fetched before, lands eight weeks on
     days = [
         [(1, "track", 200, body, 0), (2, "track", 200, body[:40], 0)],  # truncated body, made up for the test
         [(3, "track", 200, page("track", TRACKS[:1]), 2), (1, "track", 200, body, 2)],
-        [(1, "track", 200, body, 20)],
+        [(1, "track", 200, body, 60), (2, "track", 200, body[:40], 60), late],
     ]
     landing = f"{scratch}/landing"
     for rows in days[:2]:
-        responses(spark, rows).write.mode("append").parquet(landing)
+        landed(spark, rows).write.mode("append").parquet(landing)
     out = f"{scratch}/out"
     first = run_track_extraction(spark, landing, out, max_files_per_trigger=1)
     assert first.count() == len(TRACKS) + 1
-    responses(spark, days[2]).write.mode("append").parquet(landing)
+    landed(spark, days[2]).write.mode("append").parquet(landing)
     again = run_track_extraction(spark, landing, out, max_files_per_trigger=1)
     everything = responses(spark, [r for d in days for r in d])
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, track_hits(everything).collect()), key=str)
@@ -100,3 +111,35 @@ def test_star_stream_does_not_depend_on_the_files(spark, scratch):
     everything = BATCH_1 + BATCH_2
     whole = loaded("whole", [everything], 1)
     assert whole == loaded("single", [[row] for row in reversed(everything)], 2)
+
+
+def test_a_running_star_stream_loads_batches_by_itself(spark, scratch):
+    store = ParquetStore(spark, f"{scratch}/store")
+    artist_star.seed_store(
+        store,
+        spark.createDataFrame([], "genre_id bigint, genres string, loaded_at timestamp_ntz"),
+        spark.createDataFrame([], "artist_id string, artist_name string, loaded_at timestamp_ntz"),
+        spark.createDataFrame([], "artist_id string, popularity int, genre_id bigint, loaded_at timestamp_ntz"),
+    )
+    landing = f"{scratch}/landing"
+    exports(spark, BATCH_1).write.mode("append").parquet(landing)
+    exports(spark, BATCH_2).write.mode("append").parquet(landing)
+
+    def wait_for(batches):
+        for _ in range(120):
+            if {r[0] for r in store.read("batch_log").select("export_batch").collect()} == batches:
+                return True
+            time.sleep(0.5)
+
+    options = {"available_now": False, "every": "1 second"}
+    query = start_star_stream(store, landing, f"{scratch}/ckpt", max_wait=None, **options)
+    try:
+        assert wait_for({1})  # closed by the arrival of batch 2, which stays open
+    finally:
+        query.stop()
+    query = start_star_stream(store, landing, f"{scratch}/ckpt", max_wait="1 second", **options)
+    try:
+        assert wait_for({1, 2})  # closed by waiting
+    finally:
+        query.stop()
+    assert {r["export_batch"] for r in store.read("fact").collect()} == {1, 2}
