@@ -92,8 +92,7 @@ def artist_facts(stage: DataFrame, genre_keys: DataFrame) -> DataFrame:
 
 def new_artist_members(stage: DataFrame, stored: DataFrame) -> DataFrame:
     """Staged ids with no stored member, one member each named by its greatest name."""
-    ids = stored.select("artist_id").distinct()
-    return artist_members(stage.join(ids, "artist_id", "left_anti"))
+    return artist_members(stage).join(stored.select("artist_id").distinct(), "artist_id", "left_anti")
 
 
 def new_genre_members(stage: DataFrame, stored: DataFrame, base: int) -> DataFrame:
@@ -108,18 +107,14 @@ def new_genre_members(stage: DataFrame, stored: DataFrame, base: int) -> DataFra
 def new_artist_facts(stage: DataFrame, genre_keys: DataFrame, stored_facts: DataFrame) -> DataFrame:
     """Fact rows of staged ids that have no stored fact yet."""
     with_facts = stored_facts.select("artist_id").distinct()
-    return artist_facts(stage.join(with_facts, "artist_id", "left_anti"), genre_keys)
+    rows = stage.select("artist_id", "popularity", "genres").distinct()
+    return artist_facts(rows.join(with_facts, "artist_id", "left_anti"), genre_keys)
 
 
 def registry_delta(stage: DataFrame, registry: DataFrame) -> DataFrame:
     """Ids not in the registry, each with the first export batch whose stage holds it."""
-    known = registry.select("artist_id").distinct()
-    return (
-        stage.select("artist_id", "export_batch")
-        .join(known, "artist_id", "left_anti")
-        .groupBy("artist_id")
-        .agg(F.min("export_batch").alias("export_batch"))
-    )
+    first_seen = stage.groupBy("artist_id").agg(F.min("export_batch").alias("export_batch"))
+    return first_seen.join(registry.select("artist_id").distinct(), "artist_id", "left_anti")
 
 
 def delete_members(members: DataFrame, key_set: DataFrame, key: str = "artist_id") -> DataFrame:
@@ -127,16 +122,21 @@ def delete_members(members: DataFrame, key_set: DataFrame, key: str = "artist_id
     return members.join(key_set.select(key).distinct(), key, "left_anti")
 
 
+def _batch_rows(stage: DataFrame, which: F.Column) -> DataFrame:
+    """Distinct staged values of each id's batch chosen by ``which``. Rows are reduced to distinct values per batch
+    before they meet the chosen batches, so an artist that fills the exports sends few."""
+    rows = stage.select("artist_id", "export_batch", "artist_name", "popularity", "genres").distinct()
+    return rows.join(stage.groupBy("artist_id").agg(which.alias("export_batch")), ["artist_id", "export_batch"])
+
+
 def latest_batch_rows(stage: DataFrame) -> DataFrame:
-    """The staged rows of each id's largest export batch."""
-    last = stage.groupBy("artist_id").agg(F.max("export_batch").alias("_last"))
-    return stage.join(last, "artist_id").filter(F.col("export_batch") == F.col("_last")).drop("_last")
+    """The distinct staged values of each id's largest export batch."""
+    return _batch_rows(stage, F.max("export_batch"))
 
 
 def first_batch_rows(stage: DataFrame) -> DataFrame:
-    """The staged rows of each id's smallest export batch."""
-    first = stage.groupBy("artist_id").agg(F.min("export_batch").alias("_first"))
-    return stage.join(first, "artist_id").filter(F.col("export_batch") == F.col("_first")).drop("_first")
+    """The distinct staged values of each id's smallest export batch."""
+    return _batch_rows(stage, F.min("export_batch"))
 
 
 def incoming_members(stage: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ Stage rows whose year is not four digits are rejected with a reason. Loads appen
 members and facts the store lacks, dimensions before the fact, so a rerun adds nothing.
 
 The incremental load follows landing days: the stage of day D holds the extract rows
-that first appear once the responses landed up to D are included. Because the extract
-only grows with more responses, a row's first day is the later of the first days of its
-artist row and its album row, so all pending days are staged and loaded in one pass.
+that first appear once the responses landed up to D are included. The store keeps the clean
+artists and albums of earlier days, so a run reads only the responses of new days: new artists meet
+all albums, and artists known before meet new albums only. A row's first day is the later of the
+first days of its artist row and its album row, so any number of new days is loaded in one pass.
 New keys continue after the stored maximum in order of (first day, natural key), which
 equals loading the days one at a time.
 """
@@ -108,14 +109,9 @@ def load_album_stage(store: ParquetStore, stage: DataFrame) -> DataFrame:
         store, "dim_album", accepted.select("album_name", "landing_day"), "album_name", "album_id"
     )
     known = store.read("dim_artist").select("artist_id").distinct()
-    first_day = accepted.groupBy("artist_id").agg(F.min("landing_day").alias("_first"))
-    new_artists = (
-        accepted.join(first_day, "artist_id")
-        .filter(F.col("landing_day").eqNullSafe(F.col("_first")))
-        .join(known, "artist_id", "left_anti")
-        .groupBy("artist_id")
-        .agg(F.max("artist_name").alias("artist_name"), F.min("landing_day").alias("landing_day"))
-    )
+    named = accepted.groupBy("artist_id", "landing_day").agg(F.max("artist_name").alias("artist_name"))
+    first = named.groupBy("artist_id").agg(F.min(F.struct("landing_day", "artist_name")).alias("first"))
+    new_artists = first.join(known, "artist_id", "left_anti").select("artist_id", "first.artist_name", "first.landing_day")
     store.append("dim_artist", new_artists)
 
     facts = (
@@ -170,10 +166,15 @@ def require_integrity(store: ParquetStore) -> None:
         raise ValueError(f"album star integrity violated: {[tuple(r) for r in failed]}")
 
 
-def extract_by_first_day(responses: DataFrame) -> DataFrame:
-    """Artist-album extract rows with the landing day on which each first appears."""
+def clean_by_day(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean artists and clean albums with the landing day on which each first appears."""
     artists = clean.clean_artists(artist_hits(responses, landing_day=True), day="landing_day")
     albums = clean.clean_albums(album_hits(responses, landing_day=True), day="landing_day")
+    return artists, albums
+
+
+def pair_by_name(artists: DataFrame, albums: DataFrame) -> DataFrame:
+    """Extract rows of artists and their albums, with the later of the two landing days."""
     a = artists.withColumnRenamed("landing_day", "_artist_day")
     b = albums.withColumnRenamed("landing_day", "_album_day")
     return a.join(b, a["artist_name"] == b["album_artist_name"], "inner").select(
@@ -181,6 +182,46 @@ def extract_by_first_day(responses: DataFrame) -> DataFrame:
     )
 
 
+def extract_by_first_day(responses: DataFrame) -> DataFrame:
+    """Artist-album extract rows with the landing day on which each first appears."""
+    return pair_by_name(*clean_by_day(responses))
+
+
+CLEAN_TABLES = {
+    "clean_artists": _schema(*_EXTRACT_FIELDS[:4]),
+    "clean_albums": _schema(*_EXTRACT_FIELDS[4:]),
+    "day_log": T.StructType([DAY]),
+}
+
+
+def load_landing_days(store: ParquetStore, responses: DataFrame) -> DataFrame:
+    """Load the landing days that the store has not logged; returns the staged extract rows.
+
+    Only responses of these days are read. The star is loaded before the clean rows are stored and the days logged,
+    so a run that stopped is completed by the next one."""
+    for name, schema in CLEAN_TABLES.items():
+        store.create(name, schema)
+    day = F.to_date("landed_at")
+    days = responses.select(day.alias("landing_day")).distinct()
+    new_days = sorted(r[0] for r in days.join(store.read("day_log"), "landing_day", "left_anti").collect())  # one per calendar day
+    if not new_days:
+        return load_album_stage(store, store.spark.createDataFrame([], _schema(*_EXTRACT_FIELDS)))
+    first, last = (F.lit(d).cast("timestamp_ntz") for d in (new_days[0], new_days[-1]))
+    landed = responses.where((F.col("landed_at") >= first) & (F.col("landed_at") < last + F.expr("interval 1 day")) & day.isin(new_days))
+    known, fresh = [], []
+    for name, rows in zip(("clean_artists", "clean_albums"), clean_by_day(landed)):
+        stored = store.read(name)
+        columns = [c for c in stored.columns if c != "landing_day"]
+        known.append(stored)
+        fresh.append(materialize(rows.join(stored.select(columns), columns, "left_anti").select(stored.columns)))
+    staged = pair_by_name(fresh[0], known[1].unionByName(fresh[1])).unionByName(pair_by_name(known[0], fresh[1]))
+    pending = load_album_stage(store, staged)
+    store.append("clean_artists", fresh[0])
+    store.append("clean_albums", fresh[1])
+    store.append("day_log", store.spark.createDataFrame([(d,) for d in new_days], CLEAN_TABLES["day_log"]))
+    return pending
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -217,7 +258,7 @@ def album_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def album_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """Album facts of the extract rows with a four-digit year, dimensions built from them."""
-    kept = catalog_jobs.artist_album_extract_rows(spark, folder).filter(_year_ok())
+    kept = materialize(catalog_jobs.artist_album_extract_rows(spark, folder).filter(_year_ok()))  # bodies are parsed once
     genres = dense_keys(kept.select("genres").distinct(), ["genres"], "genre_id")
     albums = dense_keys(kept.select("album_name").distinct(), ["album_name"], "album_id")
     return (
@@ -238,8 +279,7 @@ def album_star_increment(spark: SparkSession, folder: str, root: str | None = No
     """Load the album star landing day by landing day into an empty store; every appended
     fact with its landing day."""
     store = ParquetStore(spark, root or work_folder(spark, "album-star-increment"))
-    staged = extract_by_first_day(read_table(spark, folder, "search_responses"))
-    load_album_stage(store, staged)
+    load_landing_days(store, read_table(spark, folder, "search_responses"))
     require_integrity(store)
     return store.read("fact").select(*FACT_COLUMNS, "landing_day")
 

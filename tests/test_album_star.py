@@ -111,3 +111,20 @@ def test_album_members_and_keys_are_those_of_the_fact(spark, scratch):
     members = {tuple(r) for r in album_star.album_dimension_load(spark, scratch).collect()}
     assert members == {(1, "Also"), (2, "Good")}
     assert {r["album_id"] for r in album_star.album_fact_load(spark, scratch).collect()} == {1, 2}
+
+
+def test_a_day_needs_only_its_own_responses(spark, scratch):
+    days = [
+        [(1, "album", 200, page("album", ALBUMS[:2]), 0), (5, "artist", 200, page("artist", [artist("Quiet", "a7", 5, ["folk"])]), 0)],
+        [(2, "artist", 200, page("artist", ARTISTS[:1]), 1), (1, "album", 200, page("album", ALBUMS[:2]), 1)],
+        [(3, "artist", 200, page("artist", [artist("Écho Park", "a2", 55, ["folk"])]), 2)],
+        [(4, "album", 200, page("album", [album("Live", "Écho Park", "2004"), album("B-Sides", "Nova Trio", "2003")]), 3)],
+    ]
+    together, single = ParquetStore(spark, f"{scratch}/together"), ParquetStore(spark, f"{scratch}/single")
+    album_star.load_landing_days(together, responses(spark, [r for day in days for r in day]))
+    for day in days:
+        album_star.load_landing_days(single, responses(spark, day))
+        album_star.load_landing_days(single, responses(spark, day))  # a rerun adds nothing
+    for name in ("dim_artist", "dim_genre", "dim_album", "fact"):
+        assert sorted(map(tuple, together.read(name).collect())) == sorted(map(tuple, single.read(name).collect())), name
+    assert single.read("fact").count() == 4

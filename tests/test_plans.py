@@ -5,7 +5,9 @@ import os
 
 import pytest
 
+from setlist.operators import quality, star
 from setlist.plans import artist_star, catalog, checks, extract
+from setlist.schemas import DIM_ARTIST, DIM_GENRE
 
 
 def plan(df) -> str:
@@ -58,3 +60,29 @@ PARSING = [
 @pytest.mark.parametrize("query", PARSING, ids=[q.__name__ for q in PARSING])
 def test_each_body_is_parsed_once(spark, data_root, query):
     assert plan(query(spark, os.path.join(data_root, "sf0.001"))).count("from_json(") == 1
+
+
+def unreduced_joins(node) -> list[str]:
+    """Joins of an optimized plan with a side whose rows were not reduced by an aggregate."""
+    children = [node.children().apply(k) for k in range(node.children().size())]
+    found = [bad for child in children for bad in unreduced_joins(child)]
+    if node.nodeName() == "Join" and not all("Aggregate" in child.toString() for child in children):
+        found.append(node.toString())
+    return found
+
+
+def test_a_hot_artist_is_reduced_before_every_join(spark):
+    stage = spark.createDataFrame([(1, 1, "N", "a", 5, "jazz")], "export_batch int, row_no int, artist_name string, artist_id string, popularity int, genres string")
+    members = spark.createDataFrame([("b", "B")], DIM_ARTIST)
+    genres = spark.createDataFrame([(1, "jazz")], DIM_GENRE)
+    facts = spark.createDataFrame([("b", 1, 1)], "artist_id string, popularity int, genre_id bigint")
+    for result in (
+        star.new_artist_members(stage, members),
+        star.new_artist_facts(stage, genres, facts),
+        star.registry_delta(stage, members),
+        star.incoming_members(stage),
+        star.first_batch_rows(stage),
+        star.changed_artists(stage, members, facts),
+        quality.check_foreign_keys(facts, {"artist_id": members}),
+    ):
+        assert not unreduced_joins(result._jdf.queryExecution().optimizedPlan())
