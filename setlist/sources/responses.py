@@ -71,6 +71,13 @@ def named_items(responses: DataFrame) -> DataFrame:
     )
 
 
+def usable(kind: Column, http_status: Column, body: Column) -> Column:
+    """Whether a response has status 200 and a body that holds an object under its kind."""
+    outline = from_json_whole(body, _OUTLINE_SCHEMA)
+    page = F.coalesce(*[F.when(kind == k, outline.getField(k + "s")) for k in KINDS])
+    return F.coalesce((http_status == 200) & page.isNotNull(), F.lit(False))
+
+
 def announces_next(kind: Column, http_status: Column, body: Column) -> Column:
     """Whether a response is usable and names a next page."""
     outline = from_json_whole(body, _OUTLINE_SCHEMA)
