@@ -35,17 +35,23 @@ _RECORDS = "page_id long, record_type string, payload_digest string, payload_byt
 _MOST_BLOCKS = 200_000  # bounds the directory; blocks grow beyond it
 
 
+def _plain(key: str) -> str:
+    """The key without characters that sort below the space that ends it in the index."""
+    return re.sub(r"[\x00-\x1f\x7f]", lambda found: f"%{ord(found[0]):02X}", re.sub(r"\s", "+", key))
+
+
 def sort_key(url: str | None) -> str:
     """Reversed host, then path and query, without scheme, user and fragment. Text that is no URL
-    sorts as a path without host; null as an empty one."""
+    sorts as a path without host; null as an empty one. White space reads ``+``, other control
+    characters are percent-encoded."""
     try:
         parts = urlsplit((url or "").strip())
         host, port = (parts.hostname or ""), parts.port
     except ValueError:
-        return ")" + re.sub(r"\s", "+", url or "")
+        return _plain(")" + (url or ""))
     port = f":{port}" if port and port not in (80, 443) else ""
     query = f"?{parts.query}" if parts.query else ""
-    return re.sub(r"\s", "+", f"{','.join(reversed(host.split('.')))}{port}){parts.path or '/'}{query}")
+    return _plain(f"{','.join(reversed(host.split('.')))}{port}){parts.path or '/'}{query}")
 
 
 def _files(folder: str) -> tuple[pafs.FileSystem, str]:
@@ -117,7 +123,9 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0, date: str = "1970
         if out:
             out.close()
 
-    joined = keyed.join(newest, "sha", "left").select("page_id", "url", "html", "response")
+    # The html is shuffled once, by page; which capture a page refers to is found on narrow rows.
+    refers = keyed.select("page_id", "sha").join(newest, "sha").select("page_id", "response")
+    joined = rows.join(refers, "page_id", "left").select("page_id", "url", "html", "response")
     joined.mapInArrow(archive, _CAPTURES).write.parquet(f"{folder}/captures")
     captures = spark.read.parquet(f"{folder}/captures")
     _write_index(captures, folder)
