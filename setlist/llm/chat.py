@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 SYSTEM = "system"
 
 
-def rotate(turns: DataFrame, most_letters: int = 4_000_000) -> DataFrame:
+def escaped(text):
+    """Text that can't be taken for a mark: ``<|`` becomes ``<\\|`` and, so that it can be undone, ``<\\`` becomes ``<\\\\``."""
+    return F.replace(F.replace(text, F.lit("<\\"), F.lit("<\\\\")), F.lit("<|"), F.lit("<\\|"))
+
+
+def rotate(turns: DataFrame, most_letters: int | None = None) -> DataFrame:
     """``(conv_id, speaker, part, text, mask)`` from ``(conv_id, turn, role, text)``.
 
     A turn reads ``<|assistant|>``, ``<|user|>name`` or ``<|system|>``, a line break, its text, then
@@ -21,18 +26,19 @@ def rotate(turns: DataFrame, most_letters: int = 4_000_000) -> DataFrame:
     speaker's texts with their end marks. Turns are ordered by number, then role and text, nulls
     first. Rows repeated exactly count once. Instructions of the role ``system`` keep that role
     and are no participant, nor are turns without a role, which read as a user without a name.
-    Null texts are empty. A dialogue with no participant gives no row.
+    Null texts are empty. Marks that occur in texts and names are escaped. A dialogue with no participant gives no row.
 
-    A dialogue is one text, part 0. Only one of more than ``most_letters`` letters, with 64 added for
-    each turn, is cut into parts of about that size, so no row grows with the longest dialogue. Each
-    later part starts with the system turns of the parts before it.
+    A dialogue is one text, part 0. Where ``most_letters`` is given, a longer one, with 64 letters added for
+    each turn, is cut into parts of about that size; each later part starts with the system turns of the parts
+    before it.
     """
     turns = turns.select("conv_id", F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string")).distinct()
     dialogue = Window.partitionBy("conv_id")
     in_order = dialogue.orderBy("turn", "role", "text")
     size = F.coalesce(F.length("text"), F.lit(0)) + 64
     before = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
-    placed = turns.select("*", F.row_number().over(in_order).alias("place"), F.floor(before / most_letters).alias("own_part"))
+    own_part = F.floor(before / most_letters) if most_letters else F.lit(0).cast("long")
+    placed = turns.select("*", F.row_number().over(in_order).alias("place"), own_part.alias("own_part"))
     placed = placed.withColumn("last_part", F.max("own_part").over(dialogue))
     in_parts = F.when(F.col("role") == SYSTEM, F.sequence("own_part", "last_part")).otherwise(F.array("own_part"))
     parts = (
@@ -46,14 +52,14 @@ def rotate(turns: DataFrame, most_letters: int = 4_000_000) -> DataFrame:
         return (
             F.when(turn["role"] == F.col("speaker"), F.lit("<|assistant|>\n"))
             .when(turn["role"] == SYSTEM, F.lit("<|system|>\n"))
-            .otherwise(F.concat(F.lit("<|user|>"), F.coalesce(turn["role"], F.lit("")), F.lit("\n")))
+            .otherwise(F.concat(F.lit("<|user|>"), escaped(F.coalesce(turn["role"], F.lit(""))), F.lit("\n")))
         )
 
     pieces = F.transform(
         "turns",
         lambda t: F.struct(
             head(t).alias("head"),
-            F.concat(F.coalesce(t["text"], F.lit("")), F.lit("<|end|>\n")).alias("body"),
+            F.concat(escaped(F.coalesce(t["text"], F.lit(""))), F.lit("<|end|>\n")).alias("body"),
             F.coalesce(t["role"] == F.col("speaker"), F.lit(False)).alias("own"),
         ),
     )

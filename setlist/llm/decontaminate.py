@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,11 +50,19 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def _apart(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across ``start`` or ``end``."""
+    inside = lambda at: 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+    return not inside(start) and not inside(end)
+
+
 class Matcher:
     """Finds a block of test items in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], error_share: float):
-        self.items, self.budgets = dict(items), {}
+    def __init__(self, items: list[tuple[int, str]], error_share: float, short: int):
+        import ahocorasick
+
+        self.items, self.budgets, self.short = dict(items), {}, short
         owners: dict[str, list[tuple[int, int]]] = {}
         for key, item in items:
             self.budgets[key] = budget = int(len(item) * error_share)
@@ -77,25 +84,33 @@ class Matcher:
                     low = max(0, end + 1 - size - offset - budget)
                     high = end + 1 - size - offset + len(self.items[key]) + budget
                     spans = windows.setdefault(key, [])
-                    if spans and low <= spans[-1][1]:
+                    if len(self.items[key]) < self.short:
+                        spans.append([low, high])
+                    elif spans and low <= spans[-1][1]:
                         spans[-1][0], spans[-1][1] = min(spans[-1][0], low), max(spans[-1][1], high)
                     else:
                         spans.append([low, high])
         found = {}
         for key, spans in windows.items():
-            item = self.items[key]
-            edits, end = min((d, low + e) for low, high in spans for d, e in [best_match(item, text[low:high])])
-            if edits <= self.budgets[key]:
+            item, places = self.items[key], []
+            for low, high in spans:
+                edits, end = best_match(item, text[low:high])
+                if edits <= self.budgets[key]:
+                    places.append((edits, low + end))
+            for edits, end in sorted(places):
                 _, length = best_match(item[::-1], text[max(0, end - len(item) - edits) : end][::-1])
-                found[key] = (edits, end - length, end)
+                if len(item) >= self.short or _apart(text, end - length, end):
+                    found[key] = (edits, end - length, end)
+                    break
         return found
 
 
-def find_items(documents: DataFrame, items: DataFrame, error_share: float = 0.05, least_letters: int = 50, block_letters: int = 4_000_000) -> DataFrame:
+def find_items(documents: DataFrame, items: DataFrame, error_share: float = 0.05, least_letters: int = 16, short: int = 50, block_letters: int = 4_000_000) -> DataFrame:
     """``(doc_id, item_id, edits, start, end)``: the test items that each document holds.
 
-    An item may differ by ``error_share`` of its length in edits. Items with fewer than
-    ``least_letters`` letters are too short to tell a leak from chance and are not looked for. ``start``
+    An item may differ by ``error_share`` of its length in edits. Items with fewer than ``short`` letters count only
+    between word boundaries. Those with fewer than ``least_letters``, a word or two, say nothing about a leak and
+    are not looked for. ``start``
     and ``end`` are letters of the normalised text. Null and empty texts hold nothing; repeated rows
     give repeated results. Items are matched in blocks of ``block_letters`` letters, which bounds each
     automaton; every block reads all documents.
@@ -108,7 +123,7 @@ def find_items(documents: DataFrame, items: DataFrame, error_share: float = 0.05
         shared = spark.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            matcher = Matcher(shared.value, error_share)
+            matcher = Matcher(shared.value, error_share, short)
             for batch in batches:
                 rows = [
                     (doc, item, *place)

@@ -321,8 +321,9 @@ def _verified(texts: DataFrame, pairs: DataFrame, threshold: float, path: str) -
 def drop_repeated(documents: DataFrame, **options) -> DataFrame:
     """The documents, with all their columns, without the lines that :func:`repeated_lines` reports.
     Every document stays, even if no line is left of it."""
-    lines = repeated_lines(documents, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
-    kept = F.filter(F.split("text", "\n"), lambda _, n: ~F.array_contains("_lines", n))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = documents.join(lines, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in documents.columns])
+    lines = repeated_lines(documents, **options).groupBy("doc_id").agg(F.collect_set("line").alias("numbers"))
+    numbers = F.col("found.numbers")
+    kept = F.filter(F.split("given.text", "\n"), lambda _, n: ~F.array_contains(numbers, n))
+    text = F.when(numbers.isNull(), F.col("given.text")).otherwise(F.array_join(kept, "\n"))
+    joined = documents.alias("given").join(lines.alias("found"), F.col("given.doc_id").eqNullSafe(F.col("found.doc_id")), "left")
+    return joined.select(*[text.alias("text") if c == "text" else F.col(f"given.`{c}`") for c in documents.columns])

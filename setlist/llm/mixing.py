@@ -182,9 +182,11 @@ def mix(documents: DataFrame, placed: DataFrame, seed: int = 11) -> DataFrame:
     """The mixed documents: the rows of ``documents`` once per copy, with ``copy``, ``shard`` and
     ``position``, a random key that orders the rows of a shard. Columns of ``documents`` with these
     names are replaced."""
-    taken = placed.where(F.col("copy").isNotNull()).select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copy", "shard")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    given = documents.drop("copy", "shard", "position")
+    taken = placed.where(F.col("copy").isNotNull()).select("doc_id", "source", "copy", "shard")
+    same = [F.col(f"given.{c}").eqNullSafe(F.col(f"taken.{c}")) for c in ("doc_id", "source")]
     return (
-        documents.drop("copy", "shard", "position").join(taken, same).drop("_id", "_source")
+        given.alias("given").join(taken.alias("taken"), same)
+        .select(*[F.col(f"given.`{c}`") for c in given.columns], "taken.copy", "taken.shard")
         .withColumn("position", F.xxhash64(F.col("doc_id").cast("string"), "copy", F.lit(seed + 1)))
     )
