@@ -27,7 +27,7 @@ from setlist.session import materialize
 
 LONGEST = 3  # words of a phrase
 _TRIGGER = 12  # one word in so many starts a chunk
-_BLOCK = 12 << 20  # text bytes whose chunks are worked on together
+_BLOCK = 5 << 20  # text bytes whose chunks are worked on together
 _PARTS = 32  # of a language, ranked apart before the final ranking
 _PUNCTUATION = byte_set((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _SPACE = byte_set((0x09, 0x09), (0x20, 0x20))
