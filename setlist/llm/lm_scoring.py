@@ -11,8 +11,9 @@ add up to one at most; ``P(w)`` is the smoothed share of the word itself, and al
 after one that training lacks.
 
 Every pair is stored, however rare, so the filter grows with the corpus and is never held in one place.
-It lies in segments, one per hash range of the pairs. Blocks of documents send the words and pairs they
-hold to the ranges by a shuffle and get counts and levels back.
+It lies in segments, one per hash range, next to the exact counts of the words of that range. Blocks of
+documents send the words and pairs they hold to the ranges by a shuffle and get counts and levels back, so
+any table can be scored, whether the model has seen its texts or not.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setlist.llm.words import count_words, mix, slices, word_hashes
+from setlist.llm.words import bytes_joined, bytes_spread, count_words, mix, slices, word_hashes
 from setlist.session import work_folder
 
 PAIR_SHARE = 0.6  # of a word's probability that its pair with the word before decides
@@ -47,38 +48,37 @@ def neighbours(sequence: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + sequence)
 
 
-def _by_range(keys: np.ndarray, ranges: int) -> np.ndarray:
-    return ((mix(keys) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Where each hash range starts in ascending keys."""
+    return np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
 
 
-def _in_ranges(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts keys of a hash range together, and where each range starts in it."""
-    at = _by_range(keys, ranges).astype(np.uint16 if ranges <= 1 << 16 else np.int64)
-    order = np.argsort(at, kind="stable")
-    return order, np.searchsorted(at[order], np.arange(ranges + 1))
+_ASKED = "range long, block long, words binary, pairs binary"
+_COUNTED = f"{_ASKED}, word_counts binary, pair_counts binary"
 
 
-_PACKED = "range long, block long, words binary, pairs binary, counts binary"
+def _packed(block: int, ranges: int, words: np.ndarray, pairs: np.ndarray, **counts: np.ndarray) -> pa.RecordBatch:
+    """One row per hash range with its words and pairs, which are given in ascending order, and with
+    their ``word_counts`` and ``pair_counts`` if those are given too."""
+    of_words, of_pairs = _cuts(words, ranges), _cuts(pairs, ranges)
+    used = np.flatnonzero(np.diff(of_words) + np.diff(of_pairs))
+    columns = {"range": pa.array(used, pa.int64()), "block": pa.array(np.full(len(used), block), pa.int64())}
+    for name, values in {"words": words, "pairs": pairs, **counts}.items():
+        cuts = of_words if name.startswith("word") else of_pairs
+        columns[name] = pa.array([bytes_spread(values[cuts[k] : cuts[k + 1]]) for k in used], pa.binary())
+    return pa.RecordBatch.from_pydict(columns)
 
 
-def _packed(words: np.ndarray, pairs: np.ndarray, counts: np.ndarray, of_pairs: bool, ranges: int, block: int) -> pa.RecordBatch:
-    """One row per hash range with its words and pairs, in their order, and the counts of either."""
-    (by_word, word_cuts), (by_pair, pair_cuts) = _in_ranges(words, ranges), _in_ranges(pairs, ranges)
-    counts = counts.astype(np.int64)[by_pair if of_pairs else by_word]
-    parts = [(words[by_word], word_cuts), (pairs[by_pair], pair_cuts), (counts, pair_cuts if of_pairs else word_cuts)]
-    used = np.flatnonzero(np.diff(word_cuts) + np.diff(pair_cuts))
-    columns = [pa.array([x[cuts[k] : cuts[k + 1]].tobytes() for k in used], pa.binary()) for x, cuts in parts]
-    return pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array([block] * len(used), pa.int64()), *columns], ["range", "block", "words", "pairs", "counts"])
+def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all rows end to end, and where each row starts in them."""
+    rows = [bytes_joined(x.as_py()) for x in column]
+    return np.concatenate([np.zeros(0, np.uint64), *rows]), np.cumsum([0, *map(len, rows)])
 
 
-def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_py(), kind) for x in column] or [np.zeros(0, kind)]
-
-
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, their total counts, and the place of each given key among them."""
-    distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(inverse, np.concatenate(counts), len(distinct)).astype(np.int64), inverse
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, and their total counts."""
+    distinct, inverse = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(inverse, counts, len(distinct)).astype(np.int64)
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -117,13 +117,13 @@ def stored_levels(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
 class LanguageModel:
     tokens: int  # in training
     distinct: int
-    ranges: int  # hash ranges of the pairs
-    segments: DataFrame  # ``(range, bits)``
+    ranges: int  # hash ranges of words and pairs
+    segments: DataFrame  # ``(range, words, counts, bits)``
 
 
 def learn(texts: DataFrame) -> LanguageModel:
-    """Count the words and pairs of all rows of ``texts`` (column ``text``; null counts as empty). The
-    filter is stored in the session's checkpoint folder."""
+    """Count the words and pairs of all rows of ``texts`` (column ``text``; null counts as empty). Counts
+    and filter are stored in the session's checkpoint folder."""
     texts = texts.select(F.col("text").cast("string"))
     spark = texts.sparkSession
 
@@ -139,63 +139,63 @@ def learn(texts: DataFrame) -> LanguageModel:
         for batch in batches:
             for part in slices(batch, "text", _BLOCK):
                 sequence, _ = tokens(part.column("text"))
-                yield _packed(np.unique(sequence), *np.unique(neighbours(sequence), return_counts=True), True, ranges, 0)
+                (words, word_counts), (pairs, pair_counts) = (np.unique(x, return_counts=True) for x in (sequence, neighbours(sequence)))
+                yield _packed(0, ranges, words, pairs, word_counts=word_counts, pair_counts=pair_counts)
 
     def build(table: pa.Table) -> pa.Table:
-        words = np.unique(np.concatenate(_unpacked(table.column("words"), np.uint64)))
-        pairs, counts, _ = _summed(_unpacked(table.column("pairs"), np.uint64), _unpacked(table.column("counts"), np.int64))
-        return pa.table({"range": table.column("range")[:1], "distinct": [len(words)], "bits": pa.array([segment(pairs, levels(counts))], pa.binary())})
+        packed = {name: _unpacked(table.column(name))[0] for name in ("words", "pairs", "word_counts", "pair_counts")}
+        words, counts = _summed(packed["words"], packed["word_counts"])
+        pairs, pair_counts = _summed(packed["pairs"], packed["pair_counts"])
+        columns = [bytes_spread(words), bytes_spread(counts), segment(pairs, levels(pair_counts))]
+        return pa.table([table.column("range")[:1], [len(words)], *(pa.array([x], pa.binary()) for x in columns)], names=["range", "distinct", "words", "counts", "bits"])
 
     folder = work_folder(spark, "word-pairs")
-    texts.mapInArrow(count, _PACKED).groupBy("range").applyInArrow(build, "range long, distinct long, bits binary").write.parquet(folder)
+    stored = "range long, distinct long, words binary, counts binary, bits binary"
+    texts.mapInArrow(count, _COUNTED).groupBy("range").applyInArrow(build, stored).write.parquet(folder)
     built = spark.read.parquet(folder)
-    return LanguageModel(total or 0, built.agg(F.sum("distinct")).first()[0] or 0, ranges, built.select("range", "bits"))
+    return LanguageModel(total or 0, built.agg(F.sum("distinct")).first()[0] or 0, ranges, built.drop("distinct"))
 
 
-def score(documents: DataFrame, model: LanguageModel, learned_from: Column) -> DataFrame:
+def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``(doc_id, n_tokens, n_known, base_score, score)`` for every document, whole texts read.
 
     Scores are log10 probabilities of the text with its end. ``base_score`` uses exact single word
-    counts with 0.1 added to each; ``score`` is the pair model. ``learned_from`` says which rows the
-    model was fitted on. Null texts are empty; repeated rows give repeated results.
+    counts with 0.1 added to each; ``score`` is the pair model. A text scores the same in every table.
+    Null texts are empty; repeated rows give repeated results.
     """
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learned_from, F.lit(False)).alias("learned"))
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(-(-size // _BLOCK) or 1)))
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(-(-size // _BLOCK) or 1)))
     # Many more documents than the model was learned from: several parts of a range share its segment.
     parts = max(1, size // _BLOCK // model.ranges)
     ranges, total, distinct = model.ranges * parts, model.tokens, model.distinct
-    segments = model.segments.select(F.explode(F.sequence(F.col("range") * parts, F.col("range") * parts + parts - 1)).alias("range"), "bits")
+    each_part = F.explode(F.sequence(F.col("range") * parts, F.col("range") * parts + parts - 1))
+    segments = model.segments.select(each_part.alias("range"), "words", "counts", "bits")
 
     def ask(table: pa.Table) -> pa.Table:
-        block = table.column("block")[0].as_py()
-        sequence, starts = tokens(table.column("text"))
-        words, inverse = np.unique(sequence, return_inverse=True)
-        learned = np.repeat(table.column("learned").to_numpy().astype(float), np.diff(starts))
-        return pa.Table.from_batches([_packed(words, np.unique(neighbours(sequence)), np.bincount(inverse, learned, len(words)), False, ranges, block)])
+        sequence, _ = tokens(table.column("text"))
+        return pa.Table.from_batches([_packed(table.column("block")[0].as_py(), ranges, np.unique(sequence), np.unique(neighbours(sequence)))])
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        words, pairs = (_unpacked(asked.column(name), np.uint64) for name in ("words", "pairs"))
-        _, totals, inverse = _summed(words, _unpacked(asked.column("counts"), np.int64))
-        level = stored_levels(np.concatenate(_unpacked(stored.column("bits"), np.uint8)), np.concatenate(pairs))
-        columns = []
-        for found, keys in ((totals[inverse], words), (level, pairs)):
-            cuts = np.cumsum([0, *map(len, keys)])
-            columns.append(pa.array([found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])][: asked.num_rows], pa.binary()))
-        return pa.table({"range": asked.column("range"), "block": asked.column("block"), "counts": columns[0], "levels": columns[1]})
+        (words, word_cuts), (pairs, pair_cuts) = _unpacked(asked.column("words")), _unpacked(asked.column("pairs"))
+        known, counts = _unpacked(stored.column("words"))[0], _unpacked(stored.column("counts"))[0]
+        found = np.zeros(len(words), np.uint64)
+        if len(known):
+            at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+            found = np.where(known[at] == words, counts[at], found)
+        bits = stored.column("bits")[0].as_py() if stored.num_rows else b""
+        level = stored_levels(np.frombuffer(bits, np.uint8), pairs)
+        columns = [
+            pa.array([bytes_spread(found[a:b]) for a, b in zip(word_cuts, word_cuts[1:])], pa.binary()),
+            pa.array([level[a:b].tobytes() for a, b in zip(pair_cuts, pair_cuts[1:])], pa.binary()),
+        ]
+        return pa.table([asked.column("range"), asked.column("block"), *columns], names=["range", "block", "counts", "levels"])
 
     def evaluate(answers: pa.Table, table: pa.Table) -> pa.Table:
-        answers = answers.sort_by("range")
+        answers = answers.sort_by("range")  # ranges ascend with the keys, so answers follow the distinct keys
         sequence, starts = tokens(table.column("text"))
-
-        def answered(keys: np.ndarray, column: str, kind: type) -> np.ndarray:
-            """What the ranges say of each key, in the order of the text."""
-            distinct_keys, inverse = np.unique(keys, return_inverse=True)
-            values = np.zeros(len(distinct_keys))
-            values[_in_ranges(distinct_keys, ranges)[0]] = np.concatenate(_unpacked(answers.column(column), kind))
-            return values[inverse]
-
-        count, level = answered(sequence, "counts", np.int64), answered(neighbours(sequence), "levels", np.uint8)
+        count = _unpacked(answers.column("counts"))[0].astype(np.int64)[np.unique(sequence, return_inverse=True)[1]]
+        level = np.frombuffer(b"".join(answers.column("levels").to_pylist()), np.uint8)[np.unique(neighbours(sequence), return_inverse=True)[1]]
         before = np.concatenate([[count[starts[1] - 1]], count[:-1]])
         single = (count + 0.1) / (total + 0.1 * (distinct + 1))
         pair = np.where(level > 0, np.minimum(_STEP ** (level - 1) / np.maximum(before, 1), 1), 0)
@@ -203,7 +203,7 @@ def score(documents: DataFrame, model: LanguageModel, learned_from: Column) -> D
         sums = [np.add.reduceat(x, starts[:-1]) for x in (np.log10(single), np.log10(chance), (count > 0).astype(np.int64))]
         return pa.table({"doc_id": table.column("doc_id"), "n_tokens": np.diff(starts), "n_known": sums[2], "base_score": sums[0], "score": sums[1]})
 
-    asked = blocks.groupBy("block").applyInArrow(ask, _PACKED)
+    asked = blocks.groupBy("block").applyInArrow(ask, _ASKED)
     answers = asked.groupBy("range").cogroup(segments.groupBy("range")).applyInArrow(answer, "range long, block long, counts binary, levels binary")
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     return answers.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(evaluate, schema)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setlist.llm.components import connected
-from setlist.llm.words import mix, slices, word_hashes
+from setlist.llm.words import bytes_joined, bytes_spread, mix, slices, word_hashes
 from setlist.session import work_folder
 
 _RANGE_BYTES = 12 << 20  # text whose n-grams one hash range holds, on average
@@ -61,16 +61,6 @@ def document_grams(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[new], texts[new]
 
 
-def _spread(grams: np.ndarray) -> bytes:
-    """The first bytes of all n-grams, then their second bytes, and so on. Of ascending n-grams of one range the first
-    bytes hardly change, so the shuffle's compression takes them away."""
-    return np.ascontiguousarray(grams.astype(">u8").view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def _joined(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
-
-
 def _pack(documents: DataFrame, n: int, ranges: int) -> DataFrame:
     """N-grams by hash range, and for each block of documents its ids, set sizes and the n-grams it
     already knows to be shared. An n-gram goes to its range once per block, however common it is."""
@@ -90,13 +80,13 @@ def _pack(documents: DataFrame, n: int, ranges: int) -> DataFrame:
                 shared_here[:-1] = ~first[1:]
                 shared_here |= ~first
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-                rows = [(-block, block, _spread(grams[shared_here]), docs[shared_here].tobytes(), ids.tobytes(), sizes.tobytes())]
+                rows = [(-block, block, bytes_spread(grams[shared_here]), docs[shared_here].tobytes(), ids.tobytes(), sizes.tobytes())]
                 grams, docs, known = grams[first], docs[first], shared_here[first]
                 at = ((grams >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
                 cuts = np.searchsorted(at, np.arange(ranges + 1))
                 for k in np.flatnonzero(np.diff(cuts)):
                     here = slice(cuts[k], cuts[k + 1])
-                    rows.append((int(k), block, _spread(grams[here]), docs[here].tobytes(), None, np.packbits(known[here]).tobytes()))
+                    rows.append((int(k), block, bytes_spread(grams[here]), docs[here].tobytes(), None, np.packbits(known[here]).tobytes()))
                 yield _batch(rows)
 
     return documents.mapInArrow(run, _PACKED)
@@ -114,7 +104,7 @@ def _answer(table: pa.Table) -> pa.Table:
     if table.column("ids")[0].is_valid:
         return table
     blocks = table.column("block").to_numpy()
-    grams = [_joined(x.as_py()) for x in table.column("grams")]
+    grams = [bytes_joined(x.as_py()) for x in table.column("grams")]
     docs = [np.frombuffer(x.as_py(), np.uint16) for x in table.column("docs")]
     known = np.concatenate([np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=len(g)).astype(bool) for x, g in zip(table.column("sizes"), grams)])
     owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
@@ -130,7 +120,7 @@ def _answer(table: pa.Table) -> pa.Table:
     cuts = np.searchsorted(owner[shared], np.arange(len(grams) + 1))
     every, docs = every[shared], docs[shared]
     for k in np.flatnonzero(np.diff(cuts)):
-        rows.append((0, int(blocks[k]), _spread(every[cuts[k] : cuts[k + 1]]), docs[cuts[k] : cuts[k + 1]].tobytes(), None, None))
+        rows.append((0, int(blocks[k]), bytes_spread(every[cuts[k] : cuts[k + 1]]), docs[cuts[k] : cuts[k + 1]].tobytes(), None, None))
     return pa.Table.from_batches([_batch(rows)])
 
 
@@ -140,7 +130,7 @@ def _survivors(percent: int):
     def run(table: pa.Table) -> pa.Table:
         head = next(row for row in table.to_pylist() if row["ids"] is not None)
         ids, sizes = np.frombuffer(head["ids"], np.int64), np.frombuffer(head["sizes"], np.int32)
-        grams = np.concatenate([_joined(x.as_py()) for x in table.column("grams")])
+        grams = np.concatenate([bytes_joined(x.as_py()) for x in table.column("grams")])
         docs = np.concatenate([np.frombuffer(x.as_py(), np.uint16) for x in table.column("docs")])
         enough = np.bincount(docs, minlength=len(ids)) * 100 >= percent * sizes
         kept = enough[docs]

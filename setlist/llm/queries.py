@@ -95,9 +95,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document, learned from all but the held-out tenth."""
     documents = read(spark, folder, "documents")
-    learned = ~held_out("doc_id", 10)
-    model = lm_scoring.learn(documents.where(learned))
-    return lm_scoring.score(documents, model, learned).select(
+    model = lm_scoring.learn(documents.where(~held_out("doc_id", 10)))
+    return lm_scoring.score(documents, model).select(
         "doc_id", held_out("doc_id", 10).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )

@@ -41,6 +41,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def bytes_spread(values: np.ndarray) -> bytes:
+    """The first bytes of all 64-bit values, then their second bytes, and so on. Of ascending hashes in one range, or of
+    small counts, the first bytes hardly change, so the shuffle's compression takes them away."""
+    return np.ascontiguousarray(values.astype(">u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def bytes_joined(packed: bytes) -> np.ndarray:
+    """The values that ``bytes_spread`` packed."""
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+
+
 def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
     """``P^i`` and ``P^-i`` for ``i < size``, kept for the usual chunk size."""
     room = max(CHUNK + (1 << 16), size)

@@ -129,25 +129,36 @@ def test_base_scores_are_exact_and_pairs_help(docs, texts, nothing):
     counts = Counter(t for k, own in enumerate(tokens) if k % 3 for t in own)
     total, distinct = sum(counts.values()), len(counts)
     assert (model.tokens, model.distinct) == (total, distinct)
-    for r in lm_scoring.score(docs, model, learned).collect():
+    for r in lm_scoring.score(docs, model).collect():
         own = tokens[r["doc_id"]]
         assert (r["n_tokens"], r["n_known"]) == (len(own), sum(counts[t] > 0 for t in own))
         assert r["base_score"] == pytest.approx(sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (distinct + 1))) for t in own))
         assert r["score"] <= 0
-    rows = lm_scoring.score(docs, model, learned).where("doc_id % 3 != 0").agg(F.sum("score"), F.sum("base_score")).first()
+    rows = lm_scoring.score(docs, model).where("doc_id % 3 != 0").agg(F.sum("score"), F.sum("base_score")).first()
     assert rows[0] > rows[1]
-    assert lm_scoring.score(nothing, lm_scoring.learn(nothing), F.lit(True)).count() == 0
+    assert lm_scoring.score(nothing, lm_scoring.learn(nothing)).count() == 0
 
 
 def test_rare_pairs_count_in_large_corpora(spark):
     corpus = spark.range(40).select(F.expr("repeat('ab ', 300000)").alias("text"))
     model = lm_scoring.learn(corpus.unionByName(spark.createDataFrame([("seen once",)], "text string")))
     asked = spark.createDataFrame([(1, "seen once"), (2, "once seen")], "doc_id long, text string")
-    learned = asked.unionByName(corpus.select(F.lit(3).alias("doc_id"), "text"))
-    scores = {r["doc_id"]: r["score"] for r in lm_scoring.score(learned, model, F.col("doc_id") != 2).where("doc_id < 3").collect()}
+    scores = {r["doc_id"]: r["score"] for r in lm_scoring.score(asked, model).collect()}
     assert scores[1] > scores[2] + 3
 
 
+def test_a_text_scores_the_same_in_any_table(spark, docs, nothing):
+    model = lm_scoring.learn(docs)
+    among_all = {r["doc_id"]: tuple(r)[1:] for r in lm_scoring.score(docs, model).collect()}
+    for doc_id in (0, 7, 12):
+        (alone,) = lm_scoring.score(docs.where(F.col("doc_id") == doc_id), model).collect()
+        assert tuple(alone)[1:] == pytest.approx(among_all[doc_id]) and (alone["n_known"] == alone["n_tokens"])
+    many = docs.unionByName(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    assert lm_scoring.score(many, model).count() == 2 * docs.count()
+    unseen = lm_scoring.score(docs, lm_scoring.learn(nothing))
+    assert unseen.agg(F.max("n_known")).first()[0] == 0
+
+
 def test_edit_distance_equals_dynamic_programming():
     rng = random.Random(1)
     for _ in range(200):
