@@ -1,22 +1,21 @@
 """Toxicity scores from two class-conditional Kneser-Ney models.
 
-One model describes toxic texts, the other ordinary ones. Both spell words letter by letter: an
-event is the next letter after the letters read so far, so inflected or misspelt forms of an
-expression share the evidence of its stem. As in Kneser-Ney smoothing, an event counts the distinct
-word pairs it occurs in (copies of a text add nothing), a fixed amount is discounted from every
-count, and the freed mass goes to a backoff distribution. That distribution is shared: it is
-estimated from both classes together, so where evidence is thin both models agree and the
-log-likelihood ratio is zero.
-
-A text's feature is the sum of the log-likelihood ratios of its telling words divided by its number
-of words. A word is telling if its ratio passes ``evidence``; the small ratios of common words mostly
-say which language a text is in. A one-dimensional logistic fit turns the feature into a probability.
+One model describes toxic texts, the other ordinary ones. Both spell words byte by byte: an event is
+the next byte after those read so far, so inflected or misspelt forms of an expression share the
+evidence of its stem. As in Kneser-Ney smoothing, an event counts the distinct word pairs it occurs in
+(copies of a text add nothing), a fixed amount is discounted from every count, and the freed mass goes
+to a backoff distribution. That distribution is shared: it is estimated from both classes together, so
+where evidence is thin both models agree and the log-likelihood ratio is near zero.
+
+A text has two features. The first compares its log-likelihoods under both models, divided by its
+number of words. One insult in a long text hardly moves that mean, so the second adds up only the words
+whose own ratio passes ``evidence``. A logistic fit turns both into a probability.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -28,79 +27,90 @@ from setlist.llm.samples import labelled_sample
 from setlist.llm.words import byte_hashes, slices, word_hashes
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+PIECE = 24  # bytes; longer words, as in scripts without spaces, are read in pieces of this size
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``stems``: hashes of word starts, ascending; ``lengths``: their distinct lengths in bytes;
-    ``ratios``: log-likelihood ratio of a word that ends its known letters there."""
+    """``stems``: hashes of the known starts of words, ascending; ``ratios``: log-likelihood ratio of a
+    word that leaves the known stems there; ``unknown``: that of a word whose first byte is new;
+    ``weights``: of the two features and the constant."""
 
     stems: np.ndarray
     ratios: np.ndarray
-    lengths: tuple[int, ...]
-    slope: float = 1.0
-    intercept: float = 0.0
+    unknown: float
+    evidence: float
+    weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
     def features(self, column: pa.Array) -> np.ndarray:
-        """Length-normalised log-likelihood ratio of each text; 0 for a text without words."""
-        if not len(self.stems):
-            return np.zeros(len(column))
-        values = []
+        """``[text, 2]``: mean log-likelihood ratio, and the share of telling words on a log scale.
+        Both are 0 for a text without words."""
+        n = len(column)
+        sums, telling, sizes = np.zeros(n), np.zeros(n), np.zeros(n)
         for starts, ends, texts, hashes in byte_hashes(column):
-            found = np.zeros(len(starts))
-            alive = np.arange(len(starts))
-            for length in self.lengths:
+            pieces = -(-(ends - starts) // PIECE)
+            place = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            starts, ends, texts = np.repeat(starts, pieces) + PIECE * place, np.repeat(ends, pieces), np.repeat(texts, pieces)
+            ratios = np.full(len(starts), self.unknown)
+            alive = np.arange(len(starts) if len(self.stems) else 0)
+            for length in range(1, PIECE + 1):  # a start is only known if all shorter ones are
                 alive = alive[ends[alive] - starts[alive] >= length]
                 if not len(alive):
                     break
                 keys = hashes(starts[alive], starts[alive] + length)
                 at = np.minimum(np.searchsorted(self.stems, keys), len(self.stems) - 1)
                 hit = self.stems[at] == keys
-                found[alive[hit]] = self.ratios[at[hit]]
-            values.append((texts, found))
-        texts = np.concatenate([t for t, _ in values]) if values else np.zeros(0, np.int64)
-        found = np.concatenate([v for _, v in values]) if values else np.zeros(0)
-        n = len(column)
-        return np.bincount(texts, found, n) / np.maximum(np.bincount(texts, minlength=n), 1)
+                alive = alive[hit]
+                ratios[alive] = self.ratios[at[hit]]
+            sums += np.bincount(texts, ratios, n)
+            telling += np.bincount(texts, np.where(ratios > self.evidence, ratios, 0), n)
+            sizes += np.bincount(texts, minlength=n)
+        sizes = np.maximum(sizes, 1)
+        return np.stack([sums / sizes, np.log1p(1000 * telling / sizes)], 1)
 
     def scores(self, column: pa.Array) -> np.ndarray:
-        x = np.log1p(1000 * np.maximum(self.features(column), 0))
-        return 1 / (1 + np.exp(-(self.intercept + self.slope * x)))
+        return 1 / (1 + np.exp(-(self.features(column) @ self.weights[:2] + self.weights[2])))
 
 
-def _stem_counts(texts: DataFrame, depth: int, discount: float) -> pd.DataFrame:
-    """``stem, ordinary, toxic``: distinct word pairs by the first letters of their second word,
-    for stems with toxic evidence left after the discount. Bounded by the sample ``texts``."""
+def _stem_counts(texts: DataFrame, discount: float) -> pd.DataFrame:
+    """``stem, ordinary, toxic``: distinct word pairs by the first bytes of their second word, for stems
+    with evidence left after the discount. Bounded by the sample ``texts``."""
     words = F.filter(F.split(F.translate("text", UPPER, LOWER), "[ \\t-\\r]+"), lambda w: w != "")
     pairs = (
         texts.select("label", words.alias("words"))
         .select("label", F.explode(F.arrays_zip(F.concat(F.array(F.lit("")), F.col("words")).alias("before"), F.col("words").alias("word"))).alias("pair"))
         .where("pair.word IS NOT NULL")
-        .select("label", F.xxhash64("pair.before").alias("before"), F.col("pair.word").alias("word"))
+        .select("label", F.xxhash64("pair.before").alias("before"), F.col("pair.word").cast("binary").alias("word"))
         .distinct()
         .groupBy("word")
         .agg(F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic"))
     )
-    lengths = F.sequence(F.lit(0), F.least(F.length("word"), F.lit(depth)))
+    starts = F.sequence(F.lit(1), F.octet_length("word"), F.lit(PIECE))
+    pieces = pairs.select("ordinary", "toxic", F.explode(F.transform(starts, lambda at: F.substring("word", at, F.lit(PIECE)))).alias("piece"))
+    lengths = F.sequence(F.lit(0), F.octet_length("piece"))
     return (
-        pairs.select("ordinary", "toxic", F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("stem"))
+        pieces.groupBy("piece").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+        .select("ordinary", "toxic", F.explode(F.transform(lengths, lambda n: F.substring("piece", F.lit(1), n))).alias("stem"))
         .groupBy("stem")
         .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .where(F.col("toxic") > discount)
+        .where(F.col("ordinary") + F.col("toxic") > discount)
         .toPandas()
     )
 
 
-def stem_ratios(counts: pd.DataFrame, backoff: float, discount: float, evidence: float) -> dict[str, float]:
-    """Log-likelihood ratio of the words whose known letters end at each stem.
+def stem_ratios(counts: pd.DataFrame, backoff: float, discount: float) -> dict[bytes, float]:
+    """Log-likelihood ratio of the words that leave the known stems at each stem.
 
-    ``counts`` as from :func:`_stem_counts`. Letters that lead out of the known stems count as one
-    event, ``other``. Stems that are not telling are kept only below telling ones, which they overrule.
+    ``counts`` as from :func:`_stem_counts`. Bytes that lead out of the known stems, and the end of the
+    word, count as one event.
     """
     if not len(counts):
         return {}
-    t = counts.assign(above=counts["stem"].str[:-1], size=counts["stem"].str.len()).set_index("stem")
-    t["above"] = t["above"].where(t["size"] > 0)
+    t = counts.assign(stem=[bytes(stem) for stem in counts["stem"]])
+    t = t.assign(size=t["stem"].map(len)).sort_values(["size", "stem"], ignore_index=True)
+    place = {stem: k for k, stem in enumerate(t["stem"])}
+    above = np.array([place[stem[:-1]] for stem in t["stem"]])
+    ordinary, toxic, size = (t[name].to_numpy(float) for name in ("ordinary", "toxic", "size"))
 
     def ratio(ordinary, toxic, all_ordinary, all_toxic):
         shared = (backoff + discount) * (ordinary + toxic + 0.1) / (all_ordinary + all_toxic + 1)
@@ -108,22 +118,13 @@ def stem_ratios(counts: pd.DataFrame, backoff: float, discount: float, evidence:
             (np.maximum(ordinary - discount, 0) + shared) / (all_ordinary + backoff)
         )
 
-    known = t[t["size"] > 0].groupby("above")[["ordinary", "toxic"]].sum().reindex(t.index, fill_value=0)
-    rest = ratio(t["ordinary"] - known["ordinary"], t["toxic"] - known["toxic"], t["ordinary"], t["toxic"])
-    deepest = t["size"].max()
-    sums = pd.Series(0.0, t.index)
-    telling = pd.Series(False, t.index)
-    value = pd.Series(0.0, t.index)
-    for size in range(deepest + 1):
-        here = t.index[t["size"] == size]
-        if size:
-            above = t.loc[here, "above"]
-            own = ratio(t.loc[here, "ordinary"], t.loc[here, "toxic"], t["ordinary"].reindex(above).values, t["toxic"].reindex(above).values)
-            sums[here] = sums.reindex(above).values + own
-        value[here] = sums[here] + (rest[here] if size < deepest else 0)
-        telling[here] = (value[here] > evidence) | (telling.reindex(t.loc[here, "above"]).values if size else False)
-    value = value.where(value > evidence, 0.0)
-    return value[telling & (t["size"] > 0)].to_dict()
+    own = np.where(size > 0, ratio(ordinary, toxic, ordinary[above], toxic[above]), 0)
+    for length in range(1, int(size.max()) + 1):
+        here = size == length
+        own[here] += own[above[here]]
+    left = [x - np.bincount(above[1:], x[1:], len(x)) for x in (ordinary, toxic)]
+    leaving = np.where(size < PIECE, ratio(*left, ordinary, toxic), 0)
+    return dict(zip(t["stem"], own + leaving))
 
 
 def learn(
@@ -131,52 +132,55 @@ def learn(
     labels: DataFrame,
     label: str = "toxic",
     most_documents: int = 20_000,
-    depth: int = 10,
     discount: float = 2.0,
     backoff: float = 30.0,
-    evidence: float = 1.5,
+    evidence: float = 2.2,
 ) -> ToxicityModel:
     """Fit the model on at most ``most_documents`` labelled documents (label 1: toxic).
 
-    The counts come from Spark jobs over that sample; the driver receives the stems with toxic
+    The counts come from Spark jobs over that sample; the driver receives the stems with
     evidence, whose number the sample bounds. Without toxic or without ordinary texts the model
     gives every text the share of toxic labels.
     """
     sample = labelled_sample(documents, labels, label, most_documents)
-    ratios = stem_ratios(_stem_counts(sample, depth, discount), backoff, discount, evidence)
-    stems = pa.array(list(ratios), pa.string())
-    hashes, _ = word_hashes(stems)
-    order = np.argsort(hashes)
-    lengths = tuple(sorted({len(s.encode()) for s in ratios}))
-    model = ToxicityModel(hashes[order], np.array(list(ratios.values()))[order], lengths)
+    aside = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
+    model, partial = (_fit_stems(rows, discount, backoff, evidence) for rows in (sample, sample.where(~aside)))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.log1p(1000 * np.maximum(model.features(batch.column("text")), 0))
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(x)], ["label", "x"])
+            mean, telling = partial.features(batch.column("text"))[:, 0], model.features(batch.column("text"))[:, 1]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(mean), pa.array(telling)], ["label", "mean", "telling"])
 
-    seen = sample.select("text", "label").mapInArrow(features, "label int, x double").toPandas()
-    slope, intercept = fit_logistic(seen["x"].to_numpy(), (seen["label"] > 0).to_numpy(float))
-    return ToxicityModel(model.stems, model.ratios, model.lengths, slope, intercept)
+    # A model's mean ratio is too good on texts it was learned from, so its weight comes from texts set aside.
+    seen = sample.where(aside).select("text", "label").mapInArrow(features, "label int, mean double, telling double").toPandas()
+    weights = fit_logistic(seen[["mean", "telling"]].to_numpy(), (seen["label"] > 0).to_numpy(float))
+    return replace(model, weights=weights)
+
+
+def _fit_stems(sample: DataFrame, discount: float, backoff: float, evidence: float) -> ToxicityModel:
+    """The two compared models, not yet with weights."""
+    ratios = stem_ratios(_stem_counts(sample, discount), backoff, discount)
+    unknown = ratios.pop(b"", 0.0)
+    hashes, _ = word_hashes(pa.array(list(ratios), pa.binary()))
+    order = np.argsort(hashes)
+    return ToxicityModel(hashes[order], np.array(list(ratios.values()))[order], unknown, evidence)
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 50) -> tuple[float, float]:
-    """Slope and intercept of a logistic fit by Newton's method; (0, 0) without rows."""
-    if not len(x):
-        return 0.0, 0.0
-    both, w = np.stack([x, np.ones_like(x)], 1), np.zeros(2)
-    for _ in range(steps):
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-5, steps: int = 50) -> tuple[float, ...]:
+    """Weights of the columns of ``x`` and the constant of a logistic fit by Newton's method; all 0 without rows."""
+    both, w = np.column_stack([x, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
+    for _ in range(steps if len(x) else 0):
         p = 1 / (1 + np.exp(-both @ w))
-        curve = (both * (p * (1 - p))[:, None]).T @ both + penalty * len(x) * np.eye(2) * [1e-2, 1e-2]
-        w = w + np.clip(np.linalg.solve(curve, both.T @ (y - p) - penalty * 1e-2 * len(x) * w), -5, 5)
-    return float(w[0]), float(w[1])
+        curve = (both * (p * (1 - p))[:, None]).T @ both + penalty * len(x) * np.eye(len(w))
+        w = w + np.clip(np.linalg.solve(curve, both.T @ (y - p) - penalty * len(x) * w), -5, 5)
+    return tuple(w.tolist())
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score)`` for every document: the probability that its text is toxic.
 
-    Whole texts are scored. A null, empty or blank text has no telling word and gets the score of
-    such texts. Further columns of ``documents`` are not read; repeated rows give repeated results.
+    Whole texts are scored. A null, empty or blank text has no words to compare and gets the
+    score of such texts. Further columns of ``documents`` are not read; repeated rows give repeated results.
     """
     known = documents.sparkSession.sparkContext.broadcast(model)
 

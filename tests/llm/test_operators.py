@@ -268,6 +268,19 @@ def test_classifiers_tell_held_out_rows(spark, nothing):
     assert quality.grade(docs, quality.learn(docs, unlabelled)).count() == len(rows)
 
 
+def test_toxicity_weighs_both_sides_and_whole_words(spark):
+    # Made-up words: the telling letters come late, after more of them than one piece holds.
+    same = "x" * 30
+    rows = [(k, f"{same}{'bad' if k % 2 else 'fine'} w{k} {same}{'bad' if k % 2 else 'fine'} v{k}") for k in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.learn(docs, spark.createDataFrame([(k, k % 2) for k in range(80)], "doc_id long, toxic int"))
+    asked = pa.array([f"{same}bad", f"{same}fine", same, "", None, "zzz " * 3])
+    mean = model.features(asked)[:, 0]
+    assert mean[0] > 0 > mean[1] and mean[3] == mean[4] == 0
+    scores = model.scores(asked)
+    assert scores[0] > scores[3] > 0 and scores[3] == scores[4] and scores[0] > scores[1]
+
+
 def test_ordinal_thresholds_are_ordered():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(600, 3)).astype(np.float32)
