@@ -17,11 +17,11 @@ from setlist.operators.keys import dense_keys
 STAGE_COLUMNS = ["export_batch", "row_no", "artist_name", "artist_id", "popularity", "genres"]
 
 
-def stage_exports(exports: DataFrame) -> DataFrame:
+def stage_exports(exports: DataFrame, *more: str) -> DataFrame:
     """Export rows usable by the star: name, id and genres present and non-empty, and a
     popularity that is one to three digits once trimmed. Repeats are kept.
 
-    Columns: ``export_batch, row_no, artist_name, artist_id, popularity, genres``.
+    Columns: ``export_batch, row_no, artist_name, artist_id, popularity, genres`` and ``more`` of the exports'.
     """
     popularity = popularity_from_text("popularity")
     return exports.filter(
@@ -33,6 +33,7 @@ def stage_exports(exports: DataFrame) -> DataFrame:
         F.col("id").alias("artist_id"),
         popularity.alias("popularity"),
         "genres",
+        *more,
     )
 
 

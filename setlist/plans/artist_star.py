@@ -47,8 +47,8 @@ def exports(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "artist_exports")
 
 
-def staged_exports(spark: SparkSession, folder: str) -> DataFrame:
-    return star.stage_exports(exports(spark, folder))
+def staged_exports(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    return star.stage_exports(exports(spark, folder), *more)
 
 
 # ---------------------------------------------------------------- build and refresh

@@ -54,15 +54,23 @@ _NAMED_SCHEMA = T.StructType(
 )
 
 
+def named_pages(responses: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of every response with status 200 and a body, all kinds, and its ``page`` with the ids and names of
+    the items; null when the body is not usable. Copies of a response are not yet collapsed."""
+    page = F.coalesce(*[F.when(F.col("_kind") == k, F.col("_body").getField(k + "s")) for k in KINDS])
+    return (
+        responses.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+        .select(*columns, F.col("kind").alias("_kind"), from_json_whole("body", _NAMED_SCHEMA).alias("_body"))
+        .select(*columns, page.alias("page"))
+    )
+
+
 def named_items(responses: DataFrame) -> DataFrame:
     """One row per non-null item of every usable response, all kinds, copies of a response included:
     ``response_id, kind, fetched_at, position, item_id, name`` ('' for a missing id or name)."""
-    body = from_json_whole("body", _NAMED_SCHEMA)
-    items = F.coalesce(*[F.when(F.col("kind") == k, F.col("_body").getField(k + "s").getField("items")) for k in KINDS])
     return (
-        responses.where((F.col("http_status") == 200) & F.col("body").isNotNull())
-        .select("response_id", "kind", "fetched_at", body.alias("_body"))
-        .select("response_id", "kind", "fetched_at", F.posexplode_outer(items).alias("position", "item"))
+        named_pages(responses, "response_id", "kind", "fetched_at")
+        .select("response_id", "kind", "fetched_at", F.posexplode_outer("page.items").alias("position", "item"))
         .where("item is not null")
         .select(
             "response_id", "kind", "fetched_at", "position",
