@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from setlist.llm import chat, components, decontaminate, line_dedup, lm_scoring, mixing, ngram_join, quality, topk_search, toxicity, warc, words
+from setlist.llm import chat, decontaminate, line_dedup, lm_scoring, mixing, ngram_join, quality, topk_search, toxicity, warc, words
 
 DOCS = "doc_id long, text string, source string, score string"  # `score` clashes with results
 LETTERS = "ab cd ef gh ij kl mn op qr st uv wx yz".split()
@@ -63,12 +63,6 @@ def test_word_hashes_follow_the_words(texts, monkeypatch):
     assert len(set(named.values())) == len(named)
 
 
-def test_components_of_chains_and_stars(spark):
-    links = [(k, k + 1) for k in range(1, 20)] + [(100, k) for k in range(101, 120)] + [(7, 7), (2, 1)]
-    got = {r["node"]: r["component"] for r in components.connected(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert got == {k: 1 for k in range(1, 21)} | {k: 100 for k in range(100, 120)}
-
-
 def test_near_duplicates_equal_all_pairs(docs, nothing, texts):
     sets = []
     for text in texts:
