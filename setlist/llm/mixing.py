@@ -7,9 +7,9 @@ at each node the blocks that go left are a multivariate-hypergeometric draw, so
 random mix while the totals stay exact. Shards take disjoint runs of each source's blocks, whose rows
 are then shuffled locally.
 
-The driver handles numbers per source and shard, and the few documents that fill more than a
-``1 / LONG_SHARE`` part of their source. Documents are placed by joins, and one source holding most
-rows is spread over many groups.
+The driver handles a few numbers per source. Tasks deal the tree's parts and choose among the long documents of
+a source, of which there are fewer than ``LONG_SHARE``. Documents are placed by joins, and one source holding
+most rows is spread over many groups.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setlist.llm.words import count_words
@@ -26,6 +27,8 @@ from setlist.session import materialize
 
 LONG_SHARE = 64
 _GROUPS = 1 << 12  # groups that the random order of a source is cut into
+_PART = 256  # shards that are dealt together
+_PIECES = 8  # pieces that a shard is written in
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
@@ -59,25 +62,41 @@ def fill_targets(sizes: np.ndarray, weights: np.ndarray, total: float, most_repe
     return targets
 
 
-def deal_blocks(quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
-    """``[shard, source]`` numbers of blocks: columns add up to ``quotas``, rows differ by one at most.
+def deal_blocks(quotas: np.ndarray, shards: int, seed: int, low: int = 0, high: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(shard, first, end)`` for the shards from ``low`` to ``high``: the run of each source's blocks that the shard
+    takes. Runs add up to ``quotas``; the blocks of two shards differ by one at most.
 
-    A splitting tree halves the shards at each node and draws the left half's blocks from all sources
-    together, without replacement."""
-    rng = np.random.default_rng(seed)
-    room = np.full(shards, quotas.sum() // shards)
-    room[: quotas.sum() % shards] += 1
-    dealt = np.zeros((shards, len(quotas)), np.int64)
-    nodes = [(0, shards, quotas.astype(np.int64))]
+    A splitting tree halves the shards at each node and draws the left half's blocks from all sources together,
+    without replacement. Each node has its own random state, so parts of the tree can be dealt apart."""
+    high = shards if high is None else high
+    each, over = divmod(int(quotas.sum()), shards)
+    nodes = [(0, shards, np.zeros(len(quotas), np.int64), quotas.astype(np.int64))]
     while nodes:
-        low, high, blocks = nodes.pop()
-        if high - low == 1:
-            dealt[low] = blocks
+        start, end, first, blocks = nodes.pop()
+        if end <= low or start >= high:
             continue
-        middle = (low + high) // 2
-        left = rng.multivariate_hypergeometric(blocks, room[low:middle].sum(), method="marginals")
-        nodes += [(low, middle, left), (middle, high, blocks - left)]
-    return dealt
+        if end - start == 1:
+            yield start, first, first + blocks
+            continue
+        middle = (start + end) // 2
+        room = (middle - start) * each + min(middle, over) - min(start, over)
+        left = np.random.default_rng([seed, start, end]).multivariate_hypergeometric(blocks, room, method="marginals")
+        nodes += [(middle, end, first + left, blocks - left), (start, middle, first, left)]
+
+
+def _dealt_blocks(spark: SparkSession, names: list[str | None], quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
+    """``(source, shard, block)`` of every block in the mix; each task deals some parts of the splitting tree."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch.column("id").to_pylist():
+                for shard, first, end in deal_blocks(quotas, shards, seed, part * _PART, min(shards, (part + 1) * _PART)):
+                    taken = np.flatnonzero(end > first)
+                    columns = [pa.array([names[k] for k in taken], pa.string()), pa.array(first[taken]), pa.array(end[taken] - 1), pa.array(np.full(len(taken), shard, np.int32))]
+                    yield pa.RecordBatch.from_arrays(columns, ["source", "first", "last", "shard"])
+
+    runs = spark.range(-(-shards // _PART)).mapInArrow(run, "source string, first long, last long, shard int")
+    return runs.select("source", "shard", F.explode(F.sequence("first", "last")).alias("block"))
 
 
 def _pick_long(sizes: list[int], extra: float, rest: float) -> list[bool]:
@@ -97,6 +116,13 @@ def _pick_long(sizes: list[int], extra: float, rest: float) -> list[bool]:
     return picked
 
 
+def _long_again(rows: pd.DataFrame) -> pd.DataFrame:
+    """The long documents of one source that the mix takes once more."""
+    rows = rows.sort_values(["rank", "doc_id"])
+    rest = float(rows["source_size"].iloc[0] - rows["size"].sum())
+    return rows[_pick_long(rows["size"].tolist(), float(rows["extra"].iloc[0]), rest)][["source", "doc_id", "size"]]
+
+
 def place(
     documents: DataFrame,
     weigh: Callable[[list[str | None]], list[float]],
@@ -124,30 +150,23 @@ def place(
     whole = np.floor(np.divide(target, words, out=np.zeros(len(words)), where=words > 0) + 1e-9).astype(np.int64)
     extra = np.maximum(target - whole * words, 0)
 
-    # Long documents would overshoot a target if chance alone chose them: settle them first.
-    of_source = F.col("d.source").eqNullSafe(F.col("t.source"))
-    sized = sizes.alias("d").join(totals.alias("t"), of_source).select("d.*", (F.col("size") * LONG_SHARE > F.col("source_size")).alias("long"))
-    settled: dict[str | None, list] = {name: [] for name in names}
-    for row in sized.where("long").orderBy("rank", "doc_id").collect():
-        settled[row["source"]].append(row)
-    again, short_extra = [], []
-    for name, total, wanted in zip(names, words, extra):
-        long_sizes = [row["size"] for row in settled[name]]
-        picked = _pick_long(long_sizes, wanted, float(total - sum(long_sizes)))
-        again += [(name, row["doc_id"]) for row, yes in zip(settled[name], picked) if yes]
-        short_extra.append(float(wanted - sum(size for size, yes in zip(long_sizes, picked) if yes)))
-
     blocks = np.maximum(1, -(-words // block_words))
     more_blocks = np.where(extra > 0, np.maximum(1, np.ceil(extra / block_words)), 0).astype(np.int64)
-    ends = np.cumsum(deal_blocks(whole * blocks + more_blocks, max(1, int(np.ceil(target.sum() / shard_words))), seed), 0)
-    starts = np.vstack([np.zeros((1, len(names)), np.int64), ends[:-1]])
-    runs = [(names[s], int(starts[k, s]), int(ends[k, s] - 1), int(k)) for k, s in zip(*np.nonzero(ends > starts))]
-    dealt = spark.createDataFrame(runs, "source string, first long, last long, shard int").select("source", "shard", F.explode(F.sequence("first", "last")).alias("block"))
     plan = spark.createDataFrame(
-        [tuple(x) for x in zip(names, words.tolist(), target.tolist(), whole.tolist(), short_extra, blocks.tolist(), more_blocks.tolist())],
-        "source string, source_size long, target double, whole long, short_extra double, blocks long, more_blocks long",
+        [tuple(x) for x in zip(names, words.tolist(), target.tolist(), whole.tolist(), extra.tolist(), blocks.tolist(), more_blocks.tolist())],
+        "source string, source_size long, target double, whole long, extra double, blocks long, more_blocks long",
+    )
+    shards = max(1, int(np.ceil(target.sum() / shard_words)))
+    dealt = _dealt_blocks(spark, names, whole * blocks + more_blocks, shards, seed)
+
+    # Long documents would overshoot a target if chance alone chose them: settle them first.
+    of_source = F.col("d.source").eqNullSafe(F.col("t.source"))
+    sized = (
+        sizes.alias("d").join(plan.alias("t"), of_source)
+        .select("d.*", *[f"t.{name}" for name in plan.columns[1:]], (F.col("size") * LONG_SHARE > F.col("source_size")).alias("long"))
     )
-    chosen = spark.createDataFrame(again, "source string, doc_id long").withColumn("again", F.lit(True))
+    chosen = materialize(sized.where("long").groupBy("source").applyInPandas(_long_again, "source string, doc_id long, size long"))
+    settled = chosen.groupBy("source").agg(F.sum("size").alias("settled"))
 
     # Words of short documents before each one in its source's random order: by group, then by row.
     grouped = sized.withColumn("group", F.pmod("rank", F.lit(_GROUPS))).withColumn("short", F.when(F.col("long"), 0).otherwise(F.col("size")))
@@ -158,10 +177,10 @@ def place(
         grouped.withColumn("within", F.sum("short").over(within) - F.col("short")).alias("d")
         .join(groups.alias("t"), of_source & (F.col("d.group") == F.col("t.group")))
         .select("d.*", (F.col("before") + F.col("within")).alias("start")).alias("d")
-        .join(plan.alias("t"), of_source)
-        .select("d.*", *[f"t.{name}" for name in plan.columns[1:]]).alias("d")
+        .join(settled.alias("t"), of_source, "left")
+        .select("d.*", (F.col("extra") - F.coalesce("settled", F.lit(0))).alias("short_extra")).alias("d")
         .join(chosen.alias("t"), of_source & F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")), "left")
-        .select("d.*", F.coalesce("again", F.lit(False)).alias("again"))
+        .select("d.*", F.col("t.size").isNotNull().alias("again"))
     )
     once_more = F.when(F.col("long"), F.col("again")).otherwise((F.col("size") > 0) & (F.col("start") + F.col("size") / 2 <= F.col("short_extra")))
     copies = F.when(F.col("size") == 0, 1).otherwise(F.col("whole") + once_more.cast("long"))
@@ -179,9 +198,9 @@ def place(
 
 
 def mix(documents: DataFrame, placed: DataFrame, seed: int = 11) -> DataFrame:
-    """The mixed documents: the rows of ``documents`` once per copy, with ``copy``, ``shard`` and
-    ``position``, a random key that orders the rows of a shard. Columns of ``documents`` with these
-    names are replaced."""
+    """The mixed documents: the rows of ``documents`` once per copy, with ``copy``, ``shard`` and ``position``, a
+    random key. Rows come shuffled: each partition holds whole pieces of shards, ordered by ``position``.
+    Columns of ``documents`` with these names are replaced."""
     given = documents.drop("copy", "shard", "position")
     taken = placed.where(F.col("copy").isNotNull()).select("doc_id", "source", "copy", "shard")
     same = [F.col(f"given.{c}").eqNullSafe(F.col(f"taken.{c}")) for c in ("doc_id", "source")]
@@ -189,4 +208,6 @@ def mix(documents: DataFrame, placed: DataFrame, seed: int = 11) -> DataFrame:
         given.alias("given").join(taken.alias("taken"), same)
         .select(*[F.col(f"given.`{c}`") for c in given.columns], "taken.copy", "taken.shard")
         .withColumn("position", F.xxhash64(F.col("doc_id").cast("string"), "copy", F.lit(seed + 1)))
+        .repartition("shard", F.pmod("position", F.lit(_PIECES)))
+        .sortWithinPartitions("shard", "position")
     )

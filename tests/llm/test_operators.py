@@ -192,8 +192,34 @@ def test_mix_meets_its_targets(spark, nothing):
     assert sorted(map(str, placed.collect())) == sorted(map(str, mixing.place(docs, weigh, block_words=200, shard_words=5000).collect()))
     assert mixing.mix(docs, placed).count() == placed.where("copy IS NOT NULL").count()
     assert mixing.place(nothing, weigh).count() == 0
-    dealt = mixing.deal_blocks(np.array([7, 0, 12]), 4, seed=1)
-    assert dealt.sum(0).tolist() == [7, 0, 12] and np.ptp(dealt.sum(1)) <= 1
+
+
+def test_shards_take_disjoint_runs_of_every_source():
+    quotas = np.array([70, 0, 1200, 3])
+    deal = lambda *part: [(shard, first.tolist(), end.tolist()) for shard, first, end in mixing.deal_blocks(quotas, 37, 1, *part)]
+    dealt = deal()
+    assert [shard for shard, _, _ in dealt] == list(range(37))
+    assert dealt[0][1] == [0] * 4 and dealt[-1][2] == quotas.tolist()
+    assert all(before[2] == after[1] for before, after in itertools.pairwise(dealt))
+    assert np.ptp([sum(end) - sum(first) for _, first, end in dealt]) <= 1
+    assert deal(0, 10) + deal(10, 33) + deal(33, 37) == dealt
+
+
+def test_many_small_sources_meet_their_targets(spark):
+    docs = spark.createDataFrame([(k, "w " * (k % 7 + 1), f"s{k // 5}" if k >= 5 else None, "x") for k in range(1000)], DOCS)
+    placed = mixing.place(docs, lambda sources: [1.0] * len(sources), block_words=20, shard_words=300)
+    got = placed.groupBy("source", "target").agg(F.sum(F.when(F.col("copy").isNotNull(), F.col("size"))).alias("taken")).collect()
+    assert len(got) == 200 and all(abs(r["taken"] - r["target"]) <= 4 for r in got)
+    shards = [r["n"] for r in placed.where("copy is not null").groupBy("shard").agg(F.sum("size").alias("n")).collect()]
+    assert len(shards) == 20 and max(shards) < 600
+
+
+def test_mixed_rows_come_shuffled(spark):
+    docs = spark.createDataFrame([(k, "w " * 9, "ab"[k % 2], "x") for k in range(400)], DOCS)
+    mixed = mixing.mix(docs, mixing.place(docs, lambda sources: [1.0] * len(sources), block_words=90, shard_words=900))
+    parts = mixed.select(F.spark_partition_id().alias("part"), "shard", "position", "doc_id").collect()
+    assert [tuple(r)[:3] for r in parts] == sorted(tuple(r)[:3] for r in parts)
+    assert [r["doc_id"] for r in parts] != sorted(r["doc_id"] for r in parts)
 
 
 def test_pipeline_mixes_as_much_as_the_operator(spark):
