@@ -18,13 +18,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setlist.llm.samples import labelled_sample
-from setlist.llm.words import byte_hashes, slices, word_hashes
+from setlist.llm.words import byte_hashes, slices
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PIECE = 24  # bytes; longer words, as in scripts without spaces, are read in pieces of this size
@@ -72,7 +72,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.features(column) @ self.weights[:2] + self.weights[2])))
 
 
-def _stem_counts(texts: DataFrame, discount: float) -> pd.DataFrame:
+def _stem_counts(texts: DataFrame, discount: float) -> pa.Table:
     """``stem, ordinary, toxic``: distinct word pairs by the first bytes of their second word, for stems
     with evidence left after the discount. Bounded by the sample ``texts``."""
     words = F.filter(F.split(F.translate("text", UPPER, LOWER), "[ \\t-\\r]+"), lambda w: w != "")
@@ -94,23 +94,27 @@ def _stem_counts(texts: DataFrame, discount: float) -> pd.DataFrame:
         .groupBy("stem")
         .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
         .where(F.col("ordinary") + F.col("toxic") > discount)
-        .toPandas()
+        .toArrow()
     )
 
 
-def stem_ratios(counts: pd.DataFrame, backoff: float, discount: float) -> dict[bytes, float]:
-    """Log-likelihood ratio of the words that leave the known stems at each stem.
+def stem_ratios(counts: pa.Table, backoff: float, discount: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """Hashes of the known stems, ascending; the log-likelihood ratio of the words that leave the known
+    stems at each; and that of words whose first byte is new.
 
     ``counts`` as from :func:`_stem_counts`. Bytes that lead out of the known stems, and the end of the
-    word, count as one event.
+    word, count as one event. Stems are told apart by their hashes, so there is no Python object for each.
     """
-    if not len(counts):
-        return {}
-    t = counts.assign(stem=[bytes(stem) for stem in counts["stem"]])
-    t = t.assign(size=t["stem"].map(len)).sort_values(["size", "stem"], ignore_index=True)
-    place = {stem: k for k, stem in enumerate(t["stem"])}
-    above = np.array([place[stem[:-1]] for stem in t["stem"]])
-    ordinary, toxic, size = (t[name].to_numpy(float) for name in ("ordinary", "toxic", "size"))
+    if not counts.num_rows:
+        return np.zeros(0, np.uint64), np.zeros(0), 0.0
+    size = pc.binary_length(counts["stem"]).to_numpy()
+    order = np.argsort(size, kind="stable")  # the empty stem comes first
+    size, ordinary, toxic = size[order], *(counts[name].to_numpy()[order].astype(float) for name in ("ordinary", "toxic"))
+    pairs = [(hashes(starts, ends), hashes(starts, ends - 1)) for starts, ends, _, hashes in byte_hashes(counts["stem"].take(pa.array(order)))]
+    root = np.zeros(1, np.uint64)  # hash of no bytes
+    keys, shorter = (np.concatenate([root, *(pair[k] for pair in pairs)]) for k in (0, 1))
+    ascending = np.argsort(keys)
+    above = ascending[np.searchsorted(keys, shorter, sorter=ascending)]
 
     def ratio(ordinary, toxic, all_ordinary, all_toxic):
         shared = (backoff + discount) * (ordinary + toxic + 0.1) / (all_ordinary + all_toxic + 1)
@@ -123,8 +127,9 @@ def stem_ratios(counts: pd.DataFrame, backoff: float, discount: float) -> dict[b
         here = size == length
         own[here] += own[above[here]]
     left = [x - np.bincount(above[1:], x[1:], len(x)) for x in (ordinary, toxic)]
-    leaving = np.where(size < PIECE, ratio(*left, ordinary, toxic), 0)
-    return dict(zip(t["stem"], own + leaving))
+    ratios = own + np.where(size < PIECE, ratio(*left, ordinary, toxic), 0)
+    known = ascending[ascending > 0]
+    return keys[known], ratios[known], float(ratios[0])
 
 
 def learn(
@@ -159,11 +164,8 @@ def learn(
 
 def _fit_stems(sample: DataFrame, discount: float, backoff: float, evidence: float) -> ToxicityModel:
     """The two compared models, not yet with weights."""
-    ratios = stem_ratios(_stem_counts(sample, discount), backoff, discount)
-    unknown = ratios.pop(b"", 0.0)
-    hashes, _ = word_hashes(pa.array(list(ratios), pa.binary()))
-    order = np.argsort(hashes)
-    return ToxicityModel(hashes[order], np.array(list(ratios.values()))[order], unknown, evidence)
+    stems, ratios, unknown = stem_ratios(_stem_counts(sample, discount), backoff, discount)
+    return ToxicityModel(stems, ratios, unknown, evidence)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-5, steps: int = 50) -> tuple[float, ...]:

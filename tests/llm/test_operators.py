@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -347,3 +348,16 @@ def test_columns_may_have_any_name(spark):
     assert kept.columns == docs.columns and sorted(r["text"] for r in kept.collect()) == ["", "a b c d e"]
     mixed = mixing.mix(docs, mixing.place(docs, lambda sources: [1.0] * len(sources)))
     assert mixed.columns == [*docs.columns, "copy", "shard", "position"] and mixed.count() >= 2
+
+
+def test_stems_are_kept_without_an_object_for_each():
+    numbers = [f"{n:05d}".encode() for n in range(20_000)]  # made-up words
+    stems = sorted({number[:k] for number in numbers for k in range(6)})
+    held = pa.array([10 ** (5 - len(stem)) for stem in stems])
+    counts = pa.table({"stem": pa.array(stems, pa.binary()), "ordinary": held, "toxic": held})
+    tracemalloc.start()
+    found = toxicity.stem_ratios(counts, 30.0, 2.0)
+    blocks = sum(stat.count for stat in tracemalloc.take_snapshot().statistics("filename"))
+    tracemalloc.stop()
+    assert len(found[0]) == len(found[1]) == len(stems) - 1 and (np.diff(found[0].astype(float)) >= 0).all()
+    assert np.allclose(found[1], 0) and blocks < len(stems) / 4
