@@ -1,6 +1,7 @@
 """Fetching search responses from the catalog API on the executors, and landing them.
 
-Requests are spread over the tasks and sent by ``mapInPandas``, so the calls run in parallel. The caller
+Requests are spread over the tasks and sent by ``mapInArrow``, so the calls run in parallel. A task holds a few
+megabytes of answers at a time, however many it fetches. The caller
 supplies the transport, a picklable function that takes a request (its columns plus ``url``) and the
 number of the attempt, carries its own authentication, and returns ``(status, body)``, or None when no
 answer can be had.
@@ -19,9 +20,10 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from types import SimpleNamespace
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +38,13 @@ from setlist.sources.store import ParquetStore
 Transport = Callable[[Any, int], tuple[int, str | None] | None]
 RETRYABLE = (429, 500, 502, 503, 504)
 FETCHED = T.StructType([*SEARCH_RESPONSES.fields, T.StructField("attempt", T.IntegerType(), True)])
+_ARROW_FETCHED = pa.schema([
+    ("response_id", pa.int64()), ("request_id", pa.int64()), ("query_text", pa.string()), ("kind", pa.string()), ("http_status", pa.int32()),
+    ("fetched_at", pa.timestamp("us")), ("landed_at", pa.timestamp("us")), ("body", pa.string()), ("attempt", pa.int32()),
+])
 _TASK_IDS = 33  # bits for the ids of one task
+_MOST_HELD = 4 << 20  # characters of answers that a task gathers before it hands them on
+_ROW_SIZE = 200  # what a row without body counts
 
 
 def backoff(attempt: int, status: int) -> float:
@@ -83,29 +91,41 @@ def fetch_responses(
     if partitions:
         urls = urls.repartition(partitions)
 
-    def send_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def send(request: SimpleNamespace) -> Iterator[tuple[int | None, str | None, int]]:
+        attempt = 1
+        while True:
+            answer = transport(request, attempt)
+            if answer is None and attempt > 1:
+                return
+            status, body = answer or (None, None)
+            yield status, body, attempt
+            if answer is None or not retry(status) or attempt == max_attempts:
+                return
+            time.sleep(wait(attempt, status))
+            attempt += 1
+
+    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         response_id = last_id + (TaskContext.get().partitionId() << _TASK_IDS)
+        landed, size = [], 0
         for batch in batches:
-            landed = []
-            for request in batch.itertuples(index=False):
-                attempt = 1
-                while True:
-                    answer = transport(request, attempt)
-                    if answer is None and attempt > 1:
-                        break
-                    status, body = answer or (None, None)
+            for row in range(batch.num_rows):
+                request = SimpleNamespace(**batch.slice(row, 1).to_pylist()[0])
+                for status, body, attempt in send(request):
                     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                     response_id += 1
                     landed.append((response_id, request.request_id, request.query_text, request.kind, status, now, now, body, attempt))
-                    if answer is None or not retry(status) or attempt == max_attempts:
-                        break
-                    time.sleep(wait(attempt, status))
-                    attempt += 1
-            found = pd.DataFrame(landed, columns=FETCHED.fieldNames())
-            found["http_status"] = found["http_status"].astype("Int32")
-            yield found
-
-    return urls.mapInPandas(send_all, FETCHED)
+                    size += len(body or "") + _ROW_SIZE
+                    if size > _MOST_HELD:
+                        yield _as_batch(landed)
+                        landed, size = [], 0
+        yield _as_batch(landed)
+
+    return urls.mapInArrow(send_all, FETCHED)
+
+
+def _as_batch(landed: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*landed) if landed else [[]] * len(_ARROW_FETCHED)
+    return pa.RecordBatch.from_arrays([pa.array(list(values), field.type) for values, field in zip(columns, _ARROW_FETCHED)], schema=_ARROW_FETCHED)
 
 
 def land_fetch(store: ParquetStore, requests: DataFrame, transport: Transport, **options: Any) -> DataFrame:

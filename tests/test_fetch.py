@@ -73,3 +73,19 @@ def test_replay_equals_its_sql(spark, data_root, scratch, dataset):
     assert_same_rows(fetching.search_fetch_replay(spark, folder, scratch), duckdb_rows(fetching.SEARCH_FETCH_REPLAY_SQL, folder))
     requests = ParquetStore(spark, scratch).read("requests")
     assert requests.count() == requests.select("request_id").distinct().count() > spark.read.parquet(f"{folder}/search_requests.parquet").count()
+
+
+def test_a_task_hands_on_answers_as_it_goes(spark, scratch):
+    class Body(str):
+        alive = 0
+
+        def __del__(self):
+            Body.alive -= 1
+
+    def count_held(request, attempt):
+        Body.alive += 1
+        return Body.alive, Body("x" * 1_000_000)  # the status tells how many answers the task holds
+
+    asked = spark.range(40).selectExpr("id AS request_id", "'q' AS query_text", "'track' AS kind", "0 AS page_offset", "20 AS page_limit", "'DE' AS market")
+    landed = land_fetch(ParquetStore(spark, scratch), asked, count_held, partitions=1, **QUICK)
+    assert landed.count() == 40 and landed.agg(F.max("http_status")).first()[0] <= 10
