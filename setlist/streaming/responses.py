@@ -51,7 +51,8 @@ def append_unseen(rows: DataFrame, days: list, path: str, schema: T.StructType)
     spark = rows.sparkSession
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
     stored = spark.read.schema(schema).parquet(path).where(F.col("fetched_on").isin(days)).select("response_id").distinct()
-    rows.join(stored, "response_id", "left_anti").write.mode("append").partitionBy("fetched_on").parquet(path)
+    unseen = rows.join(stored, "response_id", "left_anti").hint("rebalance", "fetched_on")  # few files a day, not one of every task
+    unseen.write.mode("append").partitionBy("fetched_on").parquet(path)
 
 
 def start_track_extraction(

@@ -7,7 +7,8 @@ from setlist.operators.flatten import track_hits
 from setlist.plans import artist_star
 from setlist.sources.store import ParquetStore
 from setlist.streaming.exports import run_star_stream, start_star_stream
-from setlist.streaming.responses import run_track_extraction
+from setlist.streaming.responses import TRACKS as TRACKS_SCHEMA
+from setlist.streaming.responses import append_unseen, run_track_extraction, track_rows
 from tests.fixtures import TRACKS, exports, page, responses
 from tests.test_star import BATCH_1, BATCH_2
 
@@ -143,3 +144,12 @@ def test_a_running_star_stream_loads_batches_by_itself(spark, scratch):
     finally:
         query.stop()
     assert {r["export_batch"] for r in store.read("fact").collect()} == {1, 2}
+
+
+def test_a_day_of_tracks_is_appended_as_one_file(spark, scratch):
+    rows = track_rows(landed(spark, [(n, "track", 200, page("track", TRACKS), 0) for n in range(50)]))
+    day = rows.first()["fetched_on"]
+    append_unseen(rows.repartition(6, "response_id"), [day], scratch, TRACKS_SCHEMA)
+    written = spark.read.parquet(scratch).where("fetched_on is not null")
+    assert written.count() == 50 * len(TRACKS)
+    assert written.select(F.input_file_name().alias("file")).distinct().count() == 1
