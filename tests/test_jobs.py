@@ -60,3 +60,12 @@ def test_extract_rerun_replaces_outputs_with_same_rows(spark, data_root, scratch
     tracks = sorted(map(str, catalog_jobs.read_entity_files(spark, scratch, "tracks").collect()))
     assert sorted(map(tuple, catalog_jobs.catalog_extract(spark, folder, scratch).collect())) == first
     assert sorted(map(str, catalog_jobs.read_entity_files(spark, scratch, "tracks").collect())) == tracks
+
+
+def test_wide_catalog_files_take_little_room(spark, data_root, scratch):
+    from setlist.plans import catalog_jobs
+
+    rows = catalog_jobs.wide_catalog_write(spark, os.path.join(data_root, "sf0.001"), scratch)
+    files = [path.removeprefix("file://") for path in rows.inputFiles()]
+    text = rows.select(F.sum(F.length(F.concat_ws(",", *rows.columns)))).first()[0]
+    assert sum(map(os.path.getsize, files)) < text / 2
