Field profile opens all levels of a body in one pass

Symptom: response_field_profile spent most of its CPU time writing every JSON value to checkpoints, once per level of nesting.
Evidence: over 0.06 GB it took 1338 CPU seconds a GB, 1.02 GB of disk and 155 MB of shuffle; schema_of_variant also walked through whole objects only to tell their type.
Fix: eight levels are opened in one pass that keeps only counts per response and field; objects and lists are told apart by casts; deeper bodies take further passes.
Effect: at 1 GB of input CPU 1462 -> 624 s, shuffle 1.58 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 303 -> 337 MB; at 6 GB of input CPU 6053 -> 3164 s, shuffle 9.57 -> 8.54 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.87 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 872 -> 539 MB; with hot keys, at 1 GB of input CPU 1198 -> 713 s, shuffle 1.58 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 14 -> 28 s, peak JVM execution memory of a task 303 -> 337 MB.

@@ -1,6 +1,6 @@
 """Profile of the fields in landed response bodies, to notice new fields and changed types of the API.
 
-Bodies are read as VARIANT values, which hold any JSON, and unnested level by level, so fields that no schema
+Bodies are read as VARIANT values, which hold any JSON, and unnested in one pass, so fields that no schema
 declares show up too. Values are counted per response before they are shuffled.
 """
 
@@ -35,38 +35,55 @@ def _declared(kind: F.Column, path: F.Column) -> F.Column:
     return F.coalesce(*known, F.lit(False))
 
 
-def _unnested(values: DataFrame) -> DataFrame:
-    """The values one level below objects and lists, with their paths and types."""
+def _opened(values: DataFrame) -> DataFrame:
+    """``values`` with each object and list opened: it stays without its ``value``, and the values it holds are added. Only
+    objects and lists have a ``value``. They are told apart by casts, as ``schema_of_variant`` would walk through all they hold."""
     values.createOrReplaceTempView("setlist_profile_values")
     return values.sparkSession.sql(
-        """SELECT kind, response_id, fetched_at, inner_value AS value, split(schema_of_variant(inner_value), '<')[0] AS type,
-                  CASE WHEN key IS NULL THEN concat(path, '[]') WHEN path = '' THEN key ELSE concat(path, '.', key) END AS path
-           FROM setlist_profile_values, LATERAL variant_explode(value) AS t(pos, key, inner_value)"""
+        """SELECT response, path, type, IF(type IN ('OBJECT', 'ARRAY'), inner_value, NULL) AS value
+           FROM (
+               SELECT response, inner_value,
+                      CASE WHEN NOT opened THEN type
+                           WHEN try_cast(inner_value AS MAP<STRING, VARIANT>) IS NOT NULL THEN 'OBJECT'
+                           WHEN try_cast(inner_value AS ARRAY<VARIANT>) IS NOT NULL THEN 'ARRAY'
+                           ELSE schema_of_variant(inner_value) END AS type,
+                      CASE WHEN NOT opened THEN path WHEN key IS NULL THEN concat(path, '[]')
+                           WHEN path = '' THEN key ELSE concat(path, '.', key) END AS path
+               FROM setlist_profile_values,
+                    LATERAL explode(IF(value IS NULL, array(false), array(false, true))) AS s(opened),
+                    LATERAL variant_explode_outer(IF(opened, value, NULL)) AS t(pos, key, inner_value)
+               WHERE NOT opened OR pos IS NOT NULL
+           )"""
     )
 
 
-def field_profile(responses: DataFrame) -> DataFrame:
+def field_profile(responses: DataFrame, levels: int = 8) -> DataFrame:
     """``(kind, path, json_type, occurrences, responses, first_seen, last_seen, declared)`` of every field and type in the
-    usable bodies. Copies of a response count once."""
-    level = (
+    usable bodies. Copies of a response count once. One pass opens ``levels`` levels of nesting; only what lies deeper
+    takes further passes."""
+    closed = (
         responses.where(usable(F.col("kind"), F.col("http_status"), F.col("body")))
-        .select("kind", "response_id", "fetched_at", "body").distinct()
-        .select("kind", "response_id", "fetched_at", F.try_parse_json("body").alias("value"), F.lit("").alias("path"))
+        .select(F.struct("kind", "response_id", "fetched_at").alias("response"), "body").distinct()
+        # Values already counted, or the whole body, have no type.
+        .select("response", F.lit("").alias("path"), F.lit(None).cast("string").alias("type"), F.try_parse_json("body").alias("value"))
     )
+    kept = F.col("type").isin("OBJECT", "ARRAY", "STRING", "BOOLEAN")
+    json_type = F.when(F.col("type") == "VOID", "null").when(kept, F.lower("type")).when(F.col("type").isNotNull(), "number")
     counts = None
-    while True:  # once per level of nesting
-        level = materialize(_unnested(level))
-        here = level.groupBy("kind", "path", "type", "response_id", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
-        counts = here if counts is None else counts.unionByName(here)
-        level = level.where("type IN ('OBJECT', 'ARRAY')").select("kind", "response_id", "fetched_at", "value", "path")
-        if level.isEmpty():
+    while True:
+        values = closed
+        for _ in range(levels):
+            values = _opened(values)
+        found = values.groupBy("response", "path", json_type.alias("json_type"), F.col("value").isNotNull().alias("deeper"))
+        here = materialize(found.agg(F.count(F.lit(1)).alias("n"))).where("json_type IS NOT NULL")
+        by_response = here.drop("deeper")
+        if counts is not None:  # keys with dots can give values of different depth the same path
+            by_response = counts.unionByName(by_response).groupBy("response", "path", "json_type").agg(F.sum("n").alias("n"))
+        counts = by_response
+        if here.where("deeper").isEmpty():
             break
-    json_type = (
-        F.when(F.col("type") == "VOID", "null").when(F.col("type").isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower("type")).otherwise("number")
-    )
-    return counts.groupBy("kind", "path", json_type.alias("json_type"), "response_id", "fetched_at").agg(F.sum("n").alias("n")).groupBy(
-        "kind", "path", "json_type"
-    ).agg(
+        closed = materialize(values.where("value IS NOT NULL").withColumn("type", F.lit(None).cast("string")))
+    return counts.select("response.*", "path", "json_type", "n").groupBy("kind", "path", "json_type").agg(
         F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("responses"),
         F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
     ).withColumn("declared", _declared(F.col("kind"), F.col("path")))
